@@ -2,7 +2,7 @@
 
 import pytest
 
-from ticklens.plans import ingest, reports
+from ticklens.plans import ingest, models, reports
 from ticklens.plans.sql import sql_text
 from tests.compare import assert_same_rows, duckdb_views
 
@@ -38,6 +38,9 @@ JOBS = {
     "ingest_then_gap_report": ingest.run_ingest_then_gap_report,
     "price_archive_export": ingest.run_price_archive_export,
     "snapshot_batch_ingest": ingest.run_snapshot_batch_ingest,
+    "latest_models": models.run_latest_models,
+    "stale_model_report": models.run_stale_model_report,
+    "request_status_summary": models.run_request_status_summary,
 }
 
 
@@ -49,3 +52,17 @@ def test_job_matches_sql(spark, sf_dirs, name, scale):
     data_dir = sf_dirs.get(scale) or os.path.join(os.path.dirname(sf_dirs["sf0.001"]), scale)
     expected = duckdb_views(data_dir).execute(sql_text(name)).df()
     assert_same_rows(JOBS[name](spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_request_scoring_statuses_and_horizons(spark, sf_dirs, scale):
+    import os
+
+    from pyspark.sql import functions as F
+
+    data_dir = sf_dirs.get(scale) or os.path.join(os.path.dirname(sf_dirs["sf0.001"]), scale)
+    expected = duckdb_views(data_dir).execute(sql_text("forecast_request_scoring_status")).df()
+    got = models.run_forecast_request_scoring(spark, data_dir).select(
+        "request_id", "coin_id", "target_date", "status", F.size("forecasts").alias("n_days")
+    ).withColumn("n_days", F.when(F.col("n_days") >= 0, F.col("n_days")))
+    assert_same_rows(got, expected.astype({"n_days": "float64"}))

@@ -70,3 +70,31 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if _strip_scheme(path).startswith("/"):
         os.makedirs(_strip_scheme(path), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Operators that run Python on executors (grouped pandas functions) call this
+    first.  The package is zipped once per application and added with
+    ``addPyFile``, which copies it to every executor; where the package is
+    already installed on the executors this is harmless.
+    """
+    import zipfile
+    from pathlib import Path
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = Path(__file__).resolve().parent
+    fd, zip_path = tempfile.mkstemp(prefix="ticklens-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as archive:
+        for path in root.rglob("*"):
+            if path.is_file() and "__pycache__" not in path.parts:
+                archive.write(path, Path("ticklens") / path.relative_to(root))
+    spark.sparkContext.addPyFile(zip_path)
+    _SHIPPED.add(app)
