@@ -1,0 +1,137 @@
+"""Seasonal ARIMA estimation: closed forms, the exact likelihood, recovery and the grouped job."""
+
+import datetime as dt
+import math
+
+import numpy as np
+import pytest
+
+from ticklens.functions.arima import Spec, exact_loglik, fit_series, pacf_to_coefs, coefs_to_pacf
+from ticklens.functions.polynomials import model_polys, psi_weights
+
+ZIGZAG = np.array([10, 12, 11, 13, 12, 14, 13, 15, 14, 16], dtype=float)
+
+
+def test_random_walk_variance_is_mean_squared_difference():
+    fit = fit_series(ZIGZAG, Spec(0, 1, 0))
+    assert fit.status == "ok"
+    assert fit.sigma2 == pytest.approx(24 / 9)
+    assert fit.intercept is None
+
+
+def test_seasonal_random_walk_variance():
+    fit = fit_series(ZIGZAG, Spec(0, 0, 0, 0, 1, 0, 2))
+    lag2 = ZIGZAG[2:] - ZIGZAG[:-2]
+    assert fit.sigma2 == pytest.approx(np.mean(lag2 ** 2))
+
+
+def test_regression_without_constant_is_slope_through_origin():
+    x = np.arange(1.0, 11.0)
+    y = 2.5 * x + np.array([0.1, -0.2, 0.3, 0, 0.1, -0.1, 0.2, -0.3, 0, 0.1])
+    fit = fit_series(y, Spec(0, 0, 0), exog=x, constant=False)
+    assert fit.beta[0] == pytest.approx(x @ y / (x @ x), rel=1e-8)
+
+
+def test_constant_is_the_mean_for_white_noise():
+    y = np.array([3.0, 5.0, 4.0, 6.0, 2.0, 4.0])
+    fit = fit_series(y, Spec(0, 0, 0))
+    assert fit.intercept == pytest.approx(4.0)
+
+
+def test_too_short_and_degenerate_series_get_a_status():
+    assert fit_series(np.array([1.0, 2.0, np.nan]), Spec(1, 1, 0)).status == "too_short"
+    assert fit_series(np.full(20, 7.0), Spec(1, 0, 0)).status == "failed"
+
+
+def test_pacf_transform_round_trip():
+    coefs = pacf_to_coefs(np.array([0.3, -1.2, 0.7]))
+    assert np.allclose(pacf_to_coefs(coefs_to_pacf(coefs)), coefs)
+
+
+def _dense_loglik(w, ar, ma, sigma2):
+    # Autocovariances of the ARMA from its MA(infinity) weights, then the Gaussian density.
+    a, b = model_polys(ar, ma, [], [], 0, 0, 0)
+    psi = psi_weights(a, b, 4000)
+    n = len(w)
+    gamma = np.array([sigma2 * np.dot(psi[: len(psi) - k], psi[k:]) for k in range(n)])
+    cov = gamma[np.abs(np.subtract.outer(np.arange(n), np.arange(n)))]
+    sign, logdet = np.linalg.slogdet(cov)
+    return -0.5 * (n * math.log(2 * math.pi) + logdet + w @ np.linalg.solve(cov, w))
+
+
+def test_loglik_is_the_exact_gaussian_likelihood():
+    rng = np.random.default_rng(3)
+    e = rng.normal(size=60)
+    w = np.zeros(60)
+    for t in range(1, 60):
+        w[t] = 0.5 * w[t - 1] + e[t] + 0.4 * e[t - 1]
+    y = np.concatenate([[0.0], np.cumsum(w)])
+    fit = fit_series(y, Spec(1, 1, 1))
+    assert fit.status in ("ok", "not_converged")
+    dense = _dense_loglik(np.diff(y), fit.ar, fit.ma, fit.sigma2)
+    assert fit.loglik == pytest.approx(dense, rel=1e-6)
+
+
+def test_missing_values_are_skipped_by_the_likelihood():
+    rng = np.random.default_rng(4)
+    y = np.cumsum(rng.normal(size=300))
+    y[[40, 41, 200]] = np.nan
+    fit = fit_series(y, Spec(1, 1, 0))
+    assert fit.status == "ok" and math.isfinite(fit.loglik)
+
+
+def test_recovers_known_coefficients():
+    rng = np.random.default_rng(0)
+    e = rng.normal(size=3000)
+    u = np.zeros(3000)
+    for t in range(1, 3000):
+        u[t] = 0.6 * u[t - 1] + e[t] + 0.3 * e[t - 1]
+    fit = fit_series(np.cumsum(u), Spec(1, 1, 1))
+    assert fit.ar[0] == pytest.approx(0.6, abs=0.05)
+    assert fit.ma[0] == pytest.approx(0.3, abs=0.05)
+    assert fit.sigma2 == pytest.approx(1.0, abs=0.08)
+    assert fit.method == "css-ml"
+
+
+def test_likelihood_maximum_beats_nearby_points():
+    rng = np.random.default_rng(5)
+    e = rng.normal(size=500)
+    u = np.zeros(500)
+    for t in range(1, 500):
+        u[t] = 0.7 * u[t - 1] + e[t]
+    fit = fit_series(u, Spec(1, 0, 0), constant=False)
+    spec = Spec(1, 0, 0)
+    best = exact_loglik(spec, np.array([np.arctanh(fit.ar[0])]), u, np.zeros((500, 0)))[0]
+    for delta in (-0.02, 0.02):
+        other = exact_loglik(spec, np.array([np.arctanh(fit.ar[0] + delta)]), u, np.zeros((500, 0)))[0]
+        assert best >= other
+
+
+def test_fit_job_gives_one_row_per_coin(spark):
+    from ticklens.operators import forecasting
+
+    start = dt.date(2024, 1, 1)
+    rows = [("zig", start + dt.timedelta(days=i), float(v)) for i, v in enumerate(ZIGZAG)]
+    rows += [("short", start, 1.0), ("short", start + dt.timedelta(days=1), None)]
+    prices = spark.createDataFrame(rows, "coin_id string, date date, usd_price double")
+    got = {r.coin_id: r for r in forecasting.fit_arima(prices, (0, 1, 0)).collect()}
+    assert got["zig"].model_name == "zig_ARIMA_0.1.0_0.0.0.0"
+    assert got["zig"].sigma2 == pytest.approx(24 / 9)
+    assert (got["zig"].n_obs, got["zig"].last_date) == (10, dt.date(2024, 1, 10))
+    assert got["short"].status == "too_short" and got["short"].ar is None
+
+
+def test_holdout_closed_form(spark):
+    from ticklens.operators import forecasting
+
+    start = dt.date(2024, 1, 1)
+    prices = spark.createDataFrame(
+        [("zig", start + dt.timedelta(days=i), float(v)) for i, v in enumerate(ZIGZAG)],
+        "coin_id string, date date, usd_price double",
+    )
+    scores, rows = forecasting.evaluate_holdout(prices, (0, 1, 0))
+    s = scores.collect()[0]
+    assert (s.n_train, s.n_test, s.status) == (8, 2, "ok")
+    assert s.rmse == pytest.approx(1.0)
+    assert s.relative_rmse == pytest.approx(1 / 15)
+    assert [r.forecast for r in rows.orderBy("step").collect()] == [15.0, 15.0]

@@ -1,0 +1,532 @@
+"""Seasonal ARIMA estimation for one series, in NumPy.
+
+Runs inside a grouped task (one series per call).  The model is
+
+    phi(B) Phi(B^s) (1-B)^d (1-B^s)^D (y - x beta) = theta(B) Theta(B^s) e,
+
+with e Gaussian white noise of variance sigma2; a constant is a column of ones
+in x and is only estimated when nothing is differenced.  Estimation:
+
+1. difference y and x; start from least squares for beta and Hannan-Rissanen
+   (a long autoregression, then a regression on lagged values and residuals)
+   for the non-seasonal ARMA part;
+2. conditional sum of squares (CSS) by Levenberg-Marquardt; all Jacobian
+   perturbations are filtered together in one batched recursion;
+3. for moderate orders, refine by exact Gaussian likelihood (Kalman filter,
+   missing values skipped), again by Levenberg-Marquardt on the scaled
+   innovations whose sum of squares is the concentrated likelihood.
+
+Stationarity and invertibility are kept by optimising partial
+autocorrelations mapped through tanh (Monahan, 1984; Jones, 1980).
+``sigma2`` and ``loglik`` are always the exact-likelihood values at the
+returned coefficients.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, field
+
+import numpy as np
+
+from ticklens.functions.polynomials import diff_poly
+
+# Largest ARMA state for which the exact-likelihood refinement runs.
+ML_MAX_STATE = 12
+LOG_2PI = math.log(2.0 * math.pi)
+
+
+# ---------------------------------------------------------------- transforms
+def pacf_to_coefs(u: np.ndarray) -> np.ndarray:
+    """Unconstrained values to coefficients of a stationary 1 - sum c_i B^i."""
+    coefs = np.zeros(0)
+    for r in np.tanh(np.asarray(u, dtype=float)):
+        coefs = np.concatenate([coefs - r * coefs[::-1], [r]])
+    return coefs
+
+
+def coefs_to_pacf(coefs) -> np.ndarray | None:
+    """Inverse of :func:`pacf_to_coefs`; None when the polynomial is not stationary."""
+    c = np.array(coefs, dtype=float)
+    u = np.zeros(len(c))
+    for k in range(len(c) - 1, -1, -1):
+        r = c[k]
+        if not abs(r) < 0.9999:
+            return None
+        u[k] = math.atanh(r)
+        if k:
+            c = (c[:k] + r * c[:k][::-1]) / (1.0 - r * r)
+    return u
+
+
+def _start_pacf(coefs, sign: float = 1.0) -> np.ndarray:
+    """Transformed start values, shrinking the coefficients until they are admissible."""
+    c = sign * np.asarray(coefs, dtype=float)
+    for _ in range(60):
+        u = coefs_to_pacf(c)
+        if u is not None:
+            return u
+        c = c * 0.9
+    return np.zeros(len(c))
+
+
+# ---------------------------------------------------------------- the model
+@dataclass
+class Spec:
+    p: int = 0
+    d: int = 0
+    q: int = 0
+    P: int = 0
+    D: int = 0
+    Q: int = 0
+    s: int = 0
+    k: int = 0  # regressors, constant included
+
+    @property
+    def n_arma(self) -> int:
+        return self.p + self.q + self.P + self.Q
+
+    @property
+    def n_params(self) -> int:
+        return self.n_arma + self.k
+
+
+@dataclass
+class Params:
+    ar: np.ndarray
+    ma: np.ndarray
+    sar: np.ndarray
+    sma: np.ndarray
+    beta: np.ndarray
+
+
+def unpack(spec: Spec, x: np.ndarray) -> Params:
+    i = 0
+    parts = []
+    for n, sign in ((spec.p, 1.0), (spec.q, -1.0), (spec.P, 1.0), (spec.Q, -1.0)):
+        parts.append(sign * pacf_to_coefs(x[i : i + n]))
+        i += n
+    return Params(parts[0], parts[1], parts[2], parts[3], np.asarray(x[i : i + spec.k], dtype=float))
+
+
+def arma_polys(spec: Spec, prm: Params) -> tuple[np.ndarray, np.ndarray]:
+    """AR coefficients alpha (u_t = sum alpha_i u_{t-i} + ...) and MA coefficients of the stationary part."""
+    lag = spec.s or 1
+    phi = np.concatenate([[1.0], -prm.ar])
+    big_phi = np.zeros(spec.P * lag + 1)
+    big_phi[0] = 1.0
+    if spec.P:
+        big_phi[lag::lag] = -prm.sar
+    theta = np.concatenate([[1.0], prm.ma])
+    big_theta = np.zeros(spec.Q * lag + 1)
+    big_theta[0] = 1.0
+    if spec.Q:
+        big_theta[lag::lag] = prm.sma
+    a = np.convolve(phi, big_phi)
+    b = np.convolve(theta, big_theta)
+    return -a[1:], b[1:]
+
+
+def _batch_coefs(U: np.ndarray) -> np.ndarray:
+    """:func:`pacf_to_coefs` for every row of U at once."""
+    m, k = U.shape
+    R = np.tanh(U)
+    C = np.zeros((m, k))
+    for j in range(k):
+        if j:
+            C[:, :j] = C[:, :j] - R[:, j : j + 1] * C[:, :j][:, ::-1]
+        C[:, j] = R[:, j]
+    return C
+
+
+def _batch_mul(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    out = np.zeros((a.shape[0], a.shape[1] + b.shape[1] - 1))
+    for j in range(b.shape[1]):
+        if np.any(b[:, j]):
+            out[:, j : j + a.shape[1]] += a * b[:, j : j + 1]
+    return out
+
+
+def batch_polys(spec: Spec, X: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`arma_polys` for every parameter vector (row of X): AR alphas and MA coefficients."""
+    m = X.shape[0]
+    lag = spec.s or 1
+    i = 0
+    blocks = []
+    for n in (spec.p, spec.q, spec.P, spec.Q):
+        blocks.append(_batch_coefs(X[:, i : i + n]))
+        i += n
+    ar, ma, sar, sma = blocks
+    ones = np.ones((m, 1))
+    phi = np.concatenate([ones, -ar], axis=1)
+    theta = np.concatenate([ones, -ma], axis=1)
+    big_phi = np.zeros((m, spec.P * lag + 1))
+    big_phi[:, 0] = 1.0
+    big_theta = np.zeros((m, spec.Q * lag + 1))
+    big_theta[:, 0] = 1.0
+    if spec.P:
+        big_phi[:, lag::lag] = -sar
+    if spec.Q:
+        big_theta[:, lag::lag] = -sma
+    a = _batch_mul(phi, big_phi)
+    b = _batch_mul(theta, big_theta)
+    return -a[:, 1:], b[:, 1:]
+
+
+# ---------------------------------------------------------------- residuals
+def css_residuals(spec: Spec, X: np.ndarray, wy: np.ndarray, wx: np.ndarray) -> np.ndarray:
+    """Conditional residuals for a batch of parameter vectors (rows of X).
+
+    Pre-sample innovations are zero; a missing value is replaced by its
+    one-step prediction and contributes a zero residual.
+    """
+    m, n = X.shape[0], len(wy)
+    A, B = batch_polys(spec, X)
+    la, lb = A.shape[1], B.shape[1]
+    beta = X[:, spec.n_arma :]
+    U = np.tile(wy, (m, 1))
+    if spec.k:
+        U = U - beta @ wx.T
+    missing = np.isnan(wy)
+    E = np.zeros((m, n))
+    start = la
+    if not missing.any():
+        V = U[:, start:].copy()
+        for i in range(la):
+            V -= A[:, i : i + 1] * U[:, start - i - 1 : n - i - 1]
+        if lb == 0:
+            return V
+        # e = v / b(B) with zero pre-sample innovations: a causal convolution
+        # of v with the power series of 1 / b(z), done by FFT for the batch.
+        return _causal_convolve(V, _inverse_series(B, V.shape[1]))
+    Aflip, Bflip = A[:, ::-1], B[:, ::-1]
+    for t in range(start, n):
+        pred = np.einsum("ij,ij->i", Aflip, U[:, t - la : t]) if la else np.zeros(m)
+        if lb:
+            lo = max(0, t - lb)
+            pred = pred + np.einsum("ij,ij->i", Bflip[:, lb - (t - lo) :], E[:, lo:t])
+        if missing[t]:
+            U[:, t] = pred
+        else:
+            E[:, t] = U[:, t] - pred
+    return E[:, start:][:, ~missing[start:]]
+
+
+def _fft_mul(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """First ``n`` coefficients of the product of two batches of power series (rows)."""
+    size = 1 << int(np.ceil(np.log2(max(a.shape[1] + b.shape[1] - 1, 2))))
+    out = np.fft.irfft(np.fft.rfft(a, size) * np.fft.rfft(b, size), size)
+    return out[:, :n]
+
+
+def _inverse_series(B: np.ndarray, n: int) -> np.ndarray:
+    """First ``n`` coefficients of 1 / (1 + sum B_j z^j) for each row, by Newton iteration."""
+    m = B.shape[0]
+    b = np.concatenate([np.ones((m, 1)), B], axis=1)
+    g = np.ones((m, 1))
+    k = 1
+    while k < n:
+        k = min(2 * k, n)
+        bg = _fft_mul(b[:, :k], g, k)
+        correction = -bg
+        correction[:, 0] += 2.0
+        g = _fft_mul(g, correction, k)
+    return g[:, :n]
+
+
+def _causal_convolve(v: np.ndarray, kernel: np.ndarray) -> np.ndarray:
+    return _fft_mul(v, kernel, v.shape[1])
+
+
+
+def _state_space(alpha: np.ndarray, b: np.ndarray):
+    r = max(len(alpha), len(b) + 1, 1)
+    T = np.zeros((r, r))
+    T[: len(alpha), 0] = alpha
+    T[: r - 1, 1:] += np.eye(r - 1)
+    R = np.zeros(r)
+    R[0] = 1.0
+    R[1 : len(b) + 1] = b
+    return T, R
+
+
+def _stationary_cov(T: np.ndarray, RR: np.ndarray) -> np.ndarray:
+    r = T.shape[0]
+    if r == 1:
+        return RR / (1.0 - T[0, 0] ** 2)
+    lhs = np.eye(r * r) - np.kron(T, T)
+    return np.linalg.solve(lhs, RR.reshape(-1)).reshape(r, r)
+
+
+def kalman_innovations(alpha: np.ndarray, b: np.ndarray, w: np.ndarray):
+    """Innovations v_t and their variances f_t (unit noise variance) of a stationary ARMA.
+
+    Missing values (NaN) are skipped.  Once the prediction variance settles
+    the filter switches to its constant-gain form.
+    """
+    T, R = _state_space(alpha, b)
+    RR = np.outer(R, R)
+    r = T.shape[0]
+    x = np.zeros(r)
+    P = _stationary_cov(T, RR)
+    n = len(w)
+    v = np.full(n, np.nan)
+    f = np.full(n, np.nan)
+    steady = False
+    gain = None
+    f_ss = None
+    for t in range(n):
+        wt = w[t]
+        if math.isnan(wt):
+            x = T @ x
+            P = T @ P @ T.T + RR
+            steady = False
+            continue
+        if steady:
+            vt = wt - x[0]
+            v[t], f[t] = vt, f_ss
+            x = T @ (x + gain * vt)
+            continue
+        ft = P[0, 0]
+        vt = wt - x[0]
+        v[t], f[t] = vt, ft
+        k = P[:, 0] / ft
+        x = T @ (x + k * vt)
+        P_new = T @ (P - np.outer(k, P[0, :])) @ T.T + RR
+        if abs(P_new[0, 0] - ft) < 1e-11 * max(1.0, ft) and np.max(np.abs(P_new - P)) < 1e-10 * max(1.0, ft):
+            steady, gain, f_ss = True, k, ft
+        P = P_new
+    keep = ~np.isnan(v)
+    return v[keep], f[keep]
+
+
+def exact_loglik(spec: Spec, x: np.ndarray, wy: np.ndarray, wx: np.ndarray):
+    """(loglik, sigma2, innovations) of the differenced series at parameters x, sigma2 concentrated out."""
+    prm = unpack(spec, x)
+    alpha, b = arma_polys(spec, prm)
+    u = wy - (wx @ prm.beta if spec.k else 0.0)
+    v, f = kalman_innovations(alpha, b, u)
+    n = len(v)
+    if n == 0 or not np.all(f > 0):
+        return -math.inf, math.nan, v
+    ssq = float(np.sum(v * v / f))
+    sigma2 = ssq / n
+    if not sigma2 > 0:
+        return -math.inf, sigma2, v
+    loglik = -0.5 * n * (LOG_2PI + math.log(sigma2) + 1.0) - 0.5 * float(np.sum(np.log(f)))
+    return loglik, sigma2, v
+
+
+def _ml_residuals(spec: Spec, x: np.ndarray, wy: np.ndarray, wx: np.ndarray) -> np.ndarray:
+    prm = unpack(spec, x)
+    alpha, b = arma_polys(spec, prm)
+    u = wy - (wx @ prm.beta if spec.k else 0.0)
+    v, f = kalman_innovations(alpha, b, u)
+    if len(v) == 0 or not np.all(f > 0):
+        return np.full(max(len(v), 1), 1e150)
+    return v / np.sqrt(f) * math.exp(0.5 * float(np.mean(np.log(f))))
+
+
+# ---------------------------------------------------------------- optimiser
+def levenberg_marquardt(residuals, x0: np.ndarray, batch_residuals=None, max_iter: int = 200,
+                        tol: float = 1e-10) -> tuple[np.ndarray, bool, int]:
+    """Minimise the sum of squared residuals; Jacobian by forward differences.
+
+    ``batch_residuals`` evaluates many parameter vectors at once (rows) and is
+    used for the Jacobian when given.
+    """
+    x = np.asarray(x0, dtype=float)
+    r = residuals(x)
+    cost = float(r @ r)
+    if x.size == 0 or not math.isfinite(cost):
+        return x, math.isfinite(cost), 0
+    lam = 1e-3
+    for it in range(1, max_iter + 1):
+        h = 1e-6 * np.maximum(1.0, np.abs(x))
+        probes = x + np.diag(h)
+        if batch_residuals is not None:
+            J = (batch_residuals(probes) - r) / h[:, None]
+        else:
+            J = np.stack([(residuals(pr) - r) / hi for pr, hi in zip(probes, h)])
+        J = J.T
+        g = J.T @ r
+        H = J.T @ J
+        improved = False
+        while lam < 1e12:
+            try:
+                step = np.linalg.solve(H + lam * (np.diag(np.diag(H)) + 1e-12 * np.eye(len(x))), -g)
+            except np.linalg.LinAlgError:
+                lam *= 10.0
+                continue
+            xn = x + step
+            rn = residuals(xn)
+            cn = float(rn @ rn)
+            if math.isfinite(cn) and cn < cost:
+                improved = True
+                break
+            lam *= 4.0
+        if not improved:
+            return x, True, it
+        gain = cost - cn
+        x, r, cost = xn, rn, cn
+        lam = max(lam / 3.0, 1e-12)
+        if gain <= tol * max(cost, 1e-300) or np.max(np.abs(step)) < 1e-9:
+            return x, True, it
+    return x, False, max_iter
+
+
+# ---------------------------------------------------------------- start values
+def _lstsq(X: np.ndarray, y: np.ndarray) -> np.ndarray:
+    return np.linalg.lstsq(X, y, rcond=None)[0]
+
+
+def _lagged(u: np.ndarray, lags: int, start: int) -> np.ndarray:
+    return np.column_stack([u[start - i : len(u) - i] for i in range(1, lags + 1)]) if lags else np.zeros((len(u) - start, 0))
+
+
+def hannan_rissanen(u: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.ndarray]:
+    """Non-seasonal ARMA start values from a long autoregression and a second regression."""
+    n = len(u)
+    if p == 0 and q == 0:
+        return np.zeros(0), np.zeros(0)
+    u = u - u.mean()
+    m = min(max(p, q) + int(math.ceil(10 * math.log10(max(n, 10)))), max(n // 3, 1))
+    if q and n > 2 * m + p + q + 5:
+        coef = _lstsq(_lagged(u, m, m), u[m:])
+        resid = np.zeros(n)
+        resid[m:] = u[m:] - _lagged(u, m, m) @ coef
+        start = m + max(p, q)
+        design = np.column_stack([_lagged(u, p, start), _lagged(resid, q, start)])
+        coef2 = _lstsq(design, u[start:]) if design.shape[1] else np.zeros(0)
+        return coef2[:p], coef2[p:]
+    if n > p + 5:
+        coef = _lstsq(_lagged(u, p, p), u[p:]) if p else np.zeros(0)
+        return coef, np.zeros(q)
+    return np.zeros(p), np.zeros(q)
+
+
+# ---------------------------------------------------------------- the fit
+@dataclass
+class Fit:
+    status: str
+    method: str | None = None
+    converged: bool | None = None
+    ar: list = field(default_factory=list)
+    ma: list = field(default_factory=list)
+    seasonal_ar: list = field(default_factory=list)
+    seasonal_ma: list = field(default_factory=list)
+    beta: list = field(default_factory=list)
+    intercept: float | None = None
+    sigma2: float | None = None
+    loglik: float | None = None
+    recent_values: list | None = None
+    recent_errors: list | None = None
+
+
+def difference(values: np.ndarray, d: int, D: int, s: int) -> np.ndarray:
+    """(1-B)^d (1-B^s)^D applied to a series (or to each column of a matrix)."""
+    poly = diff_poly(d, D, s)
+    k = len(poly) - 1
+    if k == 0:
+        return values.copy()
+    out = values[k:] * poly[0]
+    for i in range(1, k + 1):
+        out = out + poly[i] * values[k - i : len(values) - i]
+    return out
+
+
+def _interpolate(y: np.ndarray) -> np.ndarray:
+    """Missing values filled linearly between neighbours (held flat at the ends)."""
+    idx = np.arange(len(y))
+    ok = ~np.isnan(y)
+    return np.interp(idx, idx[ok], y[ok]) if ok.any() else np.zeros(len(y))
+
+
+def _interpolate_columns(X: np.ndarray) -> np.ndarray:
+    return np.column_stack([_interpolate(X[:, j]) for j in range(X.shape[1])]) if X.shape[1] else X
+
+
+def fit_series(y, spec: Spec, exog=None, constant: bool | None = None, ml: bool | None = None,
+               min_points: int | None = None) -> Fit:
+    """Fit one series (NaN for missing values).  Returns a :class:`Fit` with a status.
+
+    ``too_short`` when the non-missing values are fewer than ``min_points``
+    (default p + d + q + s(P + D + Q) + 2, plus one per regressor); ``failed``
+    when the series is degenerate (constant after differencing, singular).
+    """
+    y = np.asarray(y, dtype=float)
+    d, D, s = spec.d, spec.D if spec.s else 0, spec.s
+    if constant is None:
+        constant = d == 0 and D == 0
+    cols = []
+    if exog is not None and np.size(exog):
+        cols.append(np.asarray(exog, dtype=float).reshape(len(y), -1))
+    if constant:
+        cols.append(np.ones((len(y), 1)))
+    X = np.hstack(cols) if cols else np.zeros((len(y), 0))
+    spec = Spec(spec.p, d, spec.q, spec.P if s else 0, D, spec.Q if s else 0, s, X.shape[1])
+    need = min_points if min_points is not None else (
+        d + s * D + spec.p + s * spec.P + spec.q + s * spec.Q + 2 + (X.shape[1] - (1 if constant else 0))
+    )
+    if int(np.sum(~np.isnan(y))) < need:
+        return Fit(status="too_short")
+    wy = difference(y, d, D, s)
+    wx = difference(X, d, D, s) if X.shape[1] else np.zeros((len(wy), 0))
+    observed = ~np.isnan(wy)
+    if observed.sum() < 2:
+        return Fit(status="failed")
+    try:
+        # Start values: beta by least squares, then Hannan-Rissanen on what remains.
+        beta0 = _lstsq(wx[observed], wy[observed]) if spec.k else np.zeros(0)
+        # CSS needs a gap-free series: it runs on a linearly interpolated copy,
+        # while the exact likelihood below skips the missing values instead.
+        cy, cx = wy, wx
+        if not observed.all():
+            filled = _interpolate(y)
+            cy = difference(filled, d, D, s)
+            cx = difference(_interpolate_columns(X), d, D, s) if X.shape[1] else wx
+        u = cy - (cx @ beta0 if spec.k else 0.0)
+        ar0, ma0 = hannan_rissanen(u, spec.p, spec.q)
+        x0 = np.concatenate([
+            _start_pacf(ar0), _start_pacf(ma0, -1.0), np.zeros(spec.P), np.zeros(spec.Q), beta0,
+        ])
+        x, converged, _ = levenberg_marquardt(
+            lambda v: css_residuals(spec, v[None, :], cy, cx)[0], x0,
+            batch_residuals=lambda V: css_residuals(spec, V, cy, cx), max_iter=60, tol=1e-7,
+        )
+        method = "css"
+        alpha, b = arma_polys(spec, unpack(spec, x))
+        state = max(len(alpha), len(b) + 1)
+        if ml is None:
+            ml = state <= ML_MAX_STATE
+        if ml and spec.n_params:
+            x_ml, conv_ml, _ = levenberg_marquardt(lambda v: _ml_residuals(spec, v, wy, wx), x)
+            if exact_loglik(spec, x_ml, wy, wx)[0] >= exact_loglik(spec, x, wy, wx)[0]:
+                x, converged = x_ml, conv_ml
+            method = "css-ml"
+        loglik, sigma2, innov = exact_loglik(spec, x, wy, wx)
+    except (np.linalg.LinAlgError, FloatingPointError, ValueError):
+        return Fit(status="failed")
+    if not (math.isfinite(loglik) and sigma2 > 0):
+        return Fit(status="failed")
+    prm = unpack(spec, x)
+    beta = [float(v) for v in prm.beta]
+    intercept = beta.pop() if constant else None
+    alpha, b = arma_polys(spec, prm)
+    span = len(diff_poly(d, D, s)) - 1 + len(alpha)
+    keep = max(span, 1)
+    return Fit(
+        status="ok" if converged else "not_converged",
+        method=method,
+        converged=bool(converged),
+        ar=[float(v) for v in prm.ar],
+        ma=[float(v) for v in prm.ma],
+        seasonal_ar=[float(v) for v in prm.sar],
+        seasonal_ma=[float(v) for v in prm.sma],
+        beta=beta,
+        intercept=intercept,
+        sigma2=float(sigma2),
+        loglik=float(loglik),
+        recent_values=[float(v) for v in y[-keep:]],
+        recent_errors=[float(v) for v in innov[-len(b):]] if len(b) else [],
+    )
