@@ -2,7 +2,7 @@
 
 import pytest
 
-from ticklens.plans import ingest, models, reports
+from ticklens.plans import ingest, models, reports, streams
 from ticklens.plans.sql import sql_text
 from tests.compare import assert_same_rows, duckdb_views
 
@@ -41,6 +41,11 @@ JOBS = {
     "latest_models": models.run_latest_models,
     "stale_model_report": models.run_stale_model_report,
     "request_status_summary": models.run_request_status_summary,
+    "snapshot_stream_ingest": streams.run_snapshot_stream_ingest,
+    "streaming_latest_price": streams.run_streaming_latest_price,
+    "streaming_reject_quarantine": streams.run_streaming_reject_quarantine,
+    "streaming_monthly_average": streams.run_streaming_monthly_average,
+    "streaming_rebound_report": streams.run_streaming_rebound_report,
 }
 
 

@@ -77,6 +77,17 @@ def latest_market_cap(prices: DataFrame, key: str = KEY, date: str = DATE, body:
     return newest.select(key, date, market_cap_usd(body).alias("current_market_cap"))
 
 
+def rebound_summary(prices: DataFrame, drops: int = 3, key: str = KEY, date: str = DATE, value: str = VALUE,
+                    body: str = "full_response") -> DataFrame:
+    """Every series with its number of rebound events, mean rise (NULL without events) and current cap."""
+    lagged = price_lags(prices, drops + 1, key, date, value)
+    rise = F.when(_rebound_condition(drops, value), F.col(value) - F.col("lag1"))
+    rebounds = lagged.groupBy(key).agg(F.count(rise).alias("n_events"), F.avg(rise).alias("avg_uptake_price"))
+    newest_body = prices.groupBy(key).agg(F.max_by(F.col(body), F.col(date)).alias("_body"))
+    caps = newest_body.select(key, market_cap_usd("_body").alias("current_market_cap"))
+    return rebounds.join(caps, key, "inner").select(key, "n_events", "avg_uptake_price", "current_market_cap")
+
+
 def rebound_report(prices: DataFrame, drops: int = 3, key: str = KEY, date: str = DATE, value: str = VALUE,
                    body: str = "full_response") -> DataFrame:
     """Per series with at least one rebound: mean rise after the falls and the current market cap.

@@ -33,15 +33,17 @@ JOURNAL = "_journal"
 STAGING = "_staging"
 
 
-def newest_per_key(rows: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
+def newest_per_key(rows: DataFrame, keys: Sequence[str], order_col: str | Sequence[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order_col``, whole, NULLs included.
 
-    ``max_by`` over a struct of the other columns is a partial aggregate, so
-    repeated keys shrink before the shuffle however skewed the key is.
+    Several order columns compare in turn.  ``max_by`` over a struct of the
+    other columns is a partial aggregate, so repeated keys shrink before the
+    shuffle however skewed the key is.
     """
     others = [c for c in rows.columns if c not in keys]
     packed = F.struct(*[F.col(c) for c in others])
-    agg = rows.groupBy(*keys).agg(F.max_by(packed, F.col(order_col)).alias("_row"))
+    order = F.col(order_col) if isinstance(order_col, str) else F.struct(*[F.col(c) for c in order_col])
+    agg = rows.groupBy(*keys).agg(F.max_by(packed, order).alias("_row"))
     return agg.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*rows.columns)
 
 
@@ -84,7 +86,7 @@ def recover(spark: SparkSession, path: str, fmt: str, schema: T.StructType, part
 
 
 def merge_into(spark: SparkSession, updates: DataFrame, path: str, *, fmt: str, schema: T.StructType,
-               partition_col: str, keys: Sequence[str], order_col: str, options: dict | None = None,
+               partition_col: str, keys: Sequence[str], order_col: str | Sequence[str], options: dict | None = None,
                shards_per_partition: int | None = None) -> list[str]:
     """Merge ``updates`` (rows of ``schema``, partition column included) into the table at ``path``.
 
@@ -100,7 +102,8 @@ def merge_into(spark: SparkSession, updates: DataFrame, path: str, *, fmt: str,
     if shards_per_partition is None:
         total = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
         shards_per_partition = max(1, total // len(touched))
-    if fs.exists(spark, path) and any(not n.startswith(("_", ".")) for n in fs.list_names(spark, path)):
+    existing = fs.exists(spark, path) and any(not n.startswith(("_", ".")) for n in fs.list_names(spark, path))
+    if existing:
         current = _reader(spark, fmt, schema, options).load(path).where(F.col(partition_col).isin(touched))
         rows = current.unionByName(batch)
     else:
@@ -113,6 +116,11 @@ def merge_into(spark: SparkSession, updates: DataFrame, path: str, *, fmt: str,
     shard = F.pmod(F.xxhash64(F.col(keys[0])), F.lit(shards_per_partition)).alias("_shard")
     clustered = rows.select("*", shard).repartition(F.col(partition_col), F.col("_shard"))
     merged = newest_per_key(clustered, [partition_col, "_shard", *keys], order_col).drop("_shard")
+    if not existing:
+        # A new table holds nothing that a failed write could lose: write it in
+        # place.  A rerun finds the partial table and merges the batch again.
+        merged.write.mode("append").partitionBy(partition_col).format(fmt).options(**options).save(path)
+        return touched
     run = uuid.uuid4().hex
     staging = f"{path}/{STAGING}/{run}"
     merged.write.mode("errorifexists").partitionBy(partition_col).format(fmt).options(**options).save(staging)
