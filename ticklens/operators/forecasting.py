@@ -173,6 +173,9 @@ HOLDOUT_SCHEMA = T.StructType(
 )
 
 
+HOLDOUT_COLUMNS = [f.name for f in HOLDOUT_SCHEMA.fields]
+
+
 def _holdout_group(order, seasonal_order, test_fraction: float, alpha: float):
     spec = _spec(order, seasonal_order)
     z = NormalDist().inv_cdf(1.0 - alpha / 2.0)
@@ -187,7 +190,9 @@ def _holdout_group(order, seasonal_order, test_fraction: float, alpha: float):
         n_train = n - n_test
         y = pdf["y"].to_numpy(dtype=float, na_value=np.nan)
         if n_test == 0:
-            return pd.DataFrame([{"coin_id": coin, "n_train": n_train, "n_test": 0, "fit_status": None}])
+            row = dict.fromkeys(HOLDOUT_COLUMNS)
+            row.update(coin_id=coin, n_train=n_train, n_test=0)
+            return pd.DataFrame([row], columns=HOLDOUT_COLUMNS)
         fit = fit_series(y[:n_train], spec)
         test = pdf.iloc[n_train:]
         rows = {
@@ -201,7 +206,7 @@ def _holdout_group(order, seasonal_order, test_fraction: float, alpha: float):
             mean = forecast_path(a, b, fit.recent_values, fit.recent_errors, n_test, c)
             half = z * np.sqrt(fit.sigma2 * np.cumsum(psi_weights(a, b, n_test) ** 2))
             rows.update(forecast=mean, lower=mean - half, upper=mean + half)
-        return pd.DataFrame(rows)
+        return pd.DataFrame(rows).reindex(columns=HOLDOUT_COLUMNS)
 
     return run
 

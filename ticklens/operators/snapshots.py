@@ -28,30 +28,50 @@ ACCEPTED = "accepted"
 
 
 def classify_body(body: str | Column = "body") -> tuple[Column, Column]:
-    """(reason, price) for a snapshot body; reason is ``accepted`` or a reject reason."""
+    """(reason, price) for a snapshot body; reason is ``accepted`` or a reject reason.
+
+    Prefer :func:`classify_snapshots` on frames: it parses each body once.
+    """
     text = F.col(body) if isinstance(body, str) else body
     parsed = F.try_parse_json(text)
     price = F.try_variant_get(parsed, PRICE_PATH, "variant")
+    return _reason(text, parsed, price), _price(price)
+
+
+def _reason(text: Column, parsed: Column, price: Column) -> Column:
     is_object = F.schema_of_variant(parsed).startswith("OBJECT")
-    reason = (
+    return (
         F.when(text.isNull() | text.rlike(r"^\s*$"), F.lit("empty"))
         .when(parsed.isNull(), F.lit("bad_json"))
         .when(price.isNull(), F.when(is_object, F.lit("no_price")).otherwise(F.lit("bad_json")))
         .when(F.is_variant_null(price) | is_variant_number(price), F.lit(ACCEPTED))
         .otherwise(F.lit("bad_price"))
     )
-    value = F.when(is_variant_number(price), price.cast("double"))
-    return reason, value
+
+
+def _price(price: Column) -> Column:
+    return F.when(is_variant_number(price), price.cast("double"))
 
 
 def classify_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Every landed row with ``reason`` and the parsed ``usd_price`` (NULL unless accepted)."""
-    reason, price = classify_body("body")
-    return snapshots.select(
-        "ingest_seq", "coin_id", "snap_date", "landed_at", "body",
-        reason.alias("reason"),
-        F.when(reason == ACCEPTED, price).alias("usd_price"),
+    """Every landed row with ``reason`` and the parsed ``usd_price`` (NULL unless accepted).
+
+    The body is parsed once into a variant column and the price path read
+    once; reason and price are then cheap expressions over those columns.
+    Catalyst keeps the parsing projection separate instead of inlining the
+    parse into every expression that uses it.
+    """
+    parsed = snapshots.select(
+        "ingest_seq", "coin_id", "snap_date", "landed_at", "body", F.try_parse_json("body").alias("_v")
     )
+    priced = parsed.select("*", F.try_variant_get("_v", PRICE_PATH, "variant").alias("_u"))
+    reason = _reason(F.col("body"), F.col("_v"), F.col("_u"))
+    # The one-row generator keeps later filters on reason above this point, so
+    # the optimiser cannot push them below the parse and parse bodies again.
+    verdict = F.inline(F.array(F.struct(
+        reason.alias("reason"), F.when(reason == ACCEPTED, _price(F.col("_u"))).alias("usd_price")
+    )))
+    return priced.select("ingest_seq", "coin_id", "snap_date", "landed_at", "body", verdict)
 
 
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -78,11 +98,11 @@ def _distinct_landings(snapshots: DataFrame, *cols: str) -> DataFrame:
     # Copies of a landing are identical rows, so one row per ingest_seq with a
     # copy count replaces every later count-distinct over ingest_seq.  Partial
     # aggregation collapses copies before the shuffle.
-    reason, price = classify_body("body")
-    enriched = snapshots.select(
+    classified = classify_snapshots(snapshots)
+    enriched = classified.select(
         "ingest_seq", *cols,
-        (reason == ACCEPTED).alias("_accepted"),
-        F.when(reason == ACCEPTED, price).alias("_price"),
+        (F.col("reason") == ACCEPTED).alias("_accepted"),
+        F.col("usd_price").alias("_price"),
     )
     return enriched.groupBy("ingest_seq", *cols, "_accepted", "_price").agg(F.count(F.lit(1)).alias("_copies"))
 
@@ -92,10 +112,10 @@ def landing_daily_summary(snapshots: DataFrame) -> DataFrame:
 
     A write is late when its day is more than one day before the landing day.
     """
-    base = snapshots.select(
-        "ingest_seq", "coin_id", "snap_date", "body", F.to_date("landed_at").alias("landed_day")
-    )
-    landings = _distinct_landings(base, "coin_id", "snap_date", "landed_day")
+    classified = classify_snapshots(snapshots).withColumn("landed_day", F.to_date("landed_at"))
+    landings = classified.groupBy(
+        "ingest_seq", "coin_id", "snap_date", "landed_day", (F.col("reason") == ACCEPTED).alias("_accepted")
+    ).agg(F.count(F.lit(1)).alias("_copies"))
     return landings.groupBy("landed_day").agg(
         F.sum("_copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_writes"),
