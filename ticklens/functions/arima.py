@@ -239,18 +239,8 @@ def _causal_convolve(v: np.ndarray, kernel: np.ndarray) -> np.ndarray:
 
 
 
-def _state_space(alpha: np.ndarray, b: np.ndarray):
-    r = max(len(alpha), len(b) + 1, 1)
-    T = np.zeros((r, r))
-    T[: len(alpha), 0] = alpha
-    T[: r - 1, 1:] += np.eye(r - 1)
-    R = np.zeros(r)
-    R[0] = 1.0
-    R[1 : len(b) + 1] = b
-    return T, R
-
-
 def _stationary_cov(T: np.ndarray, RR: np.ndarray) -> np.ndarray:
+    """Solve P = T P T' + RR for one stationary transition matrix."""
     r = T.shape[0]
     if r == 1:
         return RR / (1.0 - T[0, 0] ** 2)
@@ -258,46 +248,65 @@ def _stationary_cov(T: np.ndarray, RR: np.ndarray) -> np.ndarray:
     return np.linalg.solve(lhs, RR.reshape(-1)).reshape(r, r)
 
 
-def kalman_innovations(alpha: np.ndarray, b: np.ndarray, w: np.ndarray):
-    """Innovations v_t and their variances f_t (unit noise variance) of a stationary ARMA.
+def kalman_innovations_batch(A: np.ndarray, B: np.ndarray, U: np.ndarray):
+    """Innovations and their variances (unit noise variance) of stationary ARMA models, batched.
 
-    Missing values (NaN) are skipped.  Once the prediction variance settles
-    the filter switches to its constant-gain form.
+    Row i of A and B holds the AR alphas and MA coefficients of model i, row i
+    of U its series; NaN marks missing values (the same days in every row),
+    which are skipped.  Once every prediction variance settles, the filter
+    switches to its constant-gain form.  Returns (V, F) with the columns of
+    the observed days only.
     """
-    T, R = _state_space(alpha, b)
-    RR = np.outer(R, R)
-    r = T.shape[0]
-    x = np.zeros(r)
-    P = _stationary_cov(T, RR)
-    n = len(w)
-    v = np.full(n, np.nan)
-    f = np.full(n, np.nan)
+    m, n = U.shape
+    la, lb = A.shape[1], B.shape[1]
+    r = max(la, lb + 1, 1)
+    T = np.zeros((m, r, r))
+    T[:, :la, 0] = A
+    if r > 1:
+        T[:, : r - 1, 1:] += np.eye(r - 1)
+    Tt = T.transpose(0, 2, 1)
+    R = np.zeros((m, r))
+    R[:, 0] = 1.0
+    R[:, 1 : lb + 1] = B
+    RR = R[:, :, None] * R[:, None, :]
+    P = np.stack([_stationary_cov(T[i], RR[i]) for i in range(m)])
+    x = np.zeros((m, r))
+    missing = np.isnan(U[0])
+    V = np.zeros((m, n))
+    Fv = np.ones((m, n))
     steady = False
-    gain = None
-    f_ss = None
+    gain = f_ss = None
     for t in range(n):
-        wt = w[t]
-        if math.isnan(wt):
-            x = T @ x
-            P = T @ P @ T.T + RR
+        if missing[t]:
+            x = np.einsum("mij,mj->mi", T, x)
+            P = T @ P @ Tt + RR
             steady = False
             continue
+        v = U[:, t] - x[:, 0]
+        V[:, t] = v
         if steady:
-            vt = wt - x[0]
-            v[t], f[t] = vt, f_ss
-            x = T @ (x + gain * vt)
+            Fv[:, t] = f_ss
+            x = np.einsum("mij,mj->mi", T, x + gain * v[:, None])
             continue
-        ft = P[0, 0]
-        vt = wt - x[0]
-        v[t], f[t] = vt, ft
-        k = P[:, 0] / ft
-        x = T @ (x + k * vt)
-        P_new = T @ (P - np.outer(k, P[0, :])) @ T.T + RR
-        if abs(P_new[0, 0] - ft) < 1e-11 * max(1.0, ft) and np.max(np.abs(P_new - P)) < 1e-10 * max(1.0, ft):
-            steady, gain, f_ss = True, k, ft
+        f = P[:, 0, 0].copy()
+        Fv[:, t] = f
+        k = P[:, :, 0] / f[:, None]
+        x = np.einsum("mij,mj->mi", T, x + k * v[:, None])
+        P_new = T @ (P - k[:, :, None] * P[:, None, 0, :]) @ Tt + RR
+        scale = np.maximum(1.0, f)
+        if np.all(np.abs(P_new[:, 0, 0] - f) < 1e-9 * scale) and np.all(
+            np.max(np.abs(P_new - P), axis=(1, 2)) < 1e-8 * scale
+        ):
+            steady, gain, f_ss = True, k, f
         P = P_new
-    keep = ~np.isnan(v)
-    return v[keep], f[keep]
+    return V[:, ~missing], Fv[:, ~missing]
+
+
+def kalman_innovations(alpha: np.ndarray, b: np.ndarray, w: np.ndarray):
+    """Innovations v_t and variances f_t of one stationary ARMA; see :func:`kalman_innovations_batch`."""
+    V, Fv = kalman_innovations_batch(np.asarray(alpha, float)[None, :], np.asarray(b, float)[None, :],
+                                     np.asarray(w, float)[None, :])
+    return V[0], Fv[0]
 
 
 def exact_loglik(spec: Spec, x: np.ndarray, wy: np.ndarray, wx: np.ndarray):
@@ -317,14 +326,23 @@ def exact_loglik(spec: Spec, x: np.ndarray, wy: np.ndarray, wx: np.ndarray):
     return loglik, sigma2, v
 
 
-def _ml_residuals(spec: Spec, x: np.ndarray, wy: np.ndarray, wx: np.ndarray) -> np.ndarray:
-    prm = unpack(spec, x)
-    alpha, b = arma_polys(spec, prm)
-    u = wy - (wx @ prm.beta if spec.k else 0.0)
-    v, f = kalman_innovations(alpha, b, u)
-    if len(v) == 0 or not np.all(f > 0):
-        return np.full(max(len(v), 1), 1e150)
-    return v / np.sqrt(f) * math.exp(0.5 * float(np.mean(np.log(f))))
+def ml_residuals(spec: Spec, X: np.ndarray, wy: np.ndarray, wx: np.ndarray) -> np.ndarray:
+    """Scaled innovations whose sum of squares is minimised by the exact-likelihood estimate.
+
+    With v_t, f_t the innovations and their variances, the concentrated
+    log-likelihood is -n/2 log(sum v^2/f * geomean(f)) + const, so the
+    residuals v_t / sqrt(f_t) * geomean(f)^(1/2) turn it into least squares.
+    """
+    A, B = batch_polys(spec, X)
+    U = np.tile(wy, (X.shape[0], 1))
+    if spec.k:
+        U = U - X[:, spec.n_arma :] @ wx.T
+    V, Fv = kalman_innovations_batch(A, B, U)
+    bad = ~np.all(Fv > 0, axis=1)
+    Fv = np.where(Fv > 0, Fv, 1.0)
+    out = V / np.sqrt(Fv) * np.exp(0.5 * np.mean(np.log(Fv), axis=1))[:, None]
+    out[bad] = 1e150
+    return out
 
 
 # ---------------------------------------------------------------- optimiser
@@ -500,7 +518,10 @@ def fit_series(y, spec: Spec, exog=None, constant: bool | None = None, ml: bool
         if ml is None:
             ml = state <= ML_MAX_STATE
         if ml and spec.n_params:
-            x_ml, conv_ml, _ = levenberg_marquardt(lambda v: _ml_residuals(spec, v, wy, wx), x)
+            x_ml, conv_ml, _ = levenberg_marquardt(
+                lambda v: ml_residuals(spec, v[None, :], wy, wx)[0], x,
+                batch_residuals=lambda V: ml_residuals(spec, V, wy, wx),
+            )
             if exact_loglik(spec, x_ml, wy, wx)[0] >= exact_loglik(spec, x, wy, wx)[0]:
                 x, converged = x_ml, conv_ml
             method = "css-ml"
