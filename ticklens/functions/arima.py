@@ -520,7 +520,7 @@ def fit_series(y, spec: Spec, exog=None, constant: bool | None = None, ml: bool
         if ml and spec.n_params:
             x_ml, conv_ml, _ = levenberg_marquardt(
                 lambda v: ml_residuals(spec, v[None, :], wy, wx)[0], x,
-                batch_residuals=lambda V: ml_residuals(spec, V, wy, wx),
+                batch_residuals=lambda V: ml_residuals(spec, V, wy, wx), max_iter=40, tol=1e-9,
             )
             if exact_loglik(spec, x_ml, wy, wx)[0] >= exact_loglik(spec, x, wy, wx)[0]:
                 x, converged = x_ml, conv_ml

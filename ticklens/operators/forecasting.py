@@ -70,7 +70,7 @@ def _spec(order, seasonal_order) -> Spec:
 
 
 def _series_partitions(frame: DataFrame, key: str, parallelism: int | None) -> DataFrame:
-    n = parallelism or max(frame.sparkSession.sparkContext.defaultParallelism * 2, 1)
+    n = parallelism or max(frame.sparkSession.sparkContext.defaultParallelism * 8, 1)
     return frame.repartition(int(n), key)
 
 

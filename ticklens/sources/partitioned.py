@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ticklens.session import checkpoint_root
 from ticklens.sources import fs
 
 JOURNAL = "_journal"
@@ -94,7 +95,11 @@ def merge_into(spark: SparkSession, updates: DataFrame, path: str, *, fmt: str,
     """
     options = options or {}
     recover(spark, path, fmt, schema, partition_col, options)
-    batch = newest_per_key(updates.select(*schema.fieldNames()), keys, order_col)
+    # The de-duplicated batch is checkpointed to shared storage once: finding
+    # the touched partitions and the merge both read it without recomputing
+    # the batch's lineage (JSON parsing, for landed snapshots).
+    checkpoint_root(spark)
+    batch = newest_per_key(updates.select(*schema.fieldNames()), keys, order_col).checkpoint(eager=True)
     # One value per calendar partition touched: bounded by the calendar, not by the data.
     touched = sorted(r[0] for r in batch.select(partition_col).distinct().collect())
     if not touched:
