@@ -84,22 +84,30 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the session's Python workers.
 
     Operators that run Python on executors (grouped pandas functions) call this
-    first.  The package is zipped once per application and added with
-    ``addPyFile``, which copies it to every executor; where the package is
-    already installed on the executors this is harmless.
+    first.  The package is zipped in memory once per application, written
+    under the shared checkpoint folder and added with ``addPyFile``, which
+    copies it to every executor; where the package is already installed on
+    the executors this is harmless.
     """
+    import hashlib
+    import io
     import zipfile
     from pathlib import Path
 
+    from ticklens.sources import fs
+
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     root = Path(__file__).resolve().parent
-    fd, zip_path = tempfile.mkstemp(prefix="ticklens-", suffix=".zip")
-    os.close(fd)
-    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as archive:
-        for path in root.rglob("*"):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for path in sorted(root.rglob("*")):
             if path.is_file() and "__pycache__" not in path.parts:
                 archive.write(path, Path("ticklens") / path.relative_to(root))
-    spark.sparkContext.addPyFile(zip_path)
+    data = buffer.getvalue()
+    digest = hashlib.sha256(data).hexdigest()[:16]
+    target = f"{checkpoint_root(spark).rstrip('/')}/ticklens-package-{app}-{digest}.zip"
+    fs.write_bytes(spark, target, data)
+    spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)

@@ -51,6 +51,16 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small binary file (overwriting one of the same name)."""
+    fs, hpath = _fs_and_path(spark, path)
+    stream = fs.create(hpath, True)
+    try:
+        stream.write(bytearray(data))
+    finally:
+        stream.close()
+
+
 def read_marker(spark: SparkSession, path: str) -> str:
     fs, hpath = _fs_and_path(spark, path)
     stream = fs.open(hpath)
