@@ -2,7 +2,7 @@
 
 import pytest
 
-from ticklens.plans import ingest, models, reports, streams
+from ticklens.plans import forecasting, ingest, models, reports, streams
 from ticklens.plans.sql import sql_text
 from tests.compare import assert_same_rows, duckdb_views
 
@@ -12,6 +12,9 @@ JOBS = {
     "average_rebound": reports.run_average_rebound,
     "latest_market_cap": reports.run_latest_market_cap,
     "rebound_report": reports.run_rebound_report,
+    "rebound_summary": reports.run_rebound_summary,
+    "invalid_crawl_ranges": ingest.run_invalid_crawl_ranges,
+    "holdout_forecast_rows": forecasting.run_holdout_forecast_rows,
     "monthly_average_report": reports.run_monthly_average_report,
     "year_overlay": reports.run_year_overlay,
     "user_sql_query": reports.run_user_sql_query,

@@ -42,6 +42,13 @@ def run_holdout_evaluation(spark: SparkSession, data_dir: str, order=(0, 1, 0),
     return scores
 
 
+def run_holdout_forecast_rows(spark: SparkSession, data_dir: str, order=(0, 1, 0), seasonal_order=(0, 0, 0, 0),
+                              test_fraction: float = 0.2, alpha: float = 0.05) -> DataFrame:
+    """Per held-out row: split, actual, one-origin forecast and Gaussian bounds."""
+    _, rows = forecasting.evaluate_holdout(read_prices(spark, data_dir), order, seasonal_order, test_fraction, alpha)
+    return rows
+
+
 def run_custom_forecaster_apply(spark: SparkSession, data_dir: str,
                                 forecaster: forecasting.Forecaster | None = None,
                                 target_date=None) -> DataFrame:

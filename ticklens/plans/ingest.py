@@ -53,6 +53,11 @@ def run_crawl_request_grid(spark: SparkSession, data_dir: str,
     return crawl.request_grid(ranges, url_template)
 
 
+def run_invalid_crawl_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl commands that give no requests because they are malformed, with the reason."""
+    return crawl.invalid_ranges(read_crawl_ranges(spark, data_dir))
+
+
 def working_price_table(spark: SparkSession, data_dir: str, purpose: str) -> str:
     """A fresh copy of the stored price table, partitioned by month, for a job to update."""
     path = f"{new_work_dir(spark, purpose)}/coin_prices"

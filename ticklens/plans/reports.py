@@ -48,6 +48,11 @@ def run_rebound_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rebound_report(read_prices(spark, data_dir))
 
 
+def run_rebound_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every coin with its number of rebound events, mean rise (NULL without events) and current cap."""
+    return reports.rebound_summary(read_prices(spark, data_dir))
+
+
 def run_monthly_average_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average price of every coin in every calendar month it has rows."""
     return reports.monthly_average(read_prices(spark, data_dir))
