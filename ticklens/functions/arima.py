@@ -196,9 +196,7 @@ def css_residuals(spec: Spec, X: np.ndarray, wy: np.ndarray, wx: np.ndarray) ->
             V -= A[:, i : i + 1] * U[:, start - i - 1 : n - i - 1]
         if lb == 0:
             return V
-        # e = v / b(B) with zero pre-sample innovations: a causal convolution
-        # of v with the power series of 1 / b(z), done by FFT for the batch.
-        return _causal_convolve(V, _inverse_series(B, V.shape[1]))
+        return ma_filter(V, B)
     Aflip, Bflip = A[:, ::-1], B[:, ::-1]
     for t in range(start, n):
         pred = np.einsum("ij,ij->i", Aflip, U[:, t - la : t]) if la else np.zeros(m)
@@ -238,6 +236,34 @@ def _causal_convolve(v: np.ndarray, kernel: np.ndarray) -> np.ndarray:
     return _fft_mul(v, kernel, v.shape[1])
 
 
+# The direct recursion pays a fixed cost per time step, so it wins for wide
+# batches of short polynomials; single series and long polynomials use FFT.
+DIRECT_MA_MAX = 64
+DIRECT_MIN_BATCH = 12
+
+
+def ma_filter(V: np.ndarray, B: np.ndarray) -> np.ndarray:
+    """e = v / (1 + sum B_j z^j) for each row, with zero pre-sample innovations.
+
+    Wide batches of short polynomials use the recursion
+    e_t = v_t - sum_j B_j e_{t-j}, run over time with the batch as the
+    contiguous axis; otherwise v is multiplied by the power series of the
+    inverse polynomial with FFTs.
+    """
+    m, n = V.shape
+    lb = B.shape[1]
+    if lb == 0:
+        return V.copy()
+    if lb > DIRECT_MA_MAX or m < DIRECT_MIN_BATCH:
+        return _causal_convolve(V, _inverse_series(B, n))
+    E = np.zeros((n + lb, m))
+    Vt = V.T
+    Br = B.T[::-1].copy()
+    for t in range(n):
+        E[t + lb] = Vt[t] - (Br * E[t : t + lb]).sum(axis=0)
+    return E[lb:].T
+
+
 
 def _stationary_cov(T: np.ndarray, RR: np.ndarray) -> np.ndarray:
     """Solve P = T P T' + RR for one stationary transition matrix."""
