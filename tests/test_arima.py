@@ -135,3 +135,23 @@ def test_holdout_closed_form(spark):
     assert s.rmse == pytest.approx(1.0)
     assert s.relative_rmse == pytest.approx(1 / 15)
     assert [r.forecast for r in rows.orderBy("step").collect()] == [15.0, 15.0]
+
+
+def test_forecast_with_a_regressor_needs_its_future_values(spark):
+    from ticklens.operators import forecasting
+
+    start = dt.date(2024, 1, 1)
+    rng = np.random.default_rng(9)
+    x = rng.uniform(1, 10, size=60)
+    y = 3.0 * x + rng.normal(scale=0.01, size=60)
+    rows = [("r", start + dt.timedelta(days=i), float(y[i]), float(x[i])) for i in range(60)]
+    prices = spark.createDataFrame(rows, "coin_id string, date date, usd_price double, volume double")
+    fits = forecasting.fit_models(prices, (0, 0, 0), exog="volume", constant=False)
+    future = spark.createDataFrame(
+        [("r", start + dt.timedelta(days=60), 2.0), ("r", start + dt.timedelta(days=61), 4.0)],
+        "coin_id string, date date, x double",
+    )
+    got = {r.step: r for r in forecasting.forecast_fits(fits, start + dt.timedelta(days=62), future).collect()}
+    assert got[1].forecast == pytest.approx(6.0, abs=0.01)
+    assert got[2].forecast == pytest.approx(12.0, abs=0.01)
+    assert got[3].forecast is None

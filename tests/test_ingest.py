@@ -136,3 +136,28 @@ def test_archive_round_trip_keeps_nested_bodies_and_nulls(spark, tmp_path):
     record = json.loads(line)
     assert isinstance(record["full_response"], dict) and record["date"] == "2024-03-02"
     assert "usd_price" in json.loads(open(glob.glob(f"{path}/day=2024-03-01/*.json")[0]).read().strip())
+
+
+def test_table_loader_bound_is_exclusive_and_reads_catalog_tables(spark, tmp_path):
+    from ticklens.sources import read_prices_table
+
+    rows = [("c", dt.date(2024, 1, d), float(d), None, d) for d in (1, 2, 5, 6, 9)]
+    frame = spark.createDataFrame(rows, schemas.PRICES)
+    path = str(tmp_path / "prices")
+    frame.write.parquet(path)
+    assert read_prices_table(spark, path, dt.date(2024, 1, 5)).count() == 2
+    frame.createOrReplaceTempView("stored_prices")
+    assert read_prices_table(spark, "stored_prices").count() == 5
+
+
+def test_csv_loader_binds_by_header_and_bound_is_inclusive(spark, tmp_path):
+    from ticklens.sources import read_prices_csv
+
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    (folder / "part-0.csv").write_text(
+        "date,usd_price,coin_id,source\n2024-01-01,1.5,c,x\n2024-01-05,,c,x\n2024-01-06,2.5,c,x\n"
+    )
+    out = read_prices_csv(spark, str(folder), dt.date(2024, 1, 5))
+    assert out.columns == ["coin_id", "date", "usd_price"]
+    assert sorted((r.date, r.usd_price) for r in out.collect()) == [(dt.date(2024, 1, 5), None), (dt.date(2024, 1, 6), 2.5)]

@@ -562,6 +562,10 @@ def fit_series(y, spec: Spec, exog=None, constant: bool | None = None, ml: bool
     alpha, b = arma_polys(spec, prm)
     span = len(diff_poly(d, D, s)) - 1 + len(alpha)
     keep = max(span, 1)
+    # With regressors the model's own series is the regression error y - x beta;
+    # it is what a forecast continues (the constant stays in the intercept).
+    if beta:
+        y = y - X[:, : len(beta)] @ np.asarray(beta)
     return Fit(
         status="ok" if converged else "not_converged",
         method=method,

@@ -157,6 +157,36 @@ def fit_exogenous(prices: DataFrame, order: Sequence[int] = (1, 1, 0), body: str
     return fits.select("coin_id", "status", "n_obs", F.col("beta")[0].alias("beta"), "ar", "ma", "sigma2", "loglik")
 
 
+def forecast_fits(fits: DataFrame, target_date, future_exog: DataFrame | None = None, alpha: float = 0.05,
+                  exog_col: str = "x") -> DataFrame:
+    """Daily forecasts with Gaussian bounds from fitted models (rows of :func:`fit_models`).
+
+    Days run from the day after each model's last training day through
+    ``target_date``.  A model with a regressor forecasts its ARIMA errors and
+    adds ``beta * x`` from ``future_exog`` (coin_id, date, ``exog_col``), joined
+    on coin and day; a day without a future regressor value gets a NULL
+    forecast instead of a made-up one.  Bounds ignore uncertainty in beta.
+    """
+    from ticklens.operators.registry import forecast_models, with_bounds
+
+    usable = fits.where(F.col("status").isin("ok", "not_converged")).withColumn("run_id", F.lit(None).cast("long"))
+    base = with_bounds(forecast_models(usable, target_date), alpha)
+    betas = usable.select("model_name", F.coalesce(F.col("beta")[0], F.lit(None).cast("double")).alias("_beta"))
+    out = base.join(betas, "model_name", "left")
+    if future_exog is not None:
+        x = future_exog.select("coin_id", "date", F.col(exog_col).cast("double").alias("_x"))
+        out = out.join(x, ["coin_id", "date"], "left")
+    else:
+        out = out.withColumn("_x", F.lit(None).cast("double"))
+    shift = F.when(F.col("_beta").isNull(), F.lit(0.0)).otherwise(F.col("_beta") * F.col("_x"))
+    return out.select(
+        "model_name", "coin_id", "date", "step",
+        (F.col("forecast") + shift).alias("forecast"),
+        (F.col("lower") + shift).alias("lower"),
+        (F.col("upper") + shift).alias("upper"),
+    )
+
+
 HOLDOUT_SCHEMA = T.StructType(
     [
         T.StructField("coin_id", T.StringType()),

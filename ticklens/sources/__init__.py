@@ -7,6 +7,7 @@ from ticklens.sources.tables import (
     read_forecast_requests,
     read_model_fits,
     read_prices,
+    read_prices_table,
     read_snapshots,
     read_table,
     table_path,
@@ -18,6 +19,7 @@ __all__ = [
     "read_model_fits",
     "read_prices",
     "read_prices_csv",
+    "read_prices_table",
     "read_snapshots",
     "read_table",
     "sql_query",

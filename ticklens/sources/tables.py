@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticklens import schemas
 
@@ -53,3 +54,24 @@ def read_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_model_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_fits")
+
+
+def read_prices_table(spark: SparkSession, source, start_date=None, **jdbc_options) -> DataFrame:
+    """The price table from a catalog table, a Parquet path or a JDBC source, after an exclusive start day.
+
+    ``source`` is a table name known to the session catalog, a path (anything
+    containing a slash), or a JDBC URL (``jdbc:...``) together with a
+    ``dbtable`` option.  The table loader's bound is exclusive: rows on the
+    start day itself are not loaded.  The bound is a filter Spark pushes to
+    the scan (or into the JDBC query).
+    """
+    if isinstance(source, str) and source.startswith("jdbc:"):
+        frame = spark.read.format("jdbc").option("url", source).options(**jdbc_options).load()
+    elif isinstance(source, str) and "/" in source:
+        frame = spark.read.schema(schemas.PRICES).parquet(source)
+    else:
+        frame = spark.table(source)
+    frame = frame.select(*[F.col(f.name).cast(f.dataType) for f in schemas.PRICES.fields])
+    if start_date is not None:
+        frame = frame.where(F.col("date") > F.lit(start_date).cast("date"))
+    return frame
