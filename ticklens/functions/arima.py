@@ -240,6 +240,7 @@ def _causal_convolve(v: np.ndarray, kernel: np.ndarray) -> np.ndarray:
 # batches of short polynomials; single series and long polynomials use FFT.
 DIRECT_MA_MAX = 64
 DIRECT_MIN_BATCH = 12
+DIRECT_MAX_STEPS = 400
 
 
 def ma_filter(V: np.ndarray, B: np.ndarray) -> np.ndarray:
@@ -254,7 +255,7 @@ def ma_filter(V: np.ndarray, B: np.ndarray) -> np.ndarray:
     lb = B.shape[1]
     if lb == 0:
         return V.copy()
-    if lb > DIRECT_MA_MAX or m < DIRECT_MIN_BATCH:
+    if lb > DIRECT_MA_MAX or (m < DIRECT_MIN_BATCH and n > DIRECT_MAX_STEPS):
         return _causal_convolve(V, _inverse_series(B, n))
     E = np.zeros((n + lb, m))
     Vt = V.T
@@ -274,14 +275,16 @@ def _stationary_cov(T: np.ndarray, RR: np.ndarray) -> np.ndarray:
     return np.linalg.solve(lhs, RR.reshape(-1)).reshape(r, r)
 
 
-def kalman_innovations_batch(A: np.ndarray, B: np.ndarray, U: np.ndarray):
+def kalman_innovations_batch(A: np.ndarray, B: np.ndarray, U: np.ndarray, fast: bool = True):
     """Innovations and their variances (unit noise variance) of stationary ARMA models, batched.
 
     Row i of A and B holds the AR alphas and MA coefficients of model i, row i
     of U its series; NaN marks missing values (the same days in every row),
-    which are skipped.  Once every prediction variance settles, the filter
-    switches to its constant-gain form.  Returns (V, F) with the columns of
-    the observed days only.
+    which are skipped.  Once every prediction variance settles the gain is
+    constant; after r such steps the innovations of a gap-free stretch obey
+    v_t = u_t - sum_i alpha_i u_{t-i} - sum_i c_i v_{t-i} with c = T k - alpha,
+    so each stretch is filtered in one vectorised call (``fast``) instead of
+    step by step.  Returns (V, F) with the columns of the observed days only.
     """
     m, n = U.shape
     la, lb = A.shape[1], B.shape[1]
@@ -296,23 +299,55 @@ def kalman_innovations_batch(A: np.ndarray, B: np.ndarray, U: np.ndarray):
     R[:, 1 : lb + 1] = B
     RR = R[:, :, None] * R[:, None, :]
     P = np.stack([_stationary_cov(T[i], RR[i]) for i in range(m)])
+    alpha = np.zeros((m, r))
+    alpha[:, :la] = A
     x = np.zeros((m, r))
     missing = np.isnan(U[0])
+    next_missing = np.full(n + 1, n)
+    for t in range(n - 1, -1, -1):
+        next_missing[t] = t if missing[t] else next_missing[t + 1]
     V = np.zeros((m, n))
     Fv = np.ones((m, n))
     steady = False
+    steady_since = 0
     gain = f_ss = None
-    for t in range(n):
+    t = 0
+    while t < n:
         if missing[t]:
             x = np.einsum("mij,mj->mi", T, x)
             P = T @ P @ Tt + RR
             steady = False
+            t += 1
+            continue
+        end = next_missing[t]
+        if fast and steady and t - steady_since >= r and end - t >= r:
+            g = np.einsum("mij,mj->mi", T, gain)
+            c = g - alpha
+            W = U[:, t:end].copy()
+            for i in range(1, r + 1):
+                W -= alpha[:, i - 1 : i] * U[:, t - i : end - i]
+            for j in range(r):
+                W[:, j] -= np.einsum("mi,mi->m", c[:, j:], V[:, t + j - r : t][:, ::-1][:, : r - j])
+            V[:, t:end] = ma_filter(W, c)
+            Fv[:, t:end] = f_ss[:, None]
+            if end < n:
+                xs = U[:, end - r : end] - V[:, end - r : end]
+                vs = V[:, end - r : end]
+                x = np.zeros((m, r))
+                # x_end[j] = sum_{i >= j} alpha_i x_{end-1-(i-j)}[0] + g_i v_{end-1-(i-j)},
+                # with x_s[0] = u_s - v_s; column r-1 of xs and vs is day end-1.
+                for j in range(r):
+                    idx = np.arange(j, r)
+                    back = r - 1 - (idx - j)
+                    x[:, j] = (alpha[:, idx] * xs[:, back] + g[:, idx] * vs[:, back]).sum(axis=1)
+            t = end
             continue
         v = U[:, t] - x[:, 0]
         V[:, t] = v
         if steady:
             Fv[:, t] = f_ss
             x = np.einsum("mij,mj->mi", T, x + gain * v[:, None])
+            t += 1
             continue
         f = P[:, 0, 0].copy()
         Fv[:, t] = f
@@ -323,8 +358,9 @@ def kalman_innovations_batch(A: np.ndarray, B: np.ndarray, U: np.ndarray):
         if np.all(np.abs(P_new[:, 0, 0] - f) < 1e-9 * scale) and np.all(
             np.max(np.abs(P_new - P), axis=(1, 2)) < 1e-8 * scale
         ):
-            steady, gain, f_ss = True, k, f
+            steady, gain, f_ss, steady_since = True, k, f, t + 1
         P = P_new
+        t += 1
     return V[:, ~missing], Fv[:, ~missing]
 
 
