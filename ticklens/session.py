@@ -40,6 +40,30 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
     return spark
 
 
+def recommended_conf(total_cores: int, partition_bytes: str = "256m") -> dict[str, str]:
+    """Settings for large clusters: adaptive execution sizes shuffles at run time.
+
+    The initial shuffle partition count is high (four per core) and adaptive
+    execution coalesces small ones towards ``partition_bytes`` and splits
+    skewed ones, so a partition fits in executor memory at any input size.
+    Scans split files into ``partition_bytes`` pieces.  Broadcasts are left to
+    adaptive execution, which chooses them from measured sizes only.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_bytes,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(max(200, 4 * int(total_cores))),
+        "spark.sql.files.maxPartitionBytes": partition_bytes,
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
+        "spark.executorEnv.OMP_NUM_THREADS": "1",
+        "spark.executorEnv.MKL_NUM_THREADS": "1",
+    }
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
