@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from ticklens import schemas
 from ticklens.operators import registry
@@ -74,3 +75,53 @@ def test_request_scoring(spark, fits):
     assert got[1].forecasts == {dt.date(2024, 1, 11): 16.0, dt.date(2024, 1, 12): 16.0}
     assert (got[2].status, got[2].forecasts) == ("target_not_after_history", None)
     assert (got[3].status, got[3].forecasts) == ("no_model", None)
+
+
+def test_registry_append_keeps_every_row_unchanged(spark, fits, tmp_path):
+    from ticklens.sources.registry import append_fits, fit_labels, read_registry
+
+    stamped = fits.withColumn("fit_ts", fits.fit_ts + F.expr("INTERVAL 123456 MICROSECONDS"))
+    path = str(tmp_path / "registry")
+    append_fits(stamped, path)
+    append_fits(stamped, path)
+    back = read_registry(spark, path)
+    assert back.count() == 2 * stamped.count()
+    original = sorted(tuple(r) for r in stamped.collect())
+    twice = sorted(tuple(r) for r in back.collect())
+    assert twice[::2] == original and twice[1::2] == original
+    failed = [r for r in back.collect() if r.status == "failed"][0]
+    assert failed.sigma2 is None and failed.recent_values == []
+    labels = {r.run_id: r for r in fit_labels(stamped).collect()}
+    assert labels[1].fit_label == "2024-02-01 00-00-00"
+    assert labels[1].file_name == "zig_ARIMA_0.1.0_0.0.0.0_2024-02-01 00-00-00"
+
+
+def test_retrain_rejects_unknown_models_before_writing(spark, tmp_path):
+    from ticklens.plans.forecasting import retrain
+    from ticklens.sources import fs
+
+    prices = spark.createDataFrame([("a", dt.date(2024, 1, 1), 1.0, None, 1)], schemas.PRICES)
+    path = str(tmp_path / "registry")
+    with pytest.raises(ValueError):
+        retrain(spark, prices, path, model="Prophet")
+    assert not fs.exists(spark, path)
+
+
+def test_retrain_appends_one_row_per_coin_with_new_ids(spark, fits, tmp_path):
+    from ticklens.plans.forecasting import retrain
+    from ticklens.sources.registry import append_fits, read_registry
+
+    path = str(tmp_path / "registry")
+    append_fits(fits, path)
+    start = dt.date(2024, 1, 1)
+    rows = [("zig", start + dt.timedelta(days=i), v, None, i) for i, v in enumerate(ZIGZAG)]
+    rows += [("tiny", start, 1.0, None, 99)]
+    prices = spark.createDataFrame(rows, schemas.PRICES)
+    stamp = dt.datetime(2024, 3, 1, 1, 0, 0)
+    added = {r.coin_id: r for r in retrain(spark, prices, path, order=(0, 1, 0), fit_ts=stamp).collect()}
+    assert set(added) == {"zig", "tiny"}
+    assert added["zig"].status == "ok" and added["tiny"].status == "too_short"
+    assert min(r.run_id for r in added.values()) > 5
+    assert read_registry(spark, path).count() == fits.count() + 2
+    newest = {r.model_name: r.run_id for r in registry.latest_models(read_registry(spark, path)).collect()}
+    assert newest["zig_ARIMA_0.1.0_0.0.0.0"] == added["zig"].run_id
