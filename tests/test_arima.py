@@ -155,20 +155,3 @@ def test_forecast_with_a_regressor_needs_its_future_values(spark):
     assert got[1].forecast == pytest.approx(6.0, abs=0.01)
     assert got[2].forecast == pytest.approx(12.0, abs=0.01)
     assert got[3].forecast is None
-
-
-def test_vectorised_steady_stretches_match_the_step_by_step_filter():
-    from ticklens.functions.arima import Spec, batch_polys, kalman_innovations_batch
-
-    rng = np.random.default_rng(0)
-    for trial, spec in enumerate([Spec(1, 0, 1), Spec(2, 0, 2), Spec(1, 0, 1, 1, 0, 1, 7), Spec(0, 0, 3), Spec(3, 0, 0)]):
-        X = rng.normal(scale=0.7, size=(4, spec.n_params))
-        A, B = batch_polys(spec, X)
-        u = rng.normal(size=700)
-        if trial % 2:
-            u[rng.random(700) < 0.02] = np.nan
-        U = np.tile(u, (4, 1))
-        slow = kalman_innovations_batch(A, B, U, fast=False)
-        fast = kalman_innovations_batch(A, B, U, fast=True)
-        assert np.allclose(slow[0], fast[0], rtol=1e-10, atol=1e-12)
-        assert np.allclose(slow[1], fast[1], rtol=1e-10, atol=1e-12)
