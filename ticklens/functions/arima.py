@@ -367,7 +367,7 @@ def ml_residuals(spec: Spec, X: np.ndarray, wy: np.ndarray, wx: np.ndarray) -> n
     bad = ~np.all(Fv > 0, axis=1)
     Fv = np.where(Fv > 0, Fv, 1.0)
     out = V / np.sqrt(Fv) * np.exp(0.5 * np.mean(np.log(Fv), axis=1))[:, None]
-    out[bad] = 1e150
+    out[bad] = 1e50
     return out
 
 
