@@ -68,10 +68,10 @@ def classify_snapshots(snapshots: DataFrame) -> DataFrame:
     reason = _reason(F.col("body"), F.col("_v"), F.col("_u"))
     # The one-row generator keeps later filters on reason above this point, so
     # the optimiser cannot push them below the parse and parse bodies again.
-    verdict = F.inline(F.array(F.struct(
+    outcome = F.inline(F.array(F.struct(
         reason.alias("reason"), F.when(reason == ACCEPTED, _price(F.col("_u"))).alias("usd_price")
     )))
-    return priced.select("ingest_seq", "coin_id", "snap_date", "landed_at", "body", verdict)
+    return priced.select("ingest_seq", "coin_id", "snap_date", "landed_at", "body", outcome)
 
 
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
