@@ -155,3 +155,27 @@ def test_forecast_with_a_regressor_needs_its_future_values(spark):
     assert got[1].forecast == pytest.approx(6.0, abs=0.01)
     assert got[2].forecast == pytest.approx(12.0, abs=0.01)
     assert got[3].forecast is None
+
+
+def test_gaps_count_the_change_across_them():
+    # Random walk with a missing day: increments over gaps of g days have variance g * sigma2.
+    y = np.array([10, 12, np.nan, 13, 12.0])
+    fit = fit_series(y, Spec(0, 1, 0))
+    steps = [(2.0, 1), (1.0, 2), (-1.0, 1)]
+    assert fit.sigma2 == pytest.approx(sum(inc * inc / g for inc, g in steps) / 3)
+    expected = sum(-0.5 * (math.log(2 * math.pi * fit.sigma2 * g) + inc * inc / (fit.sigma2 * g)) for inc, g in steps)
+    assert fit.loglik == pytest.approx(expected, rel=1e-9)
+
+
+@pytest.mark.parametrize("spec", [Spec(1, 1, 1), Spec(2, 1, 0), Spec(1, 1, 1, 1, 0, 1, 7), Spec(0, 1, 1, 0, 1, 1, 4), Spec(1, 2, 1)])
+def test_level_likelihood_equals_differenced_likelihood_without_gaps(spec):
+    from ticklens.functions.arima import difference, exact_loglik_levels
+    from ticklens.functions.polynomials import diff_poly
+
+    rng = np.random.default_rng(2)
+    y = np.cumsum(np.cumsum(rng.normal(size=300)) * 0.1 + rng.normal(size=300))
+    x = rng.normal(scale=0.5, size=spec.n_params)
+    w = difference(y, spec.d, spec.D, spec.s)
+    differenced = exact_loglik(spec, x, w, np.zeros((len(w), 0)))[0]
+    levels = exact_loglik_levels(spec, x, y, np.zeros((len(y), 0)), -diff_poly(spec.d, spec.D, spec.s)[1:])[0]
+    assert levels == pytest.approx(differenced, rel=1e-9)

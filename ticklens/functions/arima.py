@@ -371,6 +371,117 @@ def ml_residuals(spec: Spec, X: np.ndarray, wy: np.ndarray, wx: np.ndarray) -> n
     return out
 
 
+def kalman_levels_batch(A: np.ndarray, B: np.ndarray, Z: np.ndarray, delta: np.ndarray):
+    """Innovations and variances of integrated ARMA models on level series, batched.
+
+    The model is z_t = sum_i delta_i z_{t-i} + u_t with u a stationary ARMA
+    (row i of A and B), so the differencing lags ride in the state next to
+    the ARMA state.  Filtering starts once len(delta) consecutive values are
+    observed, with those levels known and the ARMA state at its stationary
+    distribution; a missing value is skipped while the state keeps every
+    level, so the change across a gap still counts.  Without gaps this is
+    exactly the likelihood of the differenced series.  Returns (V, F) for the
+    observed days after the start.
+    """
+    m, n = Z.shape
+    delta = np.asarray(delta, dtype=float)
+    dd = len(delta)
+    la, lb = A.shape[1], B.shape[1]
+    r = max(la, lb + 1, 1)
+    size = dd + r
+    T = np.zeros((m, size, size))
+    if dd:
+        T[:, 0, :dd] = delta
+        T[:, 0, dd] = 1.0
+        for i in range(1, dd):
+            T[:, i, i - 1] = 1.0
+    T[:, dd : dd + la, dd] = A
+    if r > 1:
+        T[:, dd : dd + r - 1, dd + 1 :] += np.eye(r - 1)
+    Tt = T.transpose(0, 2, 1)
+    R = np.zeros((m, size))
+    R[:, dd] = 1.0
+    R[:, dd + 1 : dd + 1 + lb] = B
+    RR = R[:, :, None] * R[:, None, :]
+    obs = np.zeros(size)
+    obs[:dd] = delta
+    obs[dd] = 1.0
+    missing = np.isnan(Z[0])
+    start = dd
+    while start <= n and missing[start - dd : start].any():
+        start += 1
+    if start >= n:
+        return np.zeros((m, 0)), np.ones((m, 0))
+    x = np.zeros((m, size))
+    if dd:
+        x[:, :dd] = Z[:, start - dd : start][:, ::-1]
+    P = np.zeros((m, size, size))
+    P[:, dd:, dd:] = np.stack([_stationary_cov(T[i, dd:, dd:], RR[i, dd:, dd:]) for i in range(m)])
+    V = np.zeros((m, n))
+    Fv = np.ones((m, n))
+    steady = False
+    gain = f_ss = None
+    for t in range(start, n):
+        if missing[t]:
+            x = (T @ x[:, :, None])[:, :, 0]
+            P = T @ P @ Tt + RR
+            steady = False
+            continue
+        v = Z[:, t] - x @ obs
+        V[:, t] = v
+        if steady:
+            Fv[:, t] = f_ss
+            x = (T @ (x + gain * v[:, None])[:, :, None])[:, :, 0]
+            continue
+        pz = P @ obs
+        f = pz @ obs
+        Fv[:, t] = f
+        k = pz / f[:, None]
+        x = (T @ (x + k * v[:, None])[:, :, None])[:, :, 0]
+        P_new = T @ (P - k[:, :, None] * pz[:, None, :]) @ Tt + RR
+        scale = np.maximum(1.0, np.abs(f))
+        if np.all(np.abs(P_new - P).max(axis=(1, 2)) < 1e-9 * scale):
+            steady, gain, f_ss = True, k, f
+        P = P_new
+    keep = ~missing
+    keep[:start] = False
+    return V[:, keep], Fv[:, keep]
+
+
+def _level_series(spec: Spec, X: np.ndarray, y: np.ndarray, regressors: np.ndarray) -> np.ndarray:
+    Z = np.tile(y, (X.shape[0], 1))
+    if spec.k:
+        Z = Z - X[:, spec.n_arma :] @ regressors.T
+    return Z
+
+
+def exact_loglik_levels(spec: Spec, x: np.ndarray, y: np.ndarray, regressors: np.ndarray, delta: np.ndarray):
+    """(loglik, sigma2, innovations) of the level series at parameters x, sigma2 concentrated out."""
+    A, B = batch_polys(spec, x[None, :])
+    v, f = kalman_levels_batch(A, B, _level_series(spec, x[None, :], y, regressors), delta)
+    v, f = v[0], f[0]
+    n = len(v)
+    if n == 0 or not np.all(f > 0):
+        return -math.inf, math.nan, v
+    sigma2 = float(np.sum(v * v / f)) / n
+    if not sigma2 > 0:
+        return -math.inf, sigma2, v
+    loglik = -0.5 * n * (LOG_2PI + math.log(sigma2) + 1.0) - 0.5 * float(np.sum(np.log(f)))
+    return loglik, sigma2, v
+
+
+def ml_residuals_levels(spec: Spec, X: np.ndarray, y: np.ndarray, regressors: np.ndarray,
+                        delta: np.ndarray) -> np.ndarray:
+    """:func:`ml_residuals` for the level series with the differencing in the state."""
+    A, B = batch_polys(spec, X)
+    V, Fv = kalman_levels_batch(A, B, _level_series(spec, X, y, regressors), delta)
+    bad = ~np.all(Fv > 0, axis=1)
+    Fv = np.where(Fv > 0, Fv, 1.0)
+    out = V / np.sqrt(Fv) * np.exp(0.5 * np.mean(np.log(Fv), axis=1))[:, None]
+    out[bad] = 1e50
+    return out
+
+
 # ---------------------------------------------------------------- optimiser
 def levenberg_marquardt(residuals, x0: np.ndarray, batch_residuals=None, max_iter: int = 200,
                         tol: float = 1e-10) -> tuple[np.ndarray, bool, int]:
@@ -516,6 +627,8 @@ def fit_series(y, spec: Spec, exog=None, constant: bool | None = None, ml: bool
         return Fit(status="too_short")
     wy = difference(y, d, D, s)
     wx = difference(X, d, D, s) if X.shape[1] else np.zeros((len(wy), 0))
+    # z_t = sum_i delta_i z_{t-i} + u_t: the differencing as lag coefficients on levels.
+    delta = -diff_poly(d, D, s)[1:]
     observed = ~np.isnan(wy)
     if observed.sum() < 2:
         return Fit(status="failed")
@@ -545,13 +658,13 @@ def fit_series(y, spec: Spec, exog=None, constant: bool | None = None, ml: bool
             ml = state <= ML_MAX_STATE
         if ml and spec.n_params:
             x_ml, conv_ml, _ = levenberg_marquardt(
-                lambda v: ml_residuals(spec, v[None, :], wy, wx)[0], x,
-                batch_residuals=lambda V: ml_residuals(spec, V, wy, wx), max_iter=40, tol=1e-9,
+                lambda v: ml_residuals_levels(spec, v[None, :], y, X, delta)[0], x,
+                batch_residuals=lambda V: ml_residuals_levels(spec, V, y, X, delta), max_iter=40, tol=1e-9,
             )
-            if exact_loglik(spec, x_ml, wy, wx)[0] >= exact_loglik(spec, x, wy, wx)[0]:
+            if exact_loglik_levels(spec, x_ml, y, X, delta)[0] >= exact_loglik_levels(spec, x, y, X, delta)[0]:
                 x, converged = x_ml, conv_ml
             method = "css-ml"
-        loglik, sigma2, innov = exact_loglik(spec, x, wy, wx)
+        loglik, sigma2, innov = exact_loglik_levels(spec, x, y, X, delta)
     except (np.linalg.LinAlgError, FloatingPointError, ValueError):
         return Fit(status="failed")
     if not (math.isfinite(loglik) and sigma2 > 0):
