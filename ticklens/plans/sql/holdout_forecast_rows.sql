@@ -1,22 +1,33 @@
 -- Held-out rows of a random-walk fit: every forecast is the last training price; bounds widen with sqrt(step).
--- The fit needs three prices and two observed differences with some spread; otherwise forecasts are NULL.
+-- sigma2 is the mean of increment^2 / gap over consecutive observed training prices (a gap of g rows has
+-- variance g * sigma2). The fit needs three prices, two adjacent-day differences and some spread.
 WITH p AS (
   SELECT coin_id, date, CASE WHEN isnan(usd_price) THEN NULL ELSE usd_price END AS y,
          row_number() OVER (PARTITION BY coin_id ORDER BY date) AS pos,
          count(*) OVER (PARTITION BY coin_id) AS n FROM coin_prices
 ), s AS (SELECT *, n - CAST(floor(CAST(n AS DOUBLE) * 0.2) AS BIGINT) AS n_train FROM p),
 train AS (
-  SELECT coin_id, y, lag(y) OVER (PARTITION BY coin_id ORDER BY pos) AS prev, pos, n_train FROM s WHERE pos <= n_train
+  SELECT coin_id, y, pos, n_train, lag(y) OVER (PARTITION BY coin_id ORDER BY pos) AS prev FROM s WHERE pos <= n_train
+),
+observed AS (
+  SELECT coin_id, y, pos,
+         lag(y) OVER (PARTITION BY coin_id ORDER BY pos) AS prev_y,
+         lag(pos) OVER (PARTITION BY coin_id ORDER BY pos) AS prev_pos
+  FROM train WHERE y IS NOT NULL
+),
+spread AS (
+  SELECT coin_id, avg((y - prev_y) * (y - prev_y) / (pos - prev_pos)) AS sigma2 FROM observed GROUP BY coin_id
 ),
 fit AS (
-  SELECT coin_id, count(y) AS prices, count(y - prev) AS m, avg((y - prev) * (y - prev)) AS sigma2,
-         max(CASE WHEN pos = n_train THEN y END) AS last_y
-  FROM train GROUP BY coin_id
+  SELECT t.coin_id, count(t.y) AS prices, count(t.y - t.prev) AS m,
+         max(CASE WHEN t.pos = t.n_train THEN t.y END) AS last_y
+  FROM train t GROUP BY t.coin_id
 ),
 usable AS (
-  SELECT coin_id, CASE WHEN prices >= 3 AND m >= 2 AND sigma2 > 0 THEN last_y END AS f,
-         CASE WHEN prices >= 3 AND m >= 2 AND sigma2 > 0 THEN sigma2 END AS sigma2
-  FROM fit
+  SELECT f.coin_id,
+         CASE WHEN f.prices >= 3 AND f.m >= 2 AND sp.sigma2 > 0 THEN f.last_y END AS f,
+         CASE WHEN f.prices >= 3 AND f.m >= 2 AND sp.sigma2 > 0 THEN sp.sigma2 END AS sigma2
+  FROM fit f LEFT JOIN spread sp USING (coin_id)
 )
 SELECT s.coin_id, s.date, CAST(s.pos - s.n_train AS INTEGER) AS step, 'test' AS split, s.y AS actual,
        u.f AS forecast,
