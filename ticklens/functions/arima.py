@@ -7,14 +7,17 @@ Runs inside a grouped task (one series per call).  The model is
 with e Gaussian white noise of variance sigma2; a constant is a column of ones
 in x and is only estimated when nothing is differenced.  Estimation:
 
-1. difference y and x; start from least squares for beta and Hannan-Rissanen
+1. difference y and x (gaps filled linearly for this stage only); start from
+   least squares for beta and Hannan-Rissanen
    (a long autoregression, then a regression on lagged values and residuals)
    for the non-seasonal ARMA part;
 2. conditional sum of squares (CSS) by Levenberg-Marquardt; all Jacobian
    perturbations are filtered together in one batched recursion;
-3. for moderate orders, refine by exact Gaussian likelihood (Kalman filter,
-   missing values skipped), again by Levenberg-Marquardt on the scaled
-   innovations whose sum of squares is the concentrated likelihood.
+3. for moderate orders, refine by exact Gaussian likelihood, again by
+   Levenberg-Marquardt on the scaled innovations whose sum of squares is the
+   concentrated likelihood.  The Kalman filter carries the differencing lags
+   in its state, conditioned on the first d + sD observed values, so a
+   missing price is skipped while the change across the gap still counts.
 
 Stationarity and invertibility are kept by optimising partial
 autocorrelations mapped through tanh (Monahan, 1984; Jones, 1980).
@@ -175,39 +178,22 @@ def batch_polys(spec: Spec, X: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 # ---------------------------------------------------------------- residuals
 def css_residuals(spec: Spec, X: np.ndarray, wy: np.ndarray, wx: np.ndarray) -> np.ndarray:
-    """Conditional residuals for a batch of parameter vectors (rows of X).
+    """Conditional residuals of a gap-free series for a batch of parameter vectors (rows of X).
 
-    Pre-sample innovations are zero; a missing value is replaced by its
-    one-step prediction and contributes a zero residual.
+    Pre-sample innovations are zero and the first residual is at the length of
+    the AR polynomial.
     """
     m, n = X.shape[0], len(wy)
     A, B = batch_polys(spec, X)
-    la, lb = A.shape[1], B.shape[1]
+    la = A.shape[1]
     beta = X[:, spec.n_arma :]
     U = np.tile(wy, (m, 1))
     if spec.k:
         U = U - beta @ wx.T
-    missing = np.isnan(wy)
-    E = np.zeros((m, n))
-    start = la
-    if not missing.any():
-        V = U[:, start:].copy()
-        for i in range(la):
-            V -= A[:, i : i + 1] * U[:, start - i - 1 : n - i - 1]
-        if lb == 0:
-            return V
-        return ma_filter(V, B)
-    Aflip, Bflip = A[:, ::-1], B[:, ::-1]
-    for t in range(start, n):
-        pred = np.einsum("ij,ij->i", Aflip, U[:, t - la : t]) if la else np.zeros(m)
-        if lb:
-            lo = max(0, t - lb)
-            pred = pred + np.einsum("ij,ij->i", Bflip[:, lb - (t - lo) :], E[:, lo:t])
-        if missing[t]:
-            U[:, t] = pred
-        else:
-            E[:, t] = U[:, t] - pred
-    return E[:, start:][:, ~missing[start:]]
+    V = U[:, la:].copy()
+    for i in range(la):
+        V -= A[:, i : i + 1] * U[:, la - i - 1 : n - i - 1]
+    return ma_filter(V, B)
 
 
 def _fft_mul(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -352,25 +338,6 @@ def exact_loglik(spec: Spec, x: np.ndarray, wy: np.ndarray, wx: np.ndarray):
     return loglik, sigma2, v
 
 
-def ml_residuals(spec: Spec, X: np.ndarray, wy: np.ndarray, wx: np.ndarray) -> np.ndarray:
-    """Scaled innovations whose sum of squares is minimised by the exact-likelihood estimate.
-
-    With v_t, f_t the innovations and their variances, the concentrated
-    log-likelihood is -n/2 log(sum v^2/f * geomean(f)) + const, so the
-    residuals v_t / sqrt(f_t) * geomean(f)^(1/2) turn it into least squares.
-    """
-    A, B = batch_polys(spec, X)
-    U = np.tile(wy, (X.shape[0], 1))
-    if spec.k:
-        U = U - X[:, spec.n_arma :] @ wx.T
-    V, Fv = kalman_innovations_batch(A, B, U)
-    bad = ~np.all(Fv > 0, axis=1)
-    Fv = np.where(Fv > 0, Fv, 1.0)
-    out = V / np.sqrt(Fv) * np.exp(0.5 * np.mean(np.log(Fv), axis=1))[:, None]
-    out[bad] = 1e50
-    return out
-
-
 def kalman_levels_batch(A: np.ndarray, B: np.ndarray, Z: np.ndarray, delta: np.ndarray):
     """Innovations and variances of integrated ARMA models on level series, batched.
 
@@ -472,7 +439,12 @@ def exact_loglik_levels(spec: Spec, x: np.ndarray, y: np.ndarray, regressors: np
 
 def ml_residuals_levels(spec: Spec, X: np.ndarray, y: np.ndarray, regressors: np.ndarray,
                         delta: np.ndarray) -> np.ndarray:
-    """:func:`ml_residuals` for the level series with the differencing in the state."""
+    """Scaled innovations whose sum of squares is minimised by the exact-likelihood estimate.
+
+    With v_t, f_t the innovations and their variances, the concentrated
+    log-likelihood is -n/2 log(sum v^2/f * geomean(f)) + const, so the
+    residuals v_t / sqrt(f_t) * geomean(f)^(1/2) turn it into least squares.
+    """
     A, B = batch_polys(spec, X)
     V, Fv = kalman_levels_batch(A, B, _level_series(spec, X, y, regressors), delta)
     bad = ~np.all(Fv > 0, axis=1)
