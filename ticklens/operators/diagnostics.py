@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from ticklens.functions import stattests
 from ticklens.functions.values import clean_price
+from ticklens.operators.grouping import by_series
 from ticklens.session import ship_package
 
 KEY, DATE, VALUE = "coin_id", "date", "usd_price"
@@ -86,8 +87,7 @@ def diagnose(prices: DataFrame, diffs: int = 7, lags: int = 90, alpha: float = 0
     """Scan rows (``kind = scan``), then ACF and PACF rows of each series' chosen difference."""
     ship_package(prices.sparkSession)
     frame = prices.select(F.col(key).alias("coin_id"), F.col(date).alias("date"), clean_price(value).alias("y"))
-    n = parallelism or max(prices.sparkSession.sparkContext.defaultParallelism * 8, 1)
-    return frame.repartition(int(n), "coin_id").groupBy("coin_id").applyInPandas(
+    return by_series(frame, "coin_id", parallelism).applyInPandas(
         _diagnose_group(diffs, lags, alpha, with_correlations), DIAGNOSTICS_SCHEMA
     )
 

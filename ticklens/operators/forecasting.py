@@ -3,8 +3,8 @@
 Every series is one group of ``groupBy(coin_id).applyInPandas``.  A series is
 bounded by the calendar (one row per day), so one group always fits in a
 task; scale comes from the number of series, spread over tasks by an
-explicit ``repartition(n, coin_id)`` (adaptive execution would otherwise merge
-the small shuffle blocks into very few CPU-heavy tasks).  Only the columns a
+explicit range partitioning on series length (adaptive execution would
+otherwise merge the small shuffle blocks into very few CPU-heavy tasks).  Only the columns a
 fit needs enter the group: never the JSON body.
 """
 
@@ -25,6 +25,7 @@ from ticklens.functions.arima import Spec, fit_series
 from ticklens.functions.json import total_volume_usd
 from ticklens.functions.polynomials import forecast_path, model_polys, psi_weights
 from ticklens.functions.values import clean_price
+from ticklens.operators.grouping import by_series
 from ticklens.operators.registry import forecast_models, with_bounds
 from ticklens.session import ship_package
 
@@ -70,11 +71,6 @@ def _spec(order, seasonal_order) -> Spec:
     return Spec(p, d, q, P, D, Q, s)
 
 
-def _series_partitions(frame: DataFrame, key: str, parallelism: int | None) -> DataFrame:
-    n = parallelism or max(frame.sparkSession.sparkContext.defaultParallelism * 8, 1)
-    return frame.repartition(int(n), key)
-
-
 def _fit_group(order, seasonal_order, with_exog: bool, constant):
     spec = _spec(order, seasonal_order)
 
@@ -130,8 +126,7 @@ def fit_models(prices: DataFrame, order: Sequence[int] = DEFAULT_ORDER, seasonal
     cols = [F.col(key).alias("coin_id"), F.col(date).alias("date"), clean_price(value).alias("y")]
     if exog is not None:
         cols.append(F.col(exog).cast("double").alias("x"))
-    frame = _series_partitions(prices.select(*cols), "coin_id", parallelism)
-    return frame.groupBy("coin_id").applyInPandas(
+    return by_series(prices.select(*cols), "coin_id", parallelism).applyInPandas(
         _fit_group(tuple(order), tuple(seasonal_order), exog is not None, constant), FIT_SCHEMA
     )
 
@@ -251,8 +246,7 @@ def holdout_forecasts(prices: DataFrame, order: Sequence[int], seasonal_order: S
     """
     ship_package(prices.sparkSession)
     frame = prices.select(F.col(key).alias("coin_id"), F.col(date).alias("date"), clean_price(value).alias("y"))
-    frame = _series_partitions(frame, "coin_id", parallelism)
-    return frame.groupBy("coin_id").applyInPandas(
+    return by_series(frame, "coin_id", parallelism).applyInPandas(
         _holdout_group(tuple(order), tuple(seasonal_order), test_fraction, alpha), HOLDOUT_SCHEMA
     )
 
@@ -354,4 +348,4 @@ def apply_forecaster(prices: DataFrame, forecaster: Forecaster, target_date, key
         })
 
     frame = prices.select(F.col(key).alias("coin_id"), F.col(date).alias("date"), clean_price(value).alias("y"))
-    return _series_partitions(frame, "coin_id", parallelism).groupBy("coin_id").applyInPandas(run, FORECAST_SCHEMA)
+    return by_series(frame, "coin_id", parallelism).applyInPandas(run, FORECAST_SCHEMA)
