@@ -179,3 +179,36 @@ def test_level_likelihood_equals_differenced_likelihood_without_gaps(spec):
     differenced = exact_loglik(spec, x, w, np.zeros((len(w), 0)))[0]
     levels = exact_loglik_levels(spec, x, y, np.zeros((len(y), 0)), -diff_poly(spec.d, spec.D, spec.s)[1:])[0]
     assert levels == pytest.approx(differenced, rel=1e-9)
+
+
+class DriftForecaster:
+    """A user's forecaster: last observed value plus the mean daily change per step."""
+
+    def fit(self, history):
+        values = history["value"].dropna().to_numpy()
+        drift = float(np.mean(np.diff(values))) if len(values) > 1 else 0.0
+        return values[-1] if len(values) else None, drift
+
+    def forecast(self, state, dates):
+        last, drift = state
+        return [None if last is None else last + drift * (h + 1) for h in range(len(dates))]
+
+
+def test_user_forecaster_runs_on_every_series(spark):
+    from ticklens.operators import forecasting
+
+    start = dt.date(2024, 1, 1)
+    rows = [("up", start + dt.timedelta(days=i), float(2 * i)) for i in range(5)]
+    rows += [("gap", start, 1.0), ("gap", start + dt.timedelta(days=1), None), ("gap", start + dt.timedelta(days=2), 4.0)]
+    rows += [("done", start + dt.timedelta(days=i), 1.0) for i in range(8)]
+    rows += [("one", start, 7.0)]
+    prices = spark.createDataFrame(rows, "coin_id string, date date, usd_price double")
+    target = start + dt.timedelta(days=7)
+    got = {(r.coin_id, r.step): (r.date, r.forecast) for r in
+           forecasting.apply_forecaster(prices, DriftForecaster(), target).collect()}
+    # Brute force: each series continues from its own last day through the target.
+    expected = {}
+    for coin, last_day, last, drift in [("up", 4, 8.0, 2.0), ("gap", 2, 4.0, 3.0), ("one", 0, 7.0, 0.0)]:
+        for h in range(1, 7 - last_day + 1):
+            expected[(coin, h)] = (start + dt.timedelta(days=last_day + h), last + drift * h)
+    assert got == expected
