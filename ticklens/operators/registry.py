@@ -158,7 +158,11 @@ def forecast_models(models: DataFrame, target) -> DataFrame:
     ship_package(models.sparkSession)
     target_col = F.col(target) if isinstance(target, str) else F.lit(target).cast("date")
     rows = models.select(*[c for c in _MODEL_COLUMNS if c != "target_day"], target_col.alias("target_day"))
-    return rows.mapInPandas(_forecast_batches, FORECAST_SCHEMA)
+    # Model rows are tiny but each forecast is a CPU-bound recursion: spread them
+    # round-robin over a fixed number of tasks, which adaptive execution keeps
+    # instead of coalescing them by bytes into a few huge tasks.
+    n = max(models.sparkSession.sparkContext.defaultParallelism * 8, 1)
+    return rows.repartition(n).mapInPandas(_forecast_batches, FORECAST_SCHEMA)
 
 
 def registry_forecast(fits: DataFrame, target_date) -> DataFrame:
