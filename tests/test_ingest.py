@@ -161,3 +161,32 @@ def test_csv_loader_binds_by_header_and_bound_is_inclusive(spark, tmp_path):
     out = read_prices_csv(spark, str(folder), dt.date(2024, 1, 5))
     assert out.columns == ["coin_id", "date", "usd_price"]
     assert sorted((r.date, r.usd_price) for r in out.collect()) == [(dt.date(2024, 1, 5), None), (dt.date(2024, 1, 6), 2.5)]
+
+
+def test_daily_ingest_twice_gives_the_same_table_archive_and_quarantine(spark, tmp_path):
+    from ticklens.operators.ingest import ingest_snapshots, read_quarantine
+
+    # Landed bodies are made up for the test, including a repeat, a replay and broken ones.
+    rows = [
+        snap(1, '{"market_data": {"current_price": {"usd": 1.0}}}', day=dt.date(2024, 3, 1)),
+        snap(2, '{"market_data": {"current_price": {"usd": 2.0}}}', day=dt.date(2024, 3, 1)),
+        snap(2, '{"market_data": {"current_price": {"usd": 2.0}}}', day=dt.date(2024, 3, 1)),
+        snap(3, '{"market_data": {"current_price": {"usd": null}}}', day=dt.date(2024, 2, 1)),
+        snap(4, '{"market_data": {"current_price": {"usd": "n/a"}}}', day=dt.date(2024, 3, 2)),
+        snap(5, "", day=dt.date(2024, 3, 3)),
+    ]
+    landing = spark.createDataFrame(rows, schemas.SNAPSHOTS)
+    paths = dict(archive_path=str(tmp_path / "archive"), quarantine_path=str(tmp_path / "quarantine"),
+                 table_path=str(tmp_path / "table"))
+
+    def state():
+        return (table_rows(spark, paths["table_path"]),
+                sorted((r.coin_id, r.date, r.usd_price, r.ingest_seq) for r in read_archive(spark, paths["archive_path"]).collect()),
+                sorted((r.ingest_seq, r.reason) for r in read_quarantine(spark, paths["quarantine_path"]).collect()))
+
+    ingest_snapshots(spark, landing, **paths)
+    first = state()
+    ingest_snapshots(spark, landing, **paths)
+    assert state() == first
+    assert first[0] == [("c", dt.date(2024, 2, 1), None, 3), ("c", dt.date(2024, 3, 1), 2.0, 2)]
+    assert first[2] == [(4, "bad_price"), (5, "empty")]
