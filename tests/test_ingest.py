@@ -190,3 +190,40 @@ def test_daily_ingest_twice_gives_the_same_table_archive_and_quarantine(spark, t
     assert state() == first
     assert first[0] == [("c", dt.date(2024, 2, 1), None, 3), ("c", dt.date(2024, 3, 1), 2.0, 2)]
     assert first[2] == [(4, "bad_price"), (5, "empty")]
+
+
+def test_correction_audit_lists_only_price_changes_by_newer_writes(spark):
+    day, other, same = dt.date(2024, 3, 1), dt.date(2024, 3, 2), dt.date(2024, 3, 3)
+    stored = spark.createDataFrame(
+        [("c", day, 10.0, None, 5), ("c", other, float("nan"), None, 5), ("c", same, 7.0, None, 5)], schemas.PRICES
+    )
+    accepted = spark.createDataFrame(
+        [
+            ("c", day, 11.0, None, 6), ("c", day, 12.0, None, 7),   # two newer writes: the newest wins
+            ("c", day, 99.0, None, 1),                              # an old replay never wins
+            ("c", other, 3.0, None, 6),                             # stored NaN reads as NULL: a change
+            ("c", same, 7.0, None, 9),                              # same price: not a correction
+            ("c", dt.date(2024, 3, 4), 1.0, None, 9),               # new key: not a correction
+        ],
+        schemas.PRICES,
+    )
+    got = sorted(tuple(r) for r in snapshots.correction_audit(stored, accepted).collect())
+    assert got == [("c", day, 10.0, 12.0, 5, 7), ("c", other, None, 3.0, 5, 6)]
+
+
+def test_landing_reports_count_writes_repeats_and_late_rows(spark):
+    ok = '{"market_data": {"current_price": {"usd": 1.0}}}'
+    ok2 = '{"market_data": {"current_price": {"usd": 2.0}}}'
+    day = dt.date(2024, 3, 10)
+    rows = [
+        (1, "c", day, dt.datetime(2024, 3, 10, 23), ok),
+        (1, "c", day, dt.datetime(2024, 3, 10, 23), ok),             # the same landing read twice
+        (2, "c", day, dt.datetime(2024, 3, 11, 1), ok2),             # a re-crawl with a new price
+        (3, "c", dt.date(2024, 3, 1), dt.datetime(2024, 3, 11, 2), ok),  # a backfill, late
+        (4, "C", day, dt.datetime(2024, 3, 11, 3), "{"),            # another coin (case counts), rejected
+    ]
+    frame = spark.createDataFrame(rows, schemas.SNAPSHOTS)
+    summary = {r.landed_day: tuple(r)[1:] for r in snapshots.landing_daily_summary(frame).collect()}
+    assert summary == {dt.date(2024, 3, 10): (2, 1, 1, 0, 0, 1), dt.date(2024, 3, 11): (3, 3, 2, 1, 1, 2)}
+    dups = [tuple(r) for r in snapshots.landing_duplicates(frame).collect()]
+    assert dups == [("c", day, 3, 2, 2, 0)]
