@@ -125,3 +125,23 @@ def test_retrain_appends_one_row_per_coin_with_new_ids(spark, fits, tmp_path):
     assert read_registry(spark, path).count() == fits.count() + 2
     newest = {r.model_name: r.run_id for r in registry.latest_models(read_registry(spark, path)).collect()}
     assert newest["zig_ARIMA_0.1.0_0.0.0.0"] == added["zig"].run_id
+
+
+def test_stale_model_report_statuses(spark):
+    d = dt.date(2024, 1, 10)
+    prices = spark.createDataFrame(
+        [(c, d, 1.0, None, 1) for c in ("current", "behind", "nomodel", "onlyfailed", "nodate")], schemas.PRICES
+    )
+    fits = spark.createDataFrame(
+        [
+            fit_row(1, "current", (0, 1, 0), last_date=d),
+            fit_row(2, "behind", (0, 1, 0), last_date=d - dt.timedelta(days=3)),
+            fit_row(3, "behind", (1, 1, 1), fit_ts=dt.datetime(2023, 1, 1), last_date=d),
+            fit_row(4, "onlyfailed", (0, 1, 0), status="failed"),
+            fit_row(5, "nodate", (0, 1, 0), last_date=None, values=[]),
+        ],
+        schemas.MODEL_FITS,
+    )
+    got = {r.coin_id: (r.status, r.run_id) for r in registry.stale_model_report(prices, fits).collect()}
+    assert got == {"current": ("current", 1), "behind": ("behind", 2), "nomodel": ("no_model", None),
+                   "onlyfailed": ("no_model", None), "nodate": ("behind", 5)}
