@@ -212,3 +212,20 @@ def test_user_forecaster_runs_on_every_series(spark):
         for h in range(1, 7 - last_day + 1):
             expected[(coin, h)] = (start + dt.timedelta(days=last_day + h), last + drift * h)
     assert got == expected
+
+
+@pytest.mark.parametrize(
+    "spec, exog, need",
+    [
+        (Spec(1, 1, 1), False, 5),                 # p + d + q + 2
+        (Spec(0, 0, 0, 0, 1, 0, 2), False, 4),     # d + s*D + p + s*P + q + s*Q + 2
+        (Spec(1, 1, 0), True, 5),                  # p + d + q + 3 with one regressor
+    ],
+)
+def test_too_short_threshold(spec, exog, need):
+    rng = np.random.default_rng(1)
+    for n, short in ((need - 1, True), (need, False)):
+        y = np.concatenate([rng.normal(size=n).cumsum() + 10, [np.nan]])
+        x = rng.uniform(1, 2, size=n + 1) if exog else None
+        fit = fit_series(y, spec, exog=x, constant=False if exog else None)
+        assert (fit.status == "too_short") is short, (n, fit.status)
