@@ -131,3 +131,18 @@ def test_series_catalog_and_history(prices):
     hist = series.price_history(prices, ["delta", "nobody"]).collect()
     assert [(r.date, r.usd_price) for r in hist] == [(d(1, 1), 2.0), (d(1, 2), None), (d(1, 3), 4.0)]
     assert series.price_history(prices, []).count() == 23
+
+
+def test_training_load_is_exclusive_and_warns_without_stopping(prices, caplog):
+    import logging
+
+    from ticklens.plans.reports import load_training_data
+
+    with caplog.at_level(logging.WARNING, logger="ticklens.plans.reports"):
+        history, gaps, stale = load_training_data(prices, d(1, 5), as_of=d(1, 10))
+    rows = history.collect()
+    assert all(r.date > d(1, 5) for r in rows)
+    assert [(r.coin_id, r.date) for r in rows] == sorted((r.coin_id, r.date) for r in rows)
+    assert [r.coin_id for r in gaps.collect()] == ["beta"]
+    assert {r.coin_id for r in stale.collect()} == set()
+    assert any("beta" in m and "missing" in m for m in caplog.messages)
