@@ -11,6 +11,7 @@ JOBS = {
     "rebound_events": reports.run_rebound_events,
     "average_rebound": reports.run_average_rebound,
     "latest_market_cap": reports.run_latest_market_cap,
+    "latest_price_report": reports.run_latest_price_report,
     "rebound_report": reports.run_rebound_report,
     "rebound_summary": reports.run_rebound_summary,
     "invalid_crawl_ranges": ingest.run_invalid_crawl_ranges,

@@ -35,6 +35,7 @@ from ticklens.operators.registry import with_bounds as forecast_intervals
 from ticklens.operators.reports import (
     average_rebound,
     latest_market_cap,
+    latest_prices,
     monthly_average,
     price_lags,
     rebound_events,

@@ -77,6 +77,18 @@ def latest_market_cap(prices: DataFrame, key: str = KEY, date: str = DATE, body:
     return newest.select(key, date, market_cap_usd(body).alias("current_market_cap"))
 
 
+def latest_prices(prices: DataFrame, key: str = KEY, date: str = DATE, value: str = VALUE,
+                  body: str = "full_response") -> DataFrame:
+    """Each series' newest stored row: its day, price (NaN as NULL) and market cap.
+
+    Rows tied on the newest date each give a row; the rank filter is limited
+    before the shuffle, and only the surviving bodies are parsed.
+    """
+    w = Window.partitionBy(key).orderBy(F.col(date).desc())
+    newest = prices.select(key, date, value, body).withColumn("_rank", F.rank().over(w)).where("_rank = 1")
+    return newest.select(key, date, clean_price(value).alias(value), market_cap_usd(body).alias("current_market_cap"))
+
+
 def rebound_summary(prices: DataFrame, drops: int = 3, key: str = KEY, date: str = DATE, value: str = VALUE,
                     body: str = "full_response") -> DataFrame:
     """Every series with its number of rebound events, mean rise (NULL without events) and current cap."""

@@ -43,6 +43,11 @@ def run_latest_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.latest_market_cap(read_prices(spark, data_dir))
 
 
+def run_latest_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coin's newest stored price and market cap."""
+    return reports.latest_prices(read_prices(spark, data_dir))
+
+
 def run_rebound_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per coin with rebounds: mean rise after three falls and the current market cap."""
     return reports.rebound_report(read_prices(spark, data_dir))
