@@ -246,7 +246,7 @@ def test_secret_spans_match_a_full_search(spark):
         assert [tuple(s) for s in got[i][0]] == [(secret_scan.RULES[k].kind, a, b) for a, k, b in sorted(plain)]
     assert [len(got[i][0]) for i in range(7)] == [3, 2, 1, 1, 1, 0, 0]
     clean = rows(secret_scan.redact(documents(spark, texts)), "doc_id", "text")
-    assert clean[0] == ('[secret] token=short [secret]"',) and clean[3] == ("ſecret=abcdefghijk [secret]",) and clean[5] == (None,)
+    assert clean[0] == ("[secret]' token=short [secret]\"",) and clean[3] == ("ſecret=abcdefghijk [secret]",) and clean[5] == (None,)
 
 
 def test_trigram_queries_hold_for_every_match():

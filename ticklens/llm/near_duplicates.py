@@ -10,8 +10,9 @@ components.  The stages:
 3. Classes that share a band key are candidates.  Each is compared with the
    smallest document of its band, first by signature, then on the full sets.
 4. Alternating large-star and small-star turns confirmed links into components.
-5. Bands that still hold several components get all pairs between different
-   components compared, so no link is lost to the choice of partner in step 3.
+5. Bands that still hold several components repeat steps 3 and 4 with other
+   partners.  Once that finds nothing, all pairs between the components left in a
+   band are compared, so no link is lost to the choice of partners.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklens.llm import blocks
@@ -29,12 +30,14 @@ from ticklens.session import checkpoint_root, ship_package
 
 #: A pair at similarity 0.8 shares no band with probability (1 - 0.8**6)**48, below one in a million.
 BANDS, ROWS = 48, 6
-#: Agreement of signatures below which a pair of similarity 0.8 is over six standard deviations away.
-LEAST_AGREEMENT = 0.65
+#: Signatures keep one bit of each minimum.  A pair at similarity 0.8 differs in a tenth of them on average, and in
+#: more than this many bits about three times in a million.
+MOST_DIFFERENT = 54
 
 _random = np.random.default_rng(20)
 _FACTORS = (_random.integers(0, 1 << 32, BANDS * ROWS, np.uint32) | np.uint32(1))[:, None]
 _TERMS = _random.integers(0, 1 << 32, BANDS * ROWS, np.uint32)[:, None]
+_LONGS = -(-BANDS * ROWS // 64)
 _BAND_FACTORS = _random.integers(0, 1 << 64, (BANDS, ROWS), np.uint64) | np.uint64(1)
 
 
@@ -64,43 +67,43 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts, digests, minima, keys = [], [], [], []
+        counts, digests, bits, keys = [], [], [], []
         for shingles in shingle_sets(blocks.text_bytes(batch.column("text"))):
             counts.append(len(shingles))
             if not len(shingles):
-                digests.append(None), minima.append(None), keys.append(None)
+                digests.append(None), bits.append(None), keys.append(None)
                 continue
             least = signature(shingles)
             banded = (least.reshape(BANDS, ROWS).astype(np.uint64) * _BAND_FACTORS).sum(axis=1, dtype=np.uint64)
             digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-            minima.append(least.astype(np.uint8).tobytes())
+            packed = np.packbits((least * np.uint32(0x9E3779B1)) >> np.uint32(31)).tobytes()
+            bits.append(np.frombuffer(packed.ljust(_LONGS * 8, b"\0"), np.int64))
             keys.append(blocks.mix(banded + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
                 pa.array(counts, pa.int64()),
                 pa.array(digests, pa.binary()),
-                pa.array(minima, pa.binary()),
+                pa.array(bits, pa.list_(pa.int64())),
                 pa.array(keys, pa.list_(pa.int64())),
             ],
-            names=["doc_id", "n_shingles", "set_key", "minima", "bands"],
+            names=["doc_id", "n_shingles", "set_key", "bits", "bands"],
         )
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """Per document: set size, digest of the set, signature (low byte of each minimum) and band keys."""
+    """Per document: set size, digest of the set, signature and band keys."""
     ship_package(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(
-        _sketch, "doc_id bigint, n_shingles bigint, set_key binary, minima binary, bands array<bigint>"
+        _sketch, "doc_id bigint, n_shingles bigint, set_key binary, bits array<bigint>, bands array<bigint>"
     )
 
 
-def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8) for c in ("minima_a", "minima_b"))
-            same = (a == b).reshape(batch.num_rows, -1).mean(axis=1)
-            yield batch.select(["a", "b"]).filter(pa.array(same >= LEAST_AGREEMENT))
+def _may_link(x: str, y: str, threshold: int) -> Column:
+    """Whether two classes (structs with n_shingles and bits) can be similar enough by size and signature."""
+    size = lambda of: F.col(f"{of}.n_shingles")
+    differ = sum(F.bit_count(F.get(f"{x}.bits", i).bitwiseXOR(F.get(f"{y}.bits", i))) for i in range(_LONGS))
+    return (differ <= MOST_DIFFERENT) & (100 * F.least(size(x), size(y)) >= threshold * F.greatest(size(x), size(y)))
 
 
 def _linked(threshold: int):
@@ -119,16 +122,10 @@ def _linked(threshold: int):
     return check
 
 
-def confirm(pairs: DataFrame, classes: DataFrame, texts: DataFrame, threshold: int = 80) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough: signatures first, then the sets."""
-    minima = classes.select("doc_id", "minima")
-    close = (
-        pairs.join(minima.toDF("a", "minima_a"), "a")
-        .join(minima.toDF("b", "minima_b"), "b")
-        .mapInArrow(_agreeing, "a bigint, b bigint")
-    )
+def confirm(pairs: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
     return (
-        close.join(texts.toDF("b", "text_b"), "b")
+        pairs.join(texts.toDF("b", "text_b"), "b")
         .join(texts.toDF("a", "text_a"), "a")
         .select("a", "b", "text_a", "text_b")
         .mapInArrow(_linked(threshold), "a bigint, b bigint")
@@ -158,6 +155,20 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def _candidates(pairs: DataFrame, threshold: int) -> DataFrame:
+    """Distinct (a, b) of the pairs of structs x and y that may be linked."""
+    x, y = F.col("x.doc_id"), F.col("y.doc_id")
+    return pairs.where(_may_link("x", "y", threshold)).select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
+
+
+def _open_bands(shared: DataFrame, joined: DataFrame) -> DataFrame:
+    """The rows (band, x) of bands that hold several components, with x's component and the smallest one of the band."""
+    placed = shared.join(joined.toDF("id", "component"), F.col("x.doc_id") == F.col("id"), "left")
+    placed = placed.select("band", "x", F.coalesce("component", "x.doc_id").alias("component"))
+    bounds = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    return placed.join(bounds.where("least <> most").drop("most"), "band")
+
+
 def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
@@ -172,37 +183,36 @@ def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
     sketched = sketches(docs).checkpoint()
     named = sketched.where("doc_id IS NOT NULL AND set_key IS NOT NULL")
     sets = named.groupBy("set_key").agg(F.min("doc_id").alias("class_id"))
-    classes = (
-        named.join(sets, (named.set_key == sets.set_key) & (named.doc_id == sets.class_id), "left_semi")
-        .select("doc_id", "minima", "bands")
-        .dropDuplicates(["doc_id"])
-        .checkpoint()
-    )
+    classes = named.join(
+        sets, (named.set_key == sets.set_key) & (named.doc_id == sets.class_id), "left_semi"
+    ).dropDuplicates(["doc_id"])
     texts = docs.select("doc_id", "text").dropDuplicates(["doc_id"])
-    banded = classes.select("doc_id", F.explode("bands").alias("band"))
-    firsts = banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    shared = banded.join(firsts, "band").select("band", "a", F.col("doc_id").alias("b")).checkpoint()
-    links = confirm(shared.where("a <> b").select("a", "b").distinct(), classes, texts, threshold).checkpoint()
+    banded = classes.select(F.explode("bands").alias("band"), F.struct("doc_id", "n_shingles", "bits").alias("x"))
+    firsts = banded.groupBy("band").agg(F.min("x").alias("y"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = banded.join(firsts, "band").checkpoint()
+    links = confirm(_candidates(shared.where("x.doc_id <> y.doc_id"), threshold), texts, threshold)
     joined = components(links)
 
-    placed = shared.join(joined.toDF("b", "component"), "b", "left").select(
-        "band", "b", F.coalesce("component", "b").alias("component")
-    )
-    split = (
-        placed.groupBy("band")
-        .agg(F.min("component").alias("least"), F.max("component").alias("most"))
-        .where("least <> most")
-    )
-    open_rows = placed.join(split, "band").select("band", "b", "component", "least").checkpoint()
-    rest = (
-        open_rows.where("component <> least").select("band", F.col("b").alias("x"), F.col("component").alias("of_x"))
-        .join(open_rows.select("band", F.col("b").alias("y"), F.col("component").alias("of_y")), "band")
-        .where("of_x > of_y")
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        .distinct()
-        .join(shared.select("a", "b"), ["a", "b"], "left_anti")
-    )
-    late = confirm(rest, classes, texts, threshold).checkpoint()
+    # In one band the smallest document may be unlike others that are alike.  Every band therefore tries partners
+    # in another order, until that finds no more links; each trial costs at most a pair for each document and band.
+    trial = 0
+    while True:
+        trial += 1
+        open_rows = _open_bands(shared.select("band", "x"), joined).checkpoint()
+        order = F.xxhash64("x.doc_id", "band", F.lit(trial))
+        chosen = open_rows.groupBy("band").agg(F.min_by(F.struct("x", "component"), order).alias("chosen"))
+        pairs = open_rows.join(chosen, "band").where("component <> chosen.component")
+        pairs = pairs.select("x", F.col("chosen.x").alias("y"))
+        found = confirm(_candidates(pairs, threshold), texts, threshold).checkpoint()
+        if found.isEmpty():
+            break
+        joined = components(joined.toDF("a", "b").unionByName(found))
+
+    # What is left is in components that hardly touch.  All pairs between them meet, and signatures decide within
+    # the join which of them are compared.
+    others = open_rows.select("band", F.col("x").alias("y"), F.col("component").alias("of_y"))
+    rest = open_rows.where("component <> least").join(others, "band").where("component > of_y")
+    late = confirm(_candidates(rest, threshold), texts, threshold).checkpoint()
     if not late.isEmpty():
         joined = components(joined.toDF("a", "b").unionByName(late))
 
