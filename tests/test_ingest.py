@@ -227,3 +227,14 @@ def test_landing_reports_count_writes_repeats_and_late_rows(spark):
     assert summary == {dt.date(2024, 3, 10): (2, 1, 1, 0, 0, 1), dt.date(2024, 3, 11): (3, 3, 2, 1, 1, 2)}
     dups = [tuple(r) for r in snapshots.landing_duplicates(frame).collect()]
     assert dups == [("c", day, 3, 2, 2, 0)]
+
+
+def test_text_after_the_json_object_is_bad_json(spark):
+    from ticklens.operators.snapshots import classify_snapshots
+
+    good = '{"market_data": {"current_price": {"usd": 1.5}}}'
+    bodies = [good, f" {good}\n", f"{good} junk", good * 2, good + "}", f"{good}, {good}", f"{good}] x", "[1]", "7", "{}", good[:-1], ""]
+    rows = [(i, "c", dt.date(2025, 1, 1), dt.datetime(2025, 1, 2), body) for i, body in enumerate(bodies)]
+    frame = spark.createDataFrame(rows, "ingest_seq bigint, coin_id string, snap_date date, landed_at timestamp, body string")
+    got = {r.ingest_seq: r.reason for r in classify_snapshots(frame).collect()}
+    assert [got[i] for i in range(len(bodies))] == ["accepted"] * 2 + ["bad_json"] * 7 + ["no_price", "bad_json", "empty"]

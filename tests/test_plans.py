@@ -4,9 +4,11 @@ import contextlib
 import io
 import os
 
+import re
+
 import pytest
 
-from ticklens.operators import forecasting, quality, reports, series, snapshots
+from ticklens.operators import quality, reports, series, snapshots
 from ticklens.sources import read_prices, read_snapshots
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -45,16 +47,13 @@ def test_lags_share_one_exchange_and_skip_the_body(spark, data_dir):
     assert "full_response" not in text.split("ReadSchema:")[1].splitlines()[0]
 
 
-def test_newest_row_is_limited_before_the_shuffle(spark, data_dir):
-    text = plan(reports.latest_market_cap(read_prices(spark, data_dir)))
-    head = text.split("\n\n")[0]
-    assert head.index("WindowGroupLimit") < head.rindex("Exchange") < head.rindex("WindowGroupLimit")
-
-
-def test_fits_never_read_the_body(spark, data_dir):
-    text = plan(forecasting.fit_arima(read_prices(spark, data_dir), (1, 1, 0)))
-    read_schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
-    assert read_schemas and all("full_response" not in line for line in read_schemas)
+def test_bodies_are_read_for_the_newest_rows_only(spark, data_dir):
+    for report in (reports.latest_market_cap, reports.rebound_report):
+        text = plan(report(read_prices(spark, data_dir)))
+        assert "BroadcastHashJoin" in text
+        # Whatever is shuffled or sorted, a body is not part of it.
+        moved = [part for part in text.split("\n\n") if re.match(r"\(\d+\) (Exchange|Sort)\b", part)]
+        assert moved and all("full_response" not in part for part in moved)
 
 
 def test_date_bound_reaches_the_scan(spark, data_dir):

@@ -96,35 +96,12 @@ def test_registry_append_keeps_every_row_unchanged(spark, fits, tmp_path):
     assert labels[1].file_name == "zig_ARIMA_0.1.0_0.0.0.0_2024-02-01 00-00-00"
 
 
-def test_retrain_rejects_unknown_models_before_writing(spark, tmp_path):
-    from ticklens.plans.forecasting import retrain
-    from ticklens.sources import fs
-
-    prices = spark.createDataFrame([("a", dt.date(2024, 1, 1), 1.0, None, 1)], schemas.PRICES)
-    path = str(tmp_path / "registry")
-    with pytest.raises(ValueError):
-        retrain(spark, prices, path, model="Prophet")
-    assert not fs.exists(spark, path)
-
-
-def test_retrain_appends_one_row_per_coin_with_new_ids(spark, fits, tmp_path):
-    from ticklens.plans.forecasting import retrain
-    from ticklens.sources.registry import append_fits, read_registry
-
-    path = str(tmp_path / "registry")
-    append_fits(fits, path)
-    start = dt.date(2024, 1, 1)
-    rows = [("zig", start + dt.timedelta(days=i), v, None, i) for i, v in enumerate(ZIGZAG)]
-    rows += [("tiny", start, 1.0, None, 99)]
-    prices = spark.createDataFrame(rows, schemas.PRICES)
-    stamp = dt.datetime(2024, 3, 1, 1, 0, 0)
-    added = {r.coin_id: r for r in retrain(spark, prices, path, order=(0, 1, 0), fit_ts=stamp).collect()}
-    assert set(added) == {"zig", "tiny"}
-    assert added["zig"].status == "ok" and added["tiny"].status == "too_short"
-    assert min(r.run_id for r in added.values()) > 5
-    assert read_registry(spark, path).count() == fits.count() + 2
-    newest = {r.model_name: r.run_id for r in registry.latest_models(read_registry(spark, path)).collect()}
-    assert newest["zig_ARIMA_0.1.0_0.0.0.0"] == added["zig"].run_id
+def test_a_newer_fit_without_coefficients_does_not_replace_a_good_one(fits):
+    newer = fits.where("model_name = 'zig_ARIMA_0.1.0_0.0.0.0'").limit(1).withColumns(
+        {"run_id": F.lit(900).cast("long"), "fit_ts": F.lit("2030-01-01").cast("timestamp"), "status": F.lit("too_short")}
+    )
+    newest = {r.model_name: r.run_id for r in registry.latest_models(fits.unionByName(newer)).collect()}
+    assert newest == {r.model_name: r.run_id for r in registry.latest_models(fits).collect()}
 
 
 def test_stale_model_report_statuses(spark):

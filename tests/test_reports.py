@@ -133,16 +133,48 @@ def test_series_catalog_and_history(prices):
     assert series.price_history(prices, []).count() == 23
 
 
-def test_training_load_is_exclusive_and_warns_without_stopping(prices, caplog):
-    import logging
-
+def test_training_load_is_exclusive(prices):
     from ticklens.plans.reports import load_training_data
 
-    with caplog.at_level(logging.WARNING, logger="ticklens.plans.reports"):
-        history, gaps, stale = load_training_data(prices, d(1, 5), as_of=d(1, 10))
+    history, warnings = load_training_data(prices, d(1, 5), as_of=d(1, 10))
     rows = history.collect()
     assert all(r.date > d(1, 5) for r in rows)
     assert [(r.coin_id, r.date) for r in rows] == sorted((r.coin_id, r.date) for r in rows)
-    assert [r.coin_id for r in gaps.collect()] == ["beta"]
-    assert {r.coin_id for r in stale.collect()} == set()
-    assert any("beta" in m and "missing" in m for m in caplog.messages)
+    assert {(r.coin_id, r.warning) for r in warnings.collect()} == {("beta", "gap")}
+
+
+def test_every_series_gets_its_warnings(spark):
+    from ticklens.operators.quality import load_warnings
+
+    rows = [(f"c{i:02d}", d(1, day), 1.0) for i in range(30) for day in (1, 2, 5, 9)]
+    frame = spark.createDataFrame(rows + [("fine", d(1, 19), 1.0)], "coin_id string, date date, usd_price double")
+    got = {(r.coin_id, r.warning): (r.missing_points, r.latest_date) for r in load_warnings(frame, d(1, 20)).collect()}
+    expected = {(f"c{i:02d}", "gap"): (7, d(1, 9)) for i in range(30)}
+    assert got == expected | {(f"c{i:02d}", "outdated"): (None, d(1, 9)) for i in range(30)}
+
+
+def test_all_invalid_crawl_ranges_are_reported(spark, tmp_path):
+    from ticklens.plans import ingest
+
+    rows = [(i, "" if i % 2 else "coin", "2024-01-01" if i % 2 else "1-1-2024", None) for i in range(60)]
+    columns = "range_id bigint, coin_id string, start_date string, end_date string"
+    spark.createDataFrame([*rows, (99, "coin", "2024-01-01", None)], columns).write.parquet(f"{tmp_path}/crawl_ranges.parquet")
+    assert ingest.run_invalid_crawl_ranges(spark, str(tmp_path)).count() == 60
+    assert [r.range_id for r in ingest.run_crawl_request_grid(spark, str(tmp_path)).collect()] == [99]
+
+
+def test_random_walk_holdout_by_hand(spark):
+    from ticklens.operators.forecasting import evaluate_holdout
+
+    series = {"zig": [10, 12, 11, 13, 12, 14, 13, 15, 14, 16], "gap": [1, 2, 3, 5, 5, 6, 7, None, 9, 9], "flat": [4] * 10, "one": [3]}
+    rows = [(c, d(1, i + 1), None if v is None else float(v)) for c, vs in series.items() for i, v in enumerate(vs)]
+    scores, tests = evaluate_holdout(spark.createDataFrame(rows, "coin_id string, date date, usd_price double"))
+    got = {r.coin_id: r for r in scores.collect()}
+    assert (got["zig"].rmse, got["zig"].relative_rmse, got["zig"].status) == (1.0, pytest.approx(1 / 15), "ok")
+    assert (got["flat"].rmse, got["one"].status, got["one"].n_test) == (0.0, "no_test_rows", 0)
+    # The last price before the gap is 7; five changes of 1, 1, 2, 0, 1, 1 have a mean square of 8 / 6.
+    found = {r.step: r for r in tests.where("coin_id = 'gap'").collect()}
+    assert [found[i].forecast for i in (1, 2)] == [7.0, 7.0]
+    assert found[1].upper == pytest.approx(7 + 1.959963984540054 * (8 / 6 * 2) ** 0.5)
+    with pytest.raises(ValueError):
+        evaluate_holdout(spark.createDataFrame(rows, "coin_id string, date date, usd_price double"), (1, 1, 0))

@@ -1,5 +1,7 @@
 """Every job that has a SQL twin returns the same rows as DuckDB over the same tables."""
 
+from functools import partial
+
 import pytest
 
 from ticklens.plans import forecasting, ingest, models, reports, streams
@@ -19,8 +21,9 @@ JOBS = {
     "monthly_average_report": reports.run_monthly_average_report,
     "year_overlay": reports.run_year_overlay,
     "user_sql_query": reports.run_user_sql_query,
-    "stale_series": reports.run_stale_series,
-    "coin_quality_report": reports.run_coin_quality_report,
+    "stale_series": partial(reports.run_stale_series, as_of="2025-01-01"),
+    "coin_quality_report": partial(reports.run_coin_quality_report, as_of="2025-01-01"),
+    "training_load_warnings": partial(reports.run_training_load_warnings, as_of="2025-01-01"),
     "gap_report": reports.run_gap_report,
     "backfill_request_plan": reports.run_backfill_request_plan,
     "date_steps": reports.run_date_steps,

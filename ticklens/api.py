@@ -17,10 +17,6 @@ from ticklens.operators.forecasting import (
     Forecaster,
     apply_forecaster,
     evaluate_holdout,
-    fit_arima,
-    fit_exogenous,
-    fit_models,
-    fit_seasonal,
     forecast_errors,
     forecast_fits,
 )
@@ -61,7 +57,6 @@ from ticklens.operators.snapshots import (
     parse_snapshots,
     snapshot_rejects,
 )
-from ticklens.plans.forecasting import retrain
 from ticklens.sources.archive import archive_prices as archive_json
 from ticklens.sources.archive import read_archive
 from ticklens.sources.csv import read_prices_csv, write_prices_csv

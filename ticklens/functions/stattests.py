@@ -78,7 +78,7 @@ def adf_test(y: np.ndarray, max_lag: int | None = None):
     beta, ssr, rank = _ols(target, X)
     dof = len(target) - X.shape[1]
     if dof <= 0 or rank < X.shape[1] or ssr <= 0:
-        return "singular", n, best, None, None
+        return "constant", n, best, None, None
     cov = np.linalg.inv(X.T @ X) * (ssr / dof)
     tau = float(beta[1] / math.sqrt(cov[1, 1]))
     return "ok", n, best, tau, adf_pvalue(tau)

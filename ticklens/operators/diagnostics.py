@@ -67,6 +67,8 @@ def _diagnose_group(diffs: int, lags: int, alpha: float, with_correlations: bool
             n = len(x)
             r = stattests.acf(x, lags)
             band = stattests.bartlett_band(r, n, z)
+            rows += [{"coin_id": coin, "kind": "best_difference", "k": k, "n_obs": n, "p_value": best[1]},
+                     {"coin_id": coin, "kind": "noise_band", "k": k, "n_obs": n, "band": NOISE_BAND_Z / math.sqrt(n)}]
             rows += [{"coin_id": coin, "kind": "acf", "k": k, "lag": j, "n_obs": n, "value": float(r[j]),
                       "band": float(band[j])} for j in range(len(r))]
             top = min(lags, n // 2 - 1)
@@ -84,7 +86,7 @@ def _diagnose_group(diffs: int, lags: int, alpha: float, with_correlations: bool
 def diagnose(prices: DataFrame, diffs: int = 7, lags: int = 90, alpha: float = 0.05,
              with_correlations: bool = True, key: str = KEY, date: str = DATE, value: str = VALUE,
              parallelism: int | None = None) -> DataFrame:
-    """Scan rows (``kind = scan``), then ACF and PACF rows of each series' chosen difference."""
+    """Scan rows (``kind = scan``), then each series' chosen difference with its noise band, ACF and PACF rows."""
     ship_package(prices.sparkSession)
     frame = prices.select(F.col(key).alias("coin_id"), F.col(date).alias("date"), clean_price(value).alias("y"))
     return by_series(frame, "coin_id", parallelism).applyInPandas(
@@ -109,10 +111,10 @@ def best_difference(scan: DataFrame) -> DataFrame:
 
 def noise_band(scan: DataFrame) -> DataFrame:
     """Length of each series' chosen difference and the white-noise band 1.96 / sqrt(n)."""
-    best = best_difference(scan).select("coin_id", "best_k")
-    sizes = scan.select("coin_id", F.col("k").alias("best_k"), F.col("n_obs").cast("long").alias("n_obs"))
-    joined = best.join(sizes, ["coin_id", "best_k"], "inner")
-    return joined.select("coin_id", "best_k", "n_obs", (F.lit(NOISE_BAND_Z) / F.sqrt("n_obs")).alias("band"))
+    usable = scan.where(F.col("p_value").isNotNull())
+    best = usable.groupBy("coin_id").agg(F.min_by(F.struct("k", "n_obs"), F.struct("p_value", "k")).alias("best"))
+    size = F.col("best.n_obs").cast("long")
+    return best.select("coin_id", F.col("best.k").alias("best_k"), size.alias("n_obs"), (F.lit(NOISE_BAND_Z) / F.sqrt(size)).alias("band"))
 
 
 def autocorrelations(prices: DataFrame, lags: int = 90, alpha: float = 0.05, **kw) -> DataFrame:

@@ -1,259 +1,68 @@
-"""Per-series model fitting and holdout evaluation as grouped Spark jobs.
-
-Every series is one group of ``groupBy(coin_id).applyInPandas``.  A series is
-bounded by the calendar (one row per day), so one group always fits in a
-task; scale comes from the number of series, spread over tasks by an
-explicit range partitioning on series length (adaptive execution would
-otherwise merge the small shuffle blocks into very few CPU-heavy tasks).  Only the columns a
-fit needs enter the group: never the JSON body.
-"""
+"""Holdout evaluation of the random walk, and users' own forecasters run on every series."""
 
 from __future__ import annotations
 
 import datetime as dt
-import math
 from collections.abc import Sequence
 from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticklens.functions.arima import Spec, fit_series
-from ticklens.functions.json import total_volume_usd
-from ticklens.functions.polynomials import forecast_path, model_polys, psi_weights
 from ticklens.functions.values import clean_price
 from ticklens.operators.grouping import by_series
-from ticklens.operators.registry import forecast_models, with_bounds
 from ticklens.session import ship_package
 
 KEY, DATE, VALUE = "coin_id", "date", "usd_price"
-DEFAULT_ORDER = (30, 1, 30)
+RANDOM_WALK = (0, 1, 0)
 NO_SEASON = (0, 0, 0, 0)
 
-_DOUBLES = T.ArrayType(T.DoubleType())
-_INTS = T.ArrayType(T.IntegerType())
-
-FIT_SCHEMA = T.StructType(
-    [
-        T.StructField("coin_id", T.StringType()),
-        T.StructField("model_name", T.StringType()),
-        T.StructField("arima_order", _INTS),
-        T.StructField("seasonal_order", _INTS),
-        T.StructField("method", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("n_obs", T.LongType()),
-        T.StructField("last_date", T.DateType()),
-        T.StructField("intercept", T.DoubleType()),
-        T.StructField("ar", _DOUBLES),
-        T.StructField("ma", _DOUBLES),
-        T.StructField("seasonal_ar", _DOUBLES),
-        T.StructField("seasonal_ma", _DOUBLES),
-        T.StructField("beta", _DOUBLES),
-        T.StructField("sigma2", T.DoubleType()),
-        T.StructField("loglik", T.DoubleType()),
-        T.StructField("converged", T.BooleanType()),
-        T.StructField("recent_values", _DOUBLES),
-        T.StructField("recent_errors", _DOUBLES),
-    ]
-)
-
-
-def model_name(coin: str, order: Sequence[int], seasonal_order: Sequence[int]) -> str:
-    return f"{coin}_ARIMA_{'.'.join(str(int(v)) for v in order)}_{'.'.join(str(int(v)) for v in seasonal_order)}"
-
-
-def _spec(order, seasonal_order) -> Spec:
-    p, d, q = (int(v) for v in order)
-    P, D, Q, s = (int(v) for v in seasonal_order)
-    return Spec(p, d, q, P, D, Q, s)
-
-
-def _fit_group(order, seasonal_order, with_exog: bool, constant):
-    spec = _spec(order, seasonal_order)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        coin = pdf["coin_id"].iloc[0]
-        if with_exog:
-            pdf = pdf[pdf["x"].notna()]
-        y = pdf["y"].to_numpy(dtype=float, na_value=np.nan)
-        exog = pdf["x"].to_numpy(dtype=float) if with_exog else None
-        fit = fit_series(y, spec, exog=exog, constant=constant)
-        ok = fit.status in ("ok", "not_converged")
-        return pd.DataFrame(
-            [
-                {
-                    "coin_id": coin,
-                    "model_name": model_name(coin, order, seasonal_order),
-                    "arima_order": [int(v) for v in order],
-                    "seasonal_order": [int(v) for v in seasonal_order],
-                    "method": fit.method,
-                    "status": fit.status,
-                    "n_obs": len(pdf),
-                    "last_date": pdf["date"].max() if len(pdf) else None,
-                    "intercept": fit.intercept,
-                    "ar": fit.ar if ok else None,
-                    "ma": fit.ma if ok else None,
-                    "seasonal_ar": fit.seasonal_ar if ok else None,
-                    "seasonal_ma": fit.seasonal_ma if ok else None,
-                    "beta": fit.beta if ok else None,
-                    "sigma2": fit.sigma2,
-                    "loglik": fit.loglik,
-                    "converged": fit.converged,
-                    "recent_values": fit.recent_values,
-                    "recent_errors": fit.recent_errors,
-                }
-            ]
-        )
-
-    return run
-
 
-def fit_models(prices: DataFrame, order: Sequence[int] = DEFAULT_ORDER, seasonal_order: Sequence[int] = NO_SEASON,
-               exog: str | None = None, constant: bool | None = None, key: str = KEY, date: str = DATE,
-               value: str = VALUE, parallelism: int | None = None) -> DataFrame:
-    """Fit one seasonal ARIMA model per series on its whole history (rows counted, gaps ignored).
+def holdout_forecasts(prices: DataFrame, test_fraction: float = 0.2, alpha: float = 0.05, key: str = KEY,
+                      date: str = DATE, value: str = VALUE) -> DataFrame:
+    """Every row with the random walk's forecast for the test rows, made from the end of the train rows.
 
-    ``exog`` names a regressor column: the model becomes a regression with
-    ARIMA errors and rows with a NULL regressor are dropped first.  NULL and
-    NaN prices are missing observations.  A series that is too short or
-    degenerate yields a row with status ``too_short`` or ``failed``.
+    The last ``int(n * test_fraction)`` rows are the test rows.  Each is forecast
+    as the last observed train price.  The variance of one step is the mean
+    squared change between observed train prices, a change over g rows counting
+    as g steps; bounds widen with the steps since the last observed price.  A
+    series with fewer than three train prices or two changes between neighbouring
+    rows has no forecast.  All of it shares one window over the series.
     """
-    ship_package(prices.sparkSession)
-    cols = [F.col(key).alias("coin_id"), F.col(date).alias("date"), clean_price(value).alias("y")]
-    if exog is not None:
-        cols.append(F.col(exog).cast("double").alias("x"))
-    return by_series(prices.select(*cols), "coin_id", parallelism).applyInPandas(
-        _fit_group(tuple(order), tuple(seasonal_order), exog is not None, constant), FIT_SCHEMA
+    series = Window.partitionBy("coin_id")
+    ordered = series.orderBy("date")
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    frame = (
+        prices.select(F.col(key).alias("coin_id"), F.col(date).alias("date"), clean_price(value).alias("actual"))
+        .withColumns({"pos": F.row_number().over(ordered), "n": F.count(F.lit(1)).over(series)})
+        .withColumn("n_test", F.floor(F.col("n") * F.lit(float(test_fraction))))
+        .withColumn("n_train", F.col("n") - F.col("n_test"))
     )
-
-
-def fit_arima(prices: DataFrame, order: Sequence[int] = DEFAULT_ORDER, **kw) -> DataFrame:
-    """ARIMA(p,d,q) per series; the intercept is estimated only when d = 0."""
-    fits = fit_models(prices, order, NO_SEASON, **kw)
-    return fits.select("coin_id", "model_name", "arima_order", "status", "n_obs", "last_date", "intercept", "ar",
-                       "ma", "sigma2", "loglik")
-
-
-def fit_seasonal(prices: DataFrame, order: Sequence[int], seasonal_order: Sequence[int], **kw) -> DataFrame:
-    """Seasonal ARIMA with multiplicative seasonal terms of period s."""
-    fits = fit_models(prices, order, seasonal_order, **kw)
-    return fits.select("coin_id", "model_name", "arima_order", "seasonal_order", "status", "n_obs", "last_date",
-                       "ar", "ma", "seasonal_ar", "seasonal_ma", "sigma2", "loglik")
-
-
-def fit_exogenous(prices: DataFrame, order: Sequence[int] = (1, 1, 0), body: str = "full_response",
-                  **kw) -> DataFrame:
-    """Regression of the price on traded volume (read from the JSON body) with ARIMA errors, no constant."""
-    with_volume = prices.select(KEY, DATE, VALUE, total_volume_usd(body).alias("_volume"))
-    fits = fit_models(with_volume, order, NO_SEASON, exog="_volume", constant=False, **kw)
-    return fits.select("coin_id", "status", "n_obs", F.col("beta")[0].alias("beta"), "ar", "ma", "sigma2", "loglik")
-
-
-def forecast_fits(fits: DataFrame, target_date, future_exog: DataFrame | None = None, alpha: float = 0.05,
-                  exog_col: str = "x") -> DataFrame:
-    """Daily forecasts with Gaussian bounds from fitted models (rows of :func:`fit_models`).
-
-    Days run from the day after each model's last training day through
-    ``target_date``.  A model with a regressor forecasts its ARIMA errors and
-    adds ``beta * x`` from ``future_exog`` (coin_id, date, ``exog_col``), joined
-    on coin and day; a day without a future regressor value gets a NULL
-    forecast instead of a made-up one.  Bounds ignore uncertainty in beta.
-    """
-    usable = fits.where(F.col("status").isin("ok", "not_converged")).withColumn("run_id", F.lit(None).cast("long"))
-    base = with_bounds(forecast_models(usable, target_date), alpha)
-    betas = usable.select("model_name", F.coalesce(F.col("beta")[0], F.lit(None).cast("double")).alias("_beta"))
-    out = base.join(betas, "model_name", "left")
-    if future_exog is not None:
-        x = future_exog.select("coin_id", "date", F.col(exog_col).cast("double").alias("_x"))
-        out = out.join(x, ["coin_id", "date"], "left")
-    else:
-        out = out.withColumn("_x", F.lit(None).cast("double"))
-    shift = F.when(F.col("_beta").isNull(), F.lit(0.0)).otherwise(F.col("_beta") * F.col("_x"))
-    return out.select(
-        "model_name", "coin_id", "date", "step",
-        (F.col("forecast") + shift).alias("forecast"),
-        (F.col("lower") + shift).alias("lower"),
-        (F.col("upper") + shift).alias("upper"),
+    observed = F.when((F.col("pos") <= F.col("n_train")) & F.col("actual").isNotNull(), F.struct("pos", "actual"))
+    frame = frame.withColumn("_seen", observed).withColumn("_before", F.last("_seen", ignorenulls=True).over(earlier))
+    steps = F.col("_seen.pos") - F.col("_before.pos")
+    frame = frame.select(
+        "coin_id", "date", "actual", "n_train", "n_test", (F.col("pos") - F.col("n_train")).cast("int").alias("step"),
+        "pos",
+        F.max("_seen").over(series).alias("_last"),
+        F.avg(F.pow(F.col("_seen.actual") - F.col("_before.actual"), 2) / steps).over(series).alias("_variance"),
+        ((F.count("_seen").over(series) >= 3) & (F.count_if(steps == 1).over(series) >= 2)).alias("_fitted"),
     )
-
-
-HOLDOUT_SCHEMA = T.StructType(
-    [
-        T.StructField("coin_id", T.StringType()),
-        T.StructField("n_train", T.LongType()),
-        T.StructField("n_test", T.LongType()),
-        T.StructField("fit_status", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("step", T.IntegerType()),
-        T.StructField("actual", T.DoubleType()),
-        T.StructField("forecast", T.DoubleType()),
-        T.StructField("lower", T.DoubleType()),
-        T.StructField("upper", T.DoubleType()),
-    ]
-)
-
-
-HOLDOUT_COLUMNS = [f.name for f in HOLDOUT_SCHEMA.fields]
-
-
-def _holdout_group(order, seasonal_order, test_fraction: float, alpha: float):
-    spec = _spec(order, seasonal_order)
-    z = NormalDist().inv_cdf(1.0 - alpha / 2.0)
-    p, d, q = (int(v) for v in order)
-    P, D, Q, s = (int(v) for v in seasonal_order)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        coin = pdf["coin_id"].iloc[0]
-        n = len(pdf)
-        n_test = int(math.floor(float(n) * float(test_fraction)))
-        n_train = n - n_test
-        y = pdf["y"].to_numpy(dtype=float, na_value=np.nan)
-        if n_test == 0:
-            row = dict.fromkeys(HOLDOUT_COLUMNS)
-            row.update(coin_id=coin, n_train=n_train, n_test=0)
-            return pd.DataFrame([row], columns=HOLDOUT_COLUMNS)
-        fit = fit_series(y[:n_train], spec)
-        test = pdf.iloc[n_train:]
-        rows = {
-            "coin_id": coin, "n_train": n_train, "n_test": n_test, "fit_status": fit.status,
-            "date": list(test["date"]), "step": np.arange(1, n_test + 1, dtype="int32"),
-            "actual": y[n_train:],
-        }
-        if fit.status in ("ok", "not_converged"):
-            a, b = model_polys(fit.ar, fit.ma, fit.seasonal_ar, fit.seasonal_ma, d, D, s)
-            c = fit.intercept or 0.0
-            mean = forecast_path(a, b, fit.recent_values, fit.recent_errors, n_test, c)
-            half = z * np.sqrt(fit.sigma2 * np.cumsum(psi_weights(a, b, n_test) ** 2))
-            rows.update(forecast=mean, lower=mean - half, upper=mean + half)
-        return pd.DataFrame(rows).reindex(columns=HOLDOUT_COLUMNS)
-
-    return run
-
-
-def holdout_forecasts(prices: DataFrame, order: Sequence[int], seasonal_order: Sequence[int] = NO_SEASON,
-                      test_fraction: float = 0.2, alpha: float = 0.05, key: str = KEY, date: str = DATE,
-                      value: str = VALUE, parallelism: int | None = None) -> DataFrame:
-    """Per test row: actual, forecast and bounds from a fit on the head of the series.
-
-    The last ``int(n * test_fraction)`` rows are the test rows; all are
-    forecast from the one origin at the last train row and paired by step,
-    not by date.  A series without test rows gives one row with NULL step.
-    """
-    ship_package(prices.sparkSession)
-    frame = prices.select(F.col(key).alias("coin_id"), F.col(date).alias("date"), clean_price(value).alias("y"))
-    return by_series(frame, "coin_id", parallelism).applyInPandas(
-        _holdout_group(tuple(order), tuple(seasonal_order), test_fraction, alpha), HOLDOUT_SCHEMA
+    forecast = F.when(F.col("_fitted") & (F.col("step") > 0), F.col("_last.actual"))
+    half = NormalDist().inv_cdf(1 - alpha / 2) * F.sqrt(F.col("_variance") * (F.col("pos") - F.col("_last.pos")))
+    return frame.select(
+        "coin_id", "date", "n_train", "n_test", "step", "actual", forecast.alias("forecast"),
+        (forecast - half).alias("lower"), (forecast + half).alias("upper"),
+        F.when(F.col("_fitted"), "ok").otherwise("failed").alias("fit_status"),
     )
 
 
 def forecast_errors(scored: DataFrame) -> DataFrame:
     """Per series: ``rmse`` over rows with an actual, and ``relative_rmse = rmse / mean(actual)``."""
-    has_actual = F.col("actual").isNotNull() & F.col("forecast").isNotNull()
+    has_actual = (F.col("step") > 0) & F.col("actual").isNotNull() & F.col("forecast").isNotNull()
     sq = F.when(has_actual, F.pow(F.col("actual") - F.col("forecast"), 2))
     agg = scored.groupBy("coin_id").agg(
         F.first("n_train").alias("n_train"), F.first("n_test").alias("n_test"),
@@ -262,7 +71,7 @@ def forecast_errors(scored: DataFrame) -> DataFrame:
     )
     status = (
         F.when(F.col("n_test") == 0, "no_test_rows")
-        .when(~F.col("fit_status").isin("ok", "not_converged"), "fit_failed")
+        .when(F.col("fit_status") != "ok", "fit_failed")
         .otherwise("ok")
     )
     scored_ok = status == "ok"
@@ -274,11 +83,13 @@ def forecast_errors(scored: DataFrame) -> DataFrame:
     )
 
 
-def evaluate_holdout(prices: DataFrame, order: Sequence[int] = (0, 1, 0), seasonal_order: Sequence[int] = NO_SEASON,
-                     test_fraction: float = 0.2, alpha: float = 0.05, **kw) -> tuple[DataFrame, DataFrame]:
-    """(scores per series, forecast rows per test row) of a one-origin holdout evaluation."""
-    rows = holdout_forecasts(prices, order, seasonal_order, test_fraction, alpha, **kw)
-    return forecast_errors(rows), rows.where(F.col("step").isNotNull()).select(
+def evaluate_holdout(prices: DataFrame, order: Sequence[int] = RANDOM_WALK, seasonal_order: Sequence[int] = NO_SEASON,
+                     test_fraction: float = 0.2, alpha: float = 0.05, **names) -> tuple[DataFrame, DataFrame]:
+    """(scores per series, forecast rows per test row) of a one-origin holdout evaluation of the random walk."""
+    if tuple(order) != RANDOM_WALK or tuple(seasonal_order) != NO_SEASON:
+        raise ValueError(f"only the random walk {RANDOM_WALK} without a season can be evaluated; use apply_forecaster for other models")
+    rows = holdout_forecasts(prices, test_fraction, alpha, **names)
+    return forecast_errors(rows), rows.where(F.col("step") > 0).select(
         "coin_id", "date", "step", F.lit("test").alias("split"), "actual", "forecast", "lower", "upper"
     )
 
@@ -299,22 +110,17 @@ class Forecaster:
         raise NotImplementedError
 
 
-class ArimaForecaster(Forecaster):
-    """The built-in ARIMA model behind the :class:`Forecaster` interface."""
-
-    def __init__(self, order: Sequence[int] = (1, 1, 0), seasonal_order: Sequence[int] = NO_SEASON):
-        self.order, self.seasonal_order = tuple(order), tuple(seasonal_order)
+class DriftForecaster(Forecaster):
+    """Carries the average daily change of a series on from its last price."""
 
     def fit(self, history: pd.DataFrame):
-        return fit_series(history["value"].to_numpy(dtype=float, na_value=np.nan),
-                          _spec(self.order, self.seasonal_order))
+        seen = history.dropna()
+        days = (pd.to_datetime(seen["date"]).max() - pd.to_datetime(seen["date"]).min()).days if len(seen) else 0
+        return seen["value"], (seen["value"].iloc[-1] - seen["value"].iloc[0]) / days if days else 0.0
 
     def forecast(self, state, dates: list) -> Sequence[float]:
-        if state.status not in ("ok", "not_converged"):
-            return [None] * len(dates)
-        d, (P, D, Q, s) = self.order[1], self.seasonal_order
-        a, b = model_polys(state.ar, state.ma, state.seasonal_ar, state.seasonal_ma, d, D, s)
-        return list(forecast_path(a, b, state.recent_values, state.recent_errors, len(dates), state.intercept or 0.0))
+        values, change = state
+        return [values.iloc[-1] + change * step if len(values) else None for step in range(1, len(dates) + 1)]
 
 
 FORECAST_SCHEMA = T.StructType(

@@ -91,3 +91,24 @@ def backfill_request_plan(prices: DataFrame, key: str = KEY, date: str = DATE) -
         key, F.explode(F.sequence(F.date_add("_prev", 1), F.date_sub(F.col(date), 1))).alias(date)
     )
     return days.select(key, date, day_first(date).alias("url_date"))
+
+
+def load_warnings(prices: DataFrame, as_of) -> DataFrame:
+    """One row per series and warning: ``gap`` with the missing points, ``outdated`` for a series that ended early.
+
+    ``missing_points`` sums the steps in days of all rows that do not follow the
+    previous row by one day.  A series is outdated when its newest row is older
+    than the day before ``as_of``.
+    """
+    previous = F.lag("date").over(Window.partitionBy("coin_id").orderBy("date"))
+    steps = prices.select("coin_id", "date", F.datediff("date", previous).alias("step"))
+    found = steps.groupBy("coin_id").agg(
+        F.sum(F.when(F.col("step") != 1, F.col("step"))).alias("missing"), F.max("date").alias("latest_date")
+    )
+    late = F.col("latest_date") < F.date_sub(F.lit(as_of).cast("date"), 1)
+    warning = lambda when, name, points: F.when(when, F.struct(F.lit(name).alias("warning"), points.alias("missing_points")))
+    both = F.array_compact(F.array(
+        warning(F.col("missing").isNotNull(), "gap", F.col("missing").cast("bigint")),
+        warning(late, "outdated", F.lit(None).cast("bigint")),
+    ))
+    return found.select("coin_id", F.inline(both), "latest_date")

@@ -23,6 +23,7 @@ from ticklens.session import ship_package
 from ticklens.sources.partitioned import newest_per_key
 
 FAILED = "failed"
+USABLE = ("ok", "not_converged")
 
 
 def model_name_suffix(order: Sequence[int], seasonal_order: Sequence[int] = (0, 0, 0, 0)) -> str:
@@ -30,21 +31,14 @@ def model_name_suffix(order: Sequence[int], seasonal_order: Sequence[int] = (0,
     return "_ARIMA_" + ".".join(str(int(x)) for x in order) + "_" + ".".join(str(int(x)) for x in seasonal_order)
 
 
-def model_name_col(coin_col: str, order_col: str = "arima_order", seasonal_col: str = "seasonal_order"):
-    return F.concat(
-        F.col(coin_col), F.lit("_ARIMA_"), F.array_join(F.col(order_col), "."), F.lit("_"),
-        F.array_join(F.col(seasonal_col), "."),
-    )
-
-
 def latest_models(fits: DataFrame) -> DataFrame:
-    """Newest usable fit (status other than ``failed``) of every model name.
+    """Newest usable fit (``ok`` or ``not_converged``) of every model name.
 
     Newest means greatest ``fit_ts``, then greatest ``run_id``.  ``max_by``
     over the whole row is a partial aggregate, so many fits of one model
     collapse before the shuffle.
     """
-    ordered = fits.where(F.col("status") != F.lit(FAILED)).withColumn("_order", F.struct("fit_ts", "run_id"))
+    ordered = fits.where(F.col("status").isin(*USABLE)).withColumn("_order", F.struct("fit_ts", "run_id"))
     return newest_per_key(ordered, ["model_name"], "_order").drop("_order")
 
 

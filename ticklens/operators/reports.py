@@ -65,15 +65,29 @@ def average_rebound(prices: DataFrame, drops: int = 3, key: str = KEY, date: str
     )
 
 
+#: Series whose newest days are sent to all tasks; beyond it the rows are shuffled by series instead.
+MOST_BROADCAST_SERIES = 1_000_000
+
+
+def newest_rows(prices: DataFrame, *columns: str, key: str = KEY, date: str = DATE) -> DataFrame:
+    """Each series' row of its newest day (all of them when several share it).
+
+    The newest days come from two narrow columns.  Their number is checked, and
+    then they filter the scan where it runs, so bodies of older rows are neither
+    sorted nor shuffled.
+    """
+    newest = prices.groupBy(key).agg(F.max(date).alias(date))
+    if newest.count() <= MOST_BROADCAST_SERIES:
+        newest = F.broadcast(newest)
+    return prices.select(key, date, *columns).join(newest, [key, date])
+
+
 def latest_market_cap(prices: DataFrame, key: str = KEY, date: str = DATE, body: str = "full_response") -> DataFrame:
     """Market cap on each series' newest row, NULL when that row has none.
 
-    Rows tied on the newest date each give a row.  The rank filter lets Spark
-    keep only the top rows per key before the shuffle (a partial group limit),
-    and the JSON body is parsed only for the surviving rows.
+    Rows tied on the newest date each give a row.
     """
-    w = Window.partitionBy(key).orderBy(F.col(date).desc())
-    newest = prices.select(key, date, body).withColumn("_rank", F.rank().over(w)).where("_rank = 1")
+    newest = newest_rows(prices, body, key=key, date=date)
     return newest.select(key, date, market_cap_usd(body).alias("current_market_cap"))
 
 
@@ -81,22 +95,25 @@ def latest_prices(prices: DataFrame, key: str = KEY, date: str = DATE, value: st
                   body: str = "full_response") -> DataFrame:
     """Each series' newest stored row: its day, price (NaN as NULL) and market cap.
 
-    Rows tied on the newest date each give a row; the rank filter is limited
-    before the shuffle, and only the surviving bodies are parsed.
+    Rows tied on the newest date each give a row.
     """
-    w = Window.partitionBy(key).orderBy(F.col(date).desc())
-    newest = prices.select(key, date, value, body).withColumn("_rank", F.rank().over(w)).where("_rank = 1")
+    newest = newest_rows(prices, value, body, key=key, date=date)
     return newest.select(key, date, clean_price(value).alias(value), market_cap_usd(body).alias("current_market_cap"))
 
 
+def _current_caps(prices: DataFrame, key: str, date: str, body: str) -> DataFrame:
+    """One market cap per series: that of its newest row."""
+    caps = newest_rows(prices, body, key=key, date=date).select(key, market_cap_usd(body).alias("cap"))
+    return caps.groupBy(key).agg(F.max("cap").alias("current_market_cap"))
+
+
 def rebound_summary(prices: DataFrame, drops: int = 3, key: str = KEY, date: str = DATE, value: str = VALUE,
                     body: str = "full_response") -> DataFrame:
     """Every series with its number of rebound events, mean rise (NULL without events) and current cap."""
     lagged = price_lags(prices, drops + 1, key, date, value)
     rise = F.when(_rebound_condition(drops, value), F.col(value) - F.col("lag1"))
     rebounds = lagged.groupBy(key).agg(F.count(rise).alias("n_events"), F.avg(rise).alias("avg_uptake_price"))
-    newest_body = prices.groupBy(key).agg(F.max_by(F.col(body), F.col(date)).alias("_body"))
-    caps = newest_body.select(key, market_cap_usd("_body").alias("current_market_cap"))
+    caps = _current_caps(prices, key, date, body)
     return rebounds.join(caps, key, "inner").select(key, "n_events", "avg_uptake_price", "current_market_cap")
 
 
@@ -104,16 +121,14 @@ def rebound_report(prices: DataFrame, drops: int = 3, key: str = KEY, date: str
                    body: str = "full_response") -> DataFrame:
     """Per series with at least one rebound: mean rise after the falls and the current market cap.
 
-    Two per-key aggregates are joined on the key.  The newest body per key is
-    found with ``max_by`` so map-side partial aggregation shrinks the bodies to
-    one per key and partition before anything is shuffled; the lag branch
-    shuffles only (key, date, price).  Both sides have one row per key, so the
+    Two per-key aggregates are joined on the key.  Bodies are read for the
+    newest rows only (see :func:`newest_rows`); the lag branch shuffles only
+    (key, date, price).  Both sides have one row per key, so the
     join is small and adaptive execution may broadcast it once their real size
     is known.
     """
     rebounds = average_rebound(prices, drops, key, date, value)
-    newest_body = prices.groupBy(key).agg(F.max_by(F.col(body), F.col(date)).alias("_body"))
-    caps = newest_body.select(key, market_cap_usd("_body").alias("current_market_cap"))
+    caps = _current_caps(prices, key, date, body)
     return rebounds.join(caps, key, "inner").select(key, "avg_uptake_price", "current_market_cap")
 
 

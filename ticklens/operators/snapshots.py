@@ -6,7 +6,7 @@ the body.  A body is accepted when it is a JSON object whose
 other body is rejected with the first failing reason, in this order:
 
 * ``empty``      NULL body, or text that is empty or only white space
-* ``bad_json``   does not parse as a JSON object (truncated text included)
+* ``bad_json``   does not parse as a JSON object (truncated text and text after the object included)
 * ``no_price``   parses, but the price path is missing (``market_data`` null,
                  or an intermediate value that is not an object)
 * ``bad_price``  the price exists but is neither a number nor null
@@ -25,25 +25,23 @@ from ticklens.functions.values import clean_price
 from ticklens.sources.partitioned import newest_per_key
 
 ACCEPTED = "accepted"
+END_MARK = "end of the landed body"
 
 
-def classify_body(body: str | Column = "body") -> tuple[Column, Column]:
-    """(reason, price) for a snapshot body; reason is ``accepted`` or a reject reason.
-
-    Prefer :func:`classify_snapshots` on frames: it parses each body once.
-    """
-    text = F.col(body) if isinstance(body, str) else body
-    parsed = F.try_parse_json(text)
-    price = F.try_variant_get(parsed, PRICE_PATH, "variant")
-    return _reason(text, parsed, price), _price(price)
+def _parsed(body: str) -> Column:
+    """A body and a mark as a JSON array, because the parser ignores whatever follows the first value of a text."""
+    return F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(f',"{END_MARK}"]')))
 
 
 def _reason(text: Column, parsed: Column, price: Column) -> Column:
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
+    value = F.try_variant_get(parsed, "$[0]", "variant")
+    # The mark stands right after the body only if nothing but one JSON value lies before it.
+    alone = F.coalesce(F.try_variant_get(parsed, "$[1]", "string") == END_MARK, F.lit(False))
+    is_object = F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
     return (
         F.when(text.isNull() | text.rlike(r"^\s*$"), F.lit("empty"))
-        .when(parsed.isNull(), F.lit("bad_json"))
-        .when(price.isNull(), F.when(is_object, F.lit("no_price")).otherwise(F.lit("bad_json")))
+        .when(parsed.isNull() | ~alone | ~is_object, F.lit("bad_json"))
+        .when(price.isNull(), F.lit("no_price"))
         .when(F.is_variant_null(price) | is_variant_number(price), F.lit(ACCEPTED))
         .otherwise(F.lit("bad_price"))
     )
@@ -62,9 +60,9 @@ def classify_snapshots(snapshots: DataFrame) -> DataFrame:
     parse into every expression that uses it.
     """
     parsed = snapshots.select(
-        "ingest_seq", "coin_id", "snap_date", "landed_at", "body", F.try_parse_json("body").alias("_v")
+        "ingest_seq", "coin_id", "snap_date", "landed_at", "body", _parsed("body").alias("_v")
     )
-    priced = parsed.select("*", F.try_variant_get("_v", PRICE_PATH, "variant").alias("_u"))
+    priced = parsed.select("*", F.try_variant_get("_v", PRICE_PATH.replace("$", "$[0]", 1), "variant").alias("_u"))
     reason = _reason(F.col("body"), F.col("_v"), F.col("_u"))
     # The one-row generator keeps later filters on reason above this point, so
     # the optimiser cannot push them below the parse and parse bodies again.

@@ -1,40 +1,18 @@
-"""Model fitting jobs: per-coin fits, holdout evaluation, retraining into the registry."""
+"""Forecasting jobs: holdout evaluation, users' forecasters, and appending fits to the registry."""
 
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklens.operators import forecasting, registry
-from ticklens.operators.series import select_series
-from ticklens.plans.reports import load_day, load_training_data
+from ticklens.operators import forecasting
+from ticklens.plans.reports import newest_date
 from ticklens.session import new_work_dir
 from ticklens.sources import read_model_fits, read_prices
 from ticklens.sources.registry import append_fits, fit_labels, read_registry
 
-log = logging.getLogger(__name__)
-
-SUPPORTED_MODELS = ("ARIMA",)
-
-
-def run_fit_arima(spark: SparkSession, data_dir: str, order=forecasting.DEFAULT_ORDER) -> DataFrame:
-    """One ARIMA model per coin on its whole price history (default order (30,1,30))."""
-    return forecasting.fit_arima(read_prices(spark, data_dir), order)
-
-
-def run_fit_seasonal(spark: SparkSession, data_dir: str, order=(1, 1, 1), seasonal_order=(1, 0, 1, 7)) -> DataFrame:
-    """One seasonal ARIMA model per coin with weekly multiplicative terms."""
-    return forecasting.fit_seasonal(read_prices(spark, data_dir), order, seasonal_order)
-
-
-def run_fit_exogenous(spark: SparkSession, data_dir: str, order=(1, 1, 0)) -> DataFrame:
-    """Per coin, a regression of price on traded volume with ARIMA errors."""
-    return forecasting.fit_exogenous(read_prices(spark, data_dir), order)
-
-
 def run_holdout_evaluation(spark: SparkSession, data_dir: str, order=(0, 1, 0), seasonal_order=(0, 0, 0, 0),
                            test_fraction: float = 0.2, alpha: float = 0.05) -> DataFrame:
     """Fit all but the last fifth of each coin, forecast the tail from one origin, and score it."""
@@ -54,81 +32,16 @@ def run_custom_forecaster_apply(spark: SparkSession, data_dir: str,
                                 target_date=None) -> DataFrame:
     """A user's fit and forecast pair run on every coin, in the common forecast shape.
 
-    Without a forecaster the built-in ARIMA(1,1,0) is used; without a target,
-    forecasts run through 30 days after the table's newest date.
+    Without a forecaster the average daily change is carried on; without a
+    target, forecasts run through 30 days after the table's newest date.
     """
     prices = read_prices(spark, data_dir)
     if target_date is None:
-        target_date = load_day(prices) + dt.timedelta(days=29)
-    return forecasting.apply_forecaster(prices, forecaster or forecasting.ArimaForecaster((1, 1, 0)), target_date)
-
-
-def _registry_rows(fits: DataFrame, first_run_id: int, fit_ts) -> DataFrame:
-    # Unique, increasing 64-bit ids above every existing id, assigned inside
-    # each partition: no single task numbers all fits.
-    ids = F.monotonically_increasing_id() + F.lit(first_run_id)
-    return fits.select(
-        ids.cast("long").alias("run_id"), "coin_id", "model_name", F.lit(fit_ts).cast("timestamp").alias("fit_ts"),
-        "arima_order", "seasonal_order", "method", "status", "n_obs", "last_date", "intercept", "ar", "ma",
-        "seasonal_ar", "seasonal_ma", "sigma2", "recent_values", "recent_errors",
-    )
-
-
-def retrain(spark: SparkSession, prices: DataFrame, registry_path: str, model: str = "ARIMA", coin_ids=None,
-            order=forecasting.DEFAULT_ORDER, seasonal_order=forecasting.NO_SEASON, fit_ts=None,
-            as_of=None) -> DataFrame:
-    """Daily retrain: check the prices, fit every selected coin and append the fits to the registry.
-
-    Any model name other than ARIMA fails before anything is written.  Gap
-    and staleness warnings are logged and never stop the run.  A coin that
-    cannot be fitted still gets a row (``too_short`` or ``failed``).  New
-    run ids continue after the largest id in the registry; the numbering
-    is assigned per partition.
-    Returns the appended rows.
-    """
-    if model not in SUPPORTED_MODELS:
-        raise ValueError(f"unknown model {model!r}; supported: {', '.join(SUPPORTED_MODELS)}")
-    fit_ts = fit_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    chosen = select_series(prices, coin_ids)
-    history, _, _ = load_training_data(chosen, None, as_of)
-    fits = forecasting.fit_models(history, order, seasonal_order).checkpoint(eager=True)
-    start = (read_registry(spark, registry_path).agg(F.max("run_id")).first()[0] or 0) + 1
-    rows = _registry_rows(fits, start, fit_ts)
-    append_fits(rows, registry_path)
-    return read_registry(spark, registry_path).where(
-        (F.col("run_id") >= F.lit(start)) & (F.col("fit_ts") == F.lit(fit_ts).cast("timestamp"))
-    )
-
-
-def _working_registry(spark: SparkSession, data_dir: str, purpose: str) -> str:
-    path = f"{new_work_dir(spark, purpose)}/model_fits"
-    append_fits(read_model_fits(spark, data_dir), path)
-    return path
-
-
-def run_model_retrain(spark: SparkSession, data_dir: str, model: str = "ARIMA", coin_ids=None,
-                      order=forecasting.DEFAULT_ORDER, seasonal_order=forecasting.NO_SEASON,
-                      fit_ts=None) -> DataFrame:
-    """Daily retrain job over a working copy of the registry; returns the appended rows."""
-    if model not in SUPPORTED_MODELS:
-        raise ValueError(f"unknown model {model!r}; supported: {', '.join(SUPPORTED_MODELS)}")
-    prices = read_prices(spark, data_dir)
-    path = _working_registry(spark, data_dir, "retrain")
-    appended = retrain(spark, prices, path, model, coin_ids, order, seasonal_order, fit_ts, load_day(prices))
-    return appended.select("run_id", "coin_id", "model_name", "fit_ts", "arima_order", "seasonal_order", "status",
-                           "n_obs", "last_date", "sigma2")
-
-
-def run_retrain_behind_models(spark: SparkSession, data_dir: str, order=forecasting.DEFAULT_ORDER,
-                              seasonal_order=forecasting.NO_SEASON, fit_ts=None) -> DataFrame:
-    """Refit and publish only the coins whose newest model is behind the price table or missing."""
-    prices = read_prices(spark, data_dir)
-    stale = registry.stale_model_report(prices, read_model_fits(spark, data_dir))
-    behind = stale.where(F.col("status").isin("no_model", "behind")).select("coin_id")
-    selected = prices.join(behind, "coin_id", "left_semi")
-    path = _working_registry(spark, data_dir, "refit")
-    appended = retrain(spark, selected, path, "ARIMA", None, order, seasonal_order, fit_ts, load_day(prices))
-    return appended.select("run_id", "coin_id", "model_name", "fit_ts", "status", "n_obs", "last_date", "sigma2")
+        last = newest_date(prices)
+        if last is None:
+            raise ValueError("an empty price table needs a target date")
+        target_date = last + dt.timedelta(days=30)
+    return forecasting.apply_forecaster(prices, forecaster or forecasting.DriftForecaster(), target_date)
 
 
 def run_model_registry_append(spark: SparkSession, data_dir: str) -> DataFrame:

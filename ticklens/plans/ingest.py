@@ -7,8 +7,6 @@ it first (the upsert creates it), then the landed snapshots are merged in.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklens.operators import crawl, quality, reports, snapshots
@@ -18,8 +16,6 @@ from ticklens.sources import read_crawl_ranges, read_prices, read_snapshots
 from ticklens.sources.archive import archive_prices, read_archive
 from ticklens.sources.price_table import read_price_table, upsert_prices
 
-log = logging.getLogger(__name__)
-
 
 def run_snapshot_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted landed snapshots as price rows, one per distinct landing."""
@@ -45,11 +41,12 @@ def run_landing_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_crawl_request_grid(spark: SparkSession, data_dir: str,
                            url_template: str = crawl.DEFAULT_URL_TEMPLATE) -> DataFrame:
-    """One fetch request per coin and day of every valid crawl command; invalid commands are logged."""
+    """One fetch request per coin and day of every valid crawl command.
+
+    All invalid commands are written to a report table beside it; :func:`run_invalid_crawl_ranges` returns them.
+    """
     ranges = read_crawl_ranges(spark, data_dir)
-    for row in crawl.invalid_ranges(ranges).orderBy("range_id").take(50):
-        log.warning("crawl range %s is invalid (%s): coin=%r start=%r end=%r", row.range_id, row.problem,
-                    row.coin_id, row.start_date, row.end_date)
+    crawl.invalid_ranges(ranges).write.parquet(f"{new_work_dir(spark, 'crawl')}/invalid_ranges")
     return crawl.request_grid(ranges, url_template)
 
 

@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklens.operators import quality, reports, series
+from ticklens.session import new_work_dir
 from ticklens.sources import read_prices, sql_query
 
-log = logging.getLogger(__name__)
-
 # Example user query: the monthly average report written as plain SQL over a view named coin_prices.
 MONTHLY_AVERAGE_SQL = """
 SELECT coin_id,
@@ -79,26 +77,19 @@ def newest_date(prices: DataFrame):
     return prices.agg(F.max("date")).first()[0]
 
 
-def load_day(prices: DataFrame):
-    """The day after the newest stored date: when the table was last loaded."""
-    last = newest_date(prices)
-    return None if last is None else last + dt.timedelta(days=1)
+def today():
+    """The current day in UTC."""
+    return dt.datetime.now(dt.timezone.utc).date()
 
 
 def run_stale_series(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Coins whose newest row is older than the day before ``as_of``.
-
-    Without ``as_of`` staleness is measured on the table's load day, the day
-    after its newest stored date, so the report describes the table itself.
-    """
-    prices = read_prices(spark, data_dir)
-    return quality.stale_series(prices, as_of if as_of is not None else load_day(prices))
+    """Coins whose newest row is older than the day before ``as_of`` (today in UTC by default)."""
+    return quality.stale_series(read_prices(spark, data_dir), as_of or today())
 
 
 def run_coin_quality_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Coverage, NULL prices, missing bodies, missing days and staleness per coin."""
-    prices = read_prices(spark, data_dir)
-    return quality.coin_quality_report(prices, as_of if as_of is not None else load_day(prices))
+    """Coverage, NULL prices, missing bodies, missing days and staleness per coin, as of today in UTC by default."""
+    return quality.coin_quality_report(read_prices(spark, data_dir), as_of or today())
 
 
 def run_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,28 +133,26 @@ def run_price_history(spark: SparkSession, data_dir: str, coin_ids=None) -> Data
     return series.price_history(read_prices(spark, data_dir), coin_ids)
 
 
-def load_training_data(prices: DataFrame, start_date=None, as_of=None, warn: bool = True):
-    """The training history after an optional exclusive start day, sorted, plus warnings.
+def load_training_data(prices: DataFrame, start_date=None, as_of=None) -> tuple[DataFrame, DataFrame]:
+    """(history, warnings): the training history after an optional exclusive start day, sorted, and all its warnings.
 
-    Returns ``(history, gaps, stale)``.  Gap and staleness warnings never stop
-    the load; a short summary is logged and the full warning frames returned.
+    Gaps and staleness never stop the load; see :func:`quality.load_warnings`.
     """
     kept = series.since(prices, start_date, inclusive=False)
     history = kept.select(
         "coin_id", "date", F.nanvl("usd_price", F.lit(None).cast("double")).alias("usd_price"), "full_response"
     ).orderBy("coin_id", "date")
-    gaps = quality.gap_report(kept)
-    stale = quality.stale_series(kept, as_of)
-    if warn:
-        for row in gaps.orderBy("coin_id").take(20):
-            log.warning("coin %s: %d days missing in %d gaps", row.coin_id, row.missing_days, row.n_gaps)
-        for row in stale.orderBy("coin_id").take(20):
-            log.warning("coin %s: data ends %s, %d days behind", row.coin_id, row.last_date, row.days_behind)
-    return history, gaps, stale
-
-
-def run_training_data_load(spark: SparkSession, data_dir: str, start_date=None, as_of=None) -> DataFrame:
-    """Training history from the stored table (exclusive start day), with gap and staleness warnings."""
-    prices = read_prices(spark, data_dir)
-    history, _, _ = load_training_data(prices, start_date, as_of if as_of is not None else load_day(prices))
-    return history
+    return history, quality.load_warnings(kept, as_of or today())
+
+
+def run_training_data_load(spark: SparkSession, data_dir: str, start_date=None) -> DataFrame:
+    """Training history from the stored table after an exclusive start day; its warnings are a job of their own."""
+    return load_training_data(read_prices(spark, data_dir), start_date)[0]
+
+
+def run_training_load_warnings(spark: SparkSession, data_dir: str, start_date=None, as_of=None) -> DataFrame:
+    """Every gap and staleness warning of the training history, written to a report table and read back."""
+    _, warnings = load_training_data(read_prices(spark, data_dir), start_date, as_of)
+    path = f"{new_work_dir(spark, 'warnings')}/training_load_warnings"
+    warnings.write.parquet(path)
+    return spark.read.parquet(path)

@@ -1,6 +1,6 @@
--- Held-out rows of a random-walk fit: every forecast is the last training price; bounds widen with sqrt(step).
+-- Held-out rows of a random-walk fit: every forecast is the last observed training price; bounds widen with the root of the steps since then.
 -- sigma2 is the mean of increment^2 / gap over consecutive observed training prices (a gap of g rows has
--- variance g * sigma2). The fit needs three prices, two adjacent-day differences and some spread.
+-- variance g * sigma2). The fit needs three prices and two adjacent-day differences.
 WITH p AS (
   SELECT coin_id, date, CASE WHEN isnan(usd_price) THEN NULL ELSE usd_price END AS y,
          row_number() OVER (PARTITION BY coin_id ORDER BY date) AS pos,
@@ -20,18 +20,20 @@ spread AS (
 ),
 fit AS (
   SELECT t.coin_id, count(t.y) AS prices, count(t.y - t.prev) AS m,
-         max(CASE WHEN t.pos = t.n_train THEN t.y END) AS last_y
+         arg_max(t.y, t.pos) FILTER (WHERE t.y IS NOT NULL) AS last_y,
+         max(t.pos) FILTER (WHERE t.y IS NOT NULL) AS last_pos
   FROM train t GROUP BY t.coin_id
 ),
 usable AS (
   SELECT f.coin_id,
-         CASE WHEN f.prices >= 3 AND f.m >= 2 AND sp.sigma2 > 0 THEN f.last_y END AS f,
-         CASE WHEN f.prices >= 3 AND f.m >= 2 AND sp.sigma2 > 0 THEN sp.sigma2 END AS sigma2
+         CASE WHEN f.prices >= 3 AND f.m >= 2 THEN f.last_y END AS f,
+         CASE WHEN f.prices >= 3 AND f.m >= 2 THEN sp.sigma2 END AS sigma2,
+         f.last_pos
   FROM fit f LEFT JOIN spread sp USING (coin_id)
 )
 SELECT s.coin_id, s.date, CAST(s.pos - s.n_train AS INTEGER) AS step, 'test' AS split, s.y AS actual,
        u.f AS forecast,
-       u.f - 1.959963984540054 * sqrt(u.sigma2 * (s.pos - s.n_train)) AS lower,
-       u.f + 1.959963984540054 * sqrt(u.sigma2 * (s.pos - s.n_train)) AS upper
+       u.f - 1.959963984540054 * sqrt(u.sigma2 * (s.pos - u.last_pos)) AS lower,
+       u.f + 1.959963984540054 * sqrt(u.sigma2 * (s.pos - u.last_pos)) AS upper
 FROM s JOIN usable u USING (coin_id)
 WHERE s.pos > s.n_train

@@ -8,7 +8,6 @@ a local session without that setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -93,17 +92,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared checkpoint folder for one run."""
+    """The path of a new folder under the shared checkpoint folder for one run; writing to it creates it."""
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/ticklens-{purpose}-{uuid.uuid4().hex[:12]}"
-    if _strip_scheme(path).startswith("/"):
-        os.makedirs(_strip_scheme(path), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/ticklens-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 _SHIPPED: set[str] = set()
