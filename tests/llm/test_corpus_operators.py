@@ -137,6 +137,15 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got == {i: (sizes[i], labels[i], labels[i] == i) for i in range(len(texts))}
 
 
+def test_large_bands_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 7)
+    texts = [sentence(60, i // 2) + (" end" if i % 2 else "") for i in range(40)]
+    frame = documents(spark, texts).select("doc_id", "text")
+    band = frame.selectExpr("1L AS band", "struct(doc_id) AS x", "doc_id AS component", "40L AS n")
+    found = {tuple(row) for row in near_duplicates.compare_blocks(band, frame, 80).collect()}
+    assert found == {(i, i + 1) for i in range(0, 40, 2)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a bigint, b bigint")
     got = rows(near_duplicates.components(links), "doc_id", "component_id")

@@ -34,6 +34,9 @@ BANDS, ROWS = 48, 6
 #: more than this many bits about three times in a million.
 MOST_DIFFERENT = 54
 
+#: Documents of a band up to which pairs are compared one by one, and documents of a block in larger bands.
+SMALL_BAND, BLOCK_ROWS = 50, 1000
+
 _random = np.random.default_rng(20)
 _FACTORS = (_random.integers(0, 1 << 32, BANDS * ROWS, np.uint32) | np.uint32(1))[:, None]
 _TERMS = _random.integers(0, 1 << 32, BANDS * ROWS, np.uint32)[:, None]
@@ -169,6 +172,48 @@ def _open_bands(shared: DataFrame, joined: DataFrame) -> DataFrame:
     return placed.join(bounds.where("least <> most").drop("most"), "band")
 
 
+def _links_in(threshold: int):
+    def find(table: pa.Table) -> pa.Table:
+        ids, component, half = (table.column(c).to_numpy() for c in ("doc_id", "component", "half"))
+        sets = list(shingle_sets(blocks.text_bytes(table.column("text").combine_chunks())))
+        sizes = np.array([len(s) for s in sets])
+        starts = np.r_[0, np.cumsum(sizes)[:-1]]
+        names, every = np.unique(np.concatenate(sets), return_inverse=True)
+        links = []
+        for k in range(len(sets)):
+            marked = np.zeros(len(names), bool)
+            marked[every[starts[k] : starts[k] + sizes[k]]] = True
+            shared = np.add.reduceat(marked[every], starts, dtype=np.int64)
+            linked = 100 * shared >= threshold * (sizes[k] + sizes - shared)
+            # Two blocks meet once with each other, and each once with itself.
+            linked &= (component != component[k]) & (ids > ids[k]) & ((half != half[k]) | (half.max() == half.min()))
+            links += [(ids[k], ids[other]) for other in np.flatnonzero(linked)]
+        return pa.table({c: pa.array([link[i] for link in links], pa.int64()) for i, c in enumerate("ab")})
+
+    return find
+
+
+def compare_blocks(open_rows: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
+    """Links (a, b) between different components of large bands.
+
+    A band's documents are dealt to blocks, and every two blocks meet in one task,
+    which counts shared shingles without making a row for each pair.
+    """
+    n_blocks = F.ceil(F.col("n") / BLOCK_ROWS)
+    own = F.pmod(F.xxhash64("x.doc_id"), n_blocks)
+    dealt = open_rows.select("band", F.col("x.doc_id").alias("doc_id"), "component", own.alias("own"), n_blocks.alias("of"))
+    meeting = dealt.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("of") - 1)).alias("other")).select(
+        "band", "doc_id", "component", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
+        F.col("own").alias("half"),
+    )
+    return (
+        meeting.join(texts, "doc_id")
+        .groupBy("band", "first", "second")
+        .applyInArrow(_links_in(threshold), "a bigint, b bigint")
+        .distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
@@ -208,11 +253,15 @@ def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
             break
         joined = components(joined.toDF("a", "b").unionByName(found))
 
-    # What is left is in components that hardly touch.  All pairs between them meet, and signatures decide within
-    # the join which of them are compared.
-    others = open_rows.select("band", F.col("x").alias("y"), F.col("component").alias("of_y"))
-    rest = open_rows.where("component <> least").join(others, "band").where("component > of_y")
-    late = confirm(_candidates(rest, threshold), texts, threshold).checkpoint()
+    # What is left is in components that hardly touch, so all pairs between them are compared: one by one in small
+    # bands, where signatures decide within the join which of them are, and block by block in large ones.
+    sizes = open_rows.groupBy("band").agg(F.count("*").alias("n"))
+    open_rows = open_rows.join(sizes, "band").checkpoint()
+    few = open_rows.where(F.col("n") <= SMALL_BAND)
+    others = few.select("band", F.col("x").alias("y"), F.col("component").alias("of_y"))
+    rest = few.where("component <> least").join(others, "band").where("component > of_y")
+    late = confirm(_candidates(rest, threshold), texts, threshold)
+    late = late.unionByName(compare_blocks(open_rows.where(F.col("n") > SMALL_BAND), texts, threshold)).checkpoint()
     if not late.isEmpty():
         joined = components(joined.toDF("a", "b").unionByName(late))
 
