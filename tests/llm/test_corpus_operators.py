@@ -120,7 +120,13 @@ def plain_components(texts, threshold=80):
     return [len(s) for s in sets], label
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("small_band", [50, 1])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, small_band):
+    """Whether the rest of a band is compared pair by pair or in blocks, and however few partners are tried before."""
+    monkeypatch.setattr(near_duplicates, "SMALL_BAND", small_band)
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 5)
+    monkeypatch.setattr(near_duplicates, "ROWS_PER_LINK", 0 if small_band == 1 else 100)
+
     def edited(text, changes, seed):
         words, pick = text.split(), random.Random(seed)
         for _ in range(changes):
@@ -141,7 +147,10 @@ def test_large_bands_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 7)
     texts = [sentence(60, i // 2) + (" end" if i % 2 else "") for i in range(40)]
     frame = documents(spark, texts).select("doc_id", "text")
-    band = frame.selectExpr("1L AS band", "struct(doc_id) AS x", "doc_id AS component", "40L AS n")
+    # Alike texts share most of their bands; each pair is to be found once, whatever its blocks.
+    band = near_duplicates.sketches(frame).select(F.explode("bands").alias("band"), "doc_id").selectExpr(
+        "band", "struct(doc_id) AS x", "doc_id AS component", "40L AS n"
+    )
     found = {tuple(row) for row in near_duplicates.compare_blocks(band, frame, 80).collect()}
     assert found == {(i, i + 1) for i in range(0, 40, 2)}
 

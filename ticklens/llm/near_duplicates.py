@@ -11,7 +11,7 @@ components.  The stages:
    smallest document of its band, first by signature, then on the full sets.
 4. Alternating large-star and small-star turns confirmed links into components.
 5. Bands that still hold several components repeat steps 3 and 4 with other
-   partners.  Once that finds nothing, all pairs between the components left in a
+   partners.  Once that finds little, all pairs between the components left in a
    band are compared, so no link is lost to the choice of partners.
 """
 
@@ -36,6 +36,8 @@ MOST_DIFFERENT = 54
 
 #: Documents of a band up to which pairs are compared one by one, and documents of a block in larger bands.
 SMALL_BAND, BLOCK_ROWS = 50, 1000
+#: Another partner is tried as long as the last one gave a link for so many rows of open bands.
+ROWS_PER_LINK = 100
 
 _random = np.random.default_rng(20)
 _FACTORS = (_random.integers(0, 1 << 32, BANDS * ROWS, np.uint32) | np.uint32(1))[:, None]
@@ -68,6 +70,12 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def band_keys(least: np.ndarray) -> np.ndarray:
+    """One key for each band of a signature; the keys of different bands differ."""
+    banded = (least.reshape(BANDS, ROWS).astype(np.uint64) * _BAND_FACTORS).sum(axis=1, dtype=np.uint64)
+    return blocks.mix(banded + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts, digests, bits, keys = [], [], [], []
@@ -77,11 +85,10 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 digests.append(None), bits.append(None), keys.append(None)
                 continue
             least = signature(shingles)
-            banded = (least.reshape(BANDS, ROWS).astype(np.uint64) * _BAND_FACTORS).sum(axis=1, dtype=np.uint64)
             digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
             packed = np.packbits((least * np.uint32(0x9E3779B1)) >> np.uint32(31)).tobytes()
             bits.append(np.frombuffer(packed.ljust(_LONGS * 8, b"\0"), np.int64))
-            keys.append(blocks.mix(banded + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
+            keys.append(band_keys(least))
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
@@ -177,17 +184,27 @@ def _links_in(threshold: int):
         ids, component, half = (table.column(c).to_numpy() for c in ("doc_id", "component", "half"))
         sets = list(shingle_sets(blocks.text_bytes(table.column("text").combine_chunks())))
         sizes = np.array([len(s) for s in sets])
-        starts = np.r_[0, np.cumsum(sizes)[:-1]]
+        keys = np.array([band_keys(signature(s)) for s in sets])
+        # Alike documents share many bands, and are compared in the first of them only.
+        place = int(np.argmax(keys[0] == table.column("band")[0].as_py()))
         names, every = np.unique(np.concatenate(sets), return_inverse=True)
+        numbered = np.split(every, np.cumsum(sizes)[:-1])
+        marked = np.zeros(len(names), bool)
         links = []
         for k in range(len(sets)):
-            marked = np.zeros(len(names), bool)
-            marked[every[starts[k] : starts[k] + sizes[k]]] = True
-            shared = np.add.reduceat(marked[every], starts, dtype=np.int64)
-            linked = 100 * shared >= threshold * (sizes[k] + sizes - shared)
             # Two blocks meet once with each other, and each once with itself.
-            linked &= (component != component[k]) & (ids > ids[k]) & ((half != half[k]) | (half.max() == half.min()))
-            links += [(ids[k], ids[other]) for other in np.flatnonzero(linked)]
+            open_to = (component != component[k]) & (ids > ids[k]) & ((half != half[k]) | (half.max() == half.min()))
+            open_to &= 100 * np.minimum(sizes, sizes[k]) >= threshold * np.maximum(sizes, sizes[k])
+            others = np.flatnonzero(open_to)
+            others = others[~(keys[others, :place] == keys[k, :place]).any(axis=1)]
+            if not len(others):
+                continue
+            marked[numbered[k]] = True
+            starts = np.r_[0, np.cumsum(sizes[others])[:-1]]
+            shared = np.add.reduceat(marked[np.concatenate([numbered[i] for i in others])], starts, dtype=np.int64)
+            marked[numbered[k]] = False
+            linked = 100 * shared >= threshold * (sizes[k] + sizes[others] - shared)
+            links += [(ids[k], ids[other]) for other in others[linked]]
         return pa.table({c: pa.array([link[i] for link in links], pa.int64()) for i, c in enumerate("ab")})
 
     return find
@@ -232,14 +249,22 @@ def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
         sets, (named.set_key == sets.set_key) & (named.doc_id == sets.class_id), "left_semi"
     ).dropDuplicates(["doc_id"])
     texts = docs.select("doc_id", "text").dropDuplicates(["doc_id"])
-    banded = classes.select(F.explode("bands").alias("band"), F.struct("doc_id", "n_shingles", "bits").alias("x"))
-    firsts = banded.groupBy("band").agg(F.min("x").alias("y"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = banded.join(firsts, "band").checkpoint()
+    # Only ids are grouped by band; signatures join the few rows whose band is shared.
+    banded = classes.select(F.explode("bands").alias("band"), F.col("doc_id").alias("x_id"))
+    firsts = banded.groupBy("band").agg(F.min("x_id").alias("y_id"), F.count("*").alias("n")).where("n > 1").drop("n")
+    known = classes.select("doc_id", F.struct("doc_id", "n_shingles", "bits").alias("known"))
+    shared = (
+        banded.join(firsts, "band")
+        .join(known.toDF("x_id", "x"), "x_id")
+        .join(known.toDF("y_id", "y"), "y_id")
+        .select("band", "x", "y")
+        .checkpoint()
+    )
     links = confirm(_candidates(shared.where("x.doc_id <> y.doc_id"), threshold), texts, threshold)
     joined = components(links)
 
     # In one band the smallest document may be unlike others that are alike.  Every band therefore tries partners
-    # in another order, until that finds no more links; each trial costs at most a pair for each document and band.
+    # in another order, until that finds few links; each trial costs at most a pair for each document and band.
     trial = 0
     while True:
         trial += 1
@@ -249,7 +274,7 @@ def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
         pairs = open_rows.join(chosen, "band").where("component <> chosen.component")
         pairs = pairs.select("x", F.col("chosen.x").alias("y"))
         found = confirm(_candidates(pairs, threshold), texts, threshold).checkpoint()
-        if found.isEmpty():
+        if found.count() * ROWS_PER_LINK <= open_rows.count():
             break
         joined = components(joined.toDF("a", "b").unionByName(found))
 
@@ -261,7 +286,8 @@ def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
     others = few.select("band", F.col("x").alias("y"), F.col("component").alias("of_y"))
     rest = few.where("component <> least").join(others, "band").where("component > of_y")
     late = confirm(_candidates(rest, threshold), texts, threshold)
-    late = late.unionByName(compare_blocks(open_rows.where(F.col("n") > SMALL_BAND), texts, threshold)).checkpoint()
+    late = late.unionByName(compare_blocks(open_rows.where(F.col("n") > SMALL_BAND), texts, threshold))
+    late = late.unionByName(found).checkpoint()
     if not late.isEmpty():
         joined = components(joined.toDF("a", "b").unionByName(late))
 
