@@ -149,10 +149,10 @@ def test_large_bands_are_compared_in_blocks(spark, monkeypatch):
     frame = documents(spark, texts).select("doc_id", "text")
     # Alike texts share most of their bands; each pair is to be found once, whatever its blocks.
     band = near_duplicates.sketches(frame).select(F.explode("bands").alias("band"), "doc_id").selectExpr(
-        "band", "struct(doc_id) AS x", "doc_id AS component", "40L AS n"
+        "band", "doc_id AS id", "doc_id AS component", "40L AS n"
     )
-    found = {tuple(row) for row in near_duplicates.compare_blocks(band, frame, 80).collect()}
-    assert found == {(i, i + 1) for i in range(0, 40, 2)}
+    found = sorted(tuple(row) for row in near_duplicates.compare_blocks(band, frame, 80).collect())
+    assert found == [(i, i + 1) for i in range(0, 40, 2)]
 
 
 def test_components_of_a_long_chain(spark):

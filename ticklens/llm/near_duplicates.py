@@ -109,11 +109,11 @@ def sketches(docs: DataFrame) -> DataFrame:
     )
 
 
-def _may_link(x: str, y: str, threshold: int) -> Column:
-    """Whether two classes (structs with n_shingles and bits) can be similar enough by size and signature."""
-    size = lambda of: F.col(f"{of}.n_shingles")
-    differ = sum(F.bit_count(F.get(f"{x}.bits", i).bitwiseXOR(F.get(f"{y}.bits", i))) for i in range(_LONGS))
-    return (differ <= MOST_DIFFERENT) & (100 * F.least(size(x), size(y)) >= threshold * F.greatest(size(x), size(y)))
+def _may_link(threshold: int) -> Column:
+    """Whether the structs x and y (with n_shingles and bits) can be similar enough by size and signature."""
+    differ = sum(F.bit_count(F.get("x.bits", F.lit(i)).bitwiseXOR(F.get("y.bits", F.lit(i)))) for i in range(_LONGS))
+    least, most = F.least("x.n_shingles", "y.n_shingles"), F.greatest("x.n_shingles", "y.n_shingles")
+    return (differ <= MOST_DIFFERENT) & (100 * least >= threshold * most)
 
 
 def _linked(threshold: int):
@@ -165,38 +165,31 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def _candidates(pairs: DataFrame, threshold: int) -> DataFrame:
-    """Distinct (a, b) of the pairs of structs x and y that may be linked."""
-    x, y = F.col("x.doc_id"), F.col("y.doc_id")
-    return pairs.where(_may_link("x", "y", threshold)).select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
-
-
 def _open_bands(shared: DataFrame, joined: DataFrame) -> DataFrame:
-    """The rows (band, x) of bands that hold several components, with x's component and the smallest one of the band."""
-    placed = shared.join(joined.toDF("id", "component"), F.col("x.doc_id") == F.col("id"), "left")
-    placed = placed.select("band", "x", F.coalesce("component", "x.doc_id").alias("component"))
-    bounds = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    return placed.join(bounds.where("least <> most").drop("most"), "band")
+    """The rows (band, id) of bands that hold several components, with the component of each id."""
+    placed = shared.join(joined.toDF("id", "component"), "id", "left")
+    placed = placed.select("band", "id", F.coalesce("component", "id").alias("component")).checkpoint()
+    sizes = placed.groupBy("band").agg(
+        F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most")
+    )
+    return placed.join(sizes.where("least <> most").drop("most"), "band")
 
 
 def _links_in(threshold: int):
     def find(table: pa.Table) -> pa.Table:
-        ids, component, half = (table.column(c).to_numpy() for c in ("doc_id", "component", "half"))
+        ids, component, half = (table.column(c).to_numpy() for c in ("id", "component", "half"))
         sets = list(shingle_sets(blocks.text_bytes(table.column("text").combine_chunks())))
         sizes = np.array([len(s) for s in sets])
-        keys = np.array([band_keys(signature(s)) for s in sets])
-        # Alike documents share many bands, and are compared in the first of them only.
-        place = int(np.argmax(keys[0] == table.column("band")[0].as_py()))
         names, every = np.unique(np.concatenate(sets), return_inverse=True)
         numbered = np.split(every, np.cumsum(sizes)[:-1])
         marked = np.zeros(len(names), bool)
+        # Two blocks meet once with each other, and each once with itself.
+        alone = half.all()
         links = []
         for k in range(len(sets)):
-            # Two blocks meet once with each other, and each once with itself.
-            open_to = (component != component[k]) & (ids > ids[k]) & ((half != half[k]) | (half.max() == half.min()))
+            open_to = (component != component[k]) & (ids > ids[k]) & (alone | (half != half[k]))
             open_to &= 100 * np.minimum(sizes, sizes[k]) >= threshold * np.maximum(sizes, sizes[k])
             others = np.flatnonzero(open_to)
-            others = others[~(keys[others, :place] == keys[k, :place]).any(axis=1)]
             if not len(others):
                 continue
             marked[numbered[k]] = True
@@ -213,21 +206,28 @@ def _links_in(threshold: int):
 def compare_blocks(open_rows: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
     """Links (a, b) between different components of large bands.
 
-    A band's documents are dealt to blocks, and every two blocks meet in one task,
-    which counts shared shingles without making a row for each pair.
+    Alike documents share many bands.  Each document therefore has its home in the
+    largest of its bands, and the documents of a home are dealt to blocks.  Two
+    blocks that share any band meet in one task, which counts shared shingles
+    without making a row for each pair.
     """
-    n_blocks = F.ceil(F.col("n") / BLOCK_ROWS)
-    own = F.pmod(F.xxhash64("x.doc_id"), n_blocks)
-    dealt = open_rows.select("band", F.col("x.doc_id").alias("doc_id"), "component", own.alias("own"), n_blocks.alias("of"))
-    meeting = dealt.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("of") - 1)).alias("other")).select(
-        "band", "doc_id", "component", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
-        F.col("own").alias("half"),
+    homes = open_rows.groupBy("id").agg(F.max(F.struct("n", "band")).alias("home"))
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("home.n") / BLOCK_ROWS))
+    placed = open_rows.join(homes.select("id", F.xxhash64("home.band", part).alias("block")), "id")
+    placed = placed.select("band", "id", "component", "block").checkpoint()
+    present = placed.select("band", F.col("block").alias("other")).distinct()
+    meeting = (
+        placed.join(present, "band")
+        .select(
+            "id", "component", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
+            (F.col("block") <= F.col("other")).cast("int").alias("half"),
+        )
+        .distinct()
     )
     return (
-        meeting.join(texts, "doc_id")
-        .groupBy("band", "first", "second")
+        meeting.join(texts.toDF("id", "text"), "id")
+        .groupBy("first", "second")
         .applyInArrow(_links_in(threshold), "a bigint, b bigint")
-        .distinct()
     )
 
 
@@ -248,44 +248,45 @@ def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
     classes = named.join(
         sets, (named.set_key == sets.set_key) & (named.doc_id == sets.class_id), "left_semi"
     ).dropDuplicates(["doc_id"])
-    texts = docs.select("doc_id", "text").dropDuplicates(["doc_id"])
-    # Only ids are grouped by band; signatures join the few rows whose band is shared.
-    banded = classes.select(F.explode("bands").alias("band"), F.col("doc_id").alias("x_id"))
-    firsts = banded.groupBy("band").agg(F.min("x_id").alias("y_id"), F.count("*").alias("n")).where("n > 1").drop("n")
-    known = classes.select("doc_id", F.struct("doc_id", "n_shingles", "bits").alias("known"))
-    shared = (
-        banded.join(firsts, "band")
-        .join(known.toDF("x_id", "x"), "x_id")
-        .join(known.toDF("y_id", "y"), "y_id")
-        .select("band", "x", "y")
-        .checkpoint()
-    )
-    links = confirm(_candidates(shared.where("x.doc_id <> y.doc_id"), threshold), texts, threshold)
-    joined = components(links)
-
-    # In one band the smallest document may be unlike others that are alike.  Every band therefore tries partners
-    # in another order, until that finds few links; each trial costs at most a pair for each document and band.
-    trial = 0
+    classes = classes.select("doc_id", "bands", F.struct("n_shingles", "bits").alias("known")).checkpoint()
+    known = classes.select("doc_id", "known")
+
+    # Only ids are grouped by band; signatures and texts join the pairs of ids that come of it.  All that is joined by a
+    # key with many rows is checkpointed first, so that Spark can split such a key.
+    banded = classes.select(F.explode("bands").alias("band"), F.col("doc_id").alias("id"))
+    firsts = banded.groupBy("band").agg(F.min("id").alias("partner"), F.count("*").alias("n")).where("n > 1").drop("n")
+    firsts = firsts.checkpoint()
+    shared = banded.join(firsts, "band").checkpoint()
+    texts = docs.select("doc_id", "text").join(shared.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    texts = texts.dropDuplicates(["doc_id"]).checkpoint()
+
+    def links_of(pairs: DataFrame) -> DataFrame:
+        """The links among pairs (a, b), where a is the partner that many share."""
+        signed = pairs.distinct().join(known.toDF("b", "y"), "b").join(known.toDF("a", "x"), "a")
+        return confirm(signed.where(_may_link(threshold)).select("a", "b"), texts, threshold)
+
+    joined = components(links_of(shared.where("id <> partner").select(F.col("partner").alias("a"), F.col("id").alias("b"))))
+
+    # In one band the smallest document may be unlike others that are alike.  Every band therefore tries other
+    # partners, until that finds few links.  Bands with the same documents choose the same partner.
+    shared, trial = shared.select("band", "id"), 0
     while True:
         trial += 1
-        open_rows = _open_bands(shared.select("band", "x"), joined).checkpoint()
-        order = F.xxhash64("x.doc_id", "band", F.lit(trial))
-        chosen = open_rows.groupBy("band").agg(F.min_by(F.struct("x", "component"), order).alias("chosen"))
+        open_rows = _open_bands(shared, joined).checkpoint()
+        order = F.xxhash64("id", F.lit(trial))
+        chosen = open_rows.groupBy("band").agg(F.min(F.struct(order, "id", "component")).alias("chosen")).checkpoint()
         pairs = open_rows.join(chosen, "band").where("component <> chosen.component")
-        pairs = pairs.select("x", F.col("chosen.x").alias("y"))
-        found = confirm(_candidates(pairs, threshold), texts, threshold).checkpoint()
+        found = links_of(pairs.select(F.col("chosen.id").alias("a"), F.col("id").alias("b"))).checkpoint()
         if found.count() * ROWS_PER_LINK <= open_rows.count():
             break
         joined = components(joined.toDF("a", "b").unionByName(found))
 
     # What is left is in components that hardly touch, so all pairs between them are compared: one by one in small
     # bands, where signatures decide within the join which of them are, and block by block in large ones.
-    sizes = open_rows.groupBy("band").agg(F.count("*").alias("n"))
-    open_rows = open_rows.join(sizes, "band").checkpoint()
-    few = open_rows.where(F.col("n") <= SMALL_BAND)
-    others = few.select("band", F.col("x").alias("y"), F.col("component").alias("of_y"))
-    rest = few.where("component <> least").join(others, "band").where("component > of_y")
-    late = confirm(_candidates(rest, threshold), texts, threshold)
+    few = open_rows.where(F.col("n") <= SMALL_BAND).join(known.toDF("id", "x"), "id")
+    others = few.select("band", F.col("id").alias("other"), F.col("component").alias("of_other"), F.col("x").alias("y"))
+    rest = few.where("component <> least").join(others, "band").where("component > of_other").where(_may_link(threshold))
+    late = confirm(rest.select(F.col("id").alias("a"), F.col("other").alias("b")).distinct(), texts, threshold)
     late = late.unionByName(compare_blocks(open_rows.where(F.col("n") > SMALL_BAND), texts, threshold))
     late = late.unionByName(found).checkpoint()
     if not late.isEmpty():
