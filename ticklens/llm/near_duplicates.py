@@ -206,15 +206,18 @@ def _links_in(threshold: int):
 def compare_blocks(open_rows: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
     """Links (a, b) between different components of large bands.
 
-    Alike documents share many bands.  Each document therefore has its home in the
-    largest of its bands, and the documents of a home are dealt to blocks.  Two
-    blocks that share any band meet in one task, which counts shared shingles
-    without making a row for each pair.
+    Alike documents share many bands.  Documents therefore have a home, the largest
+    band within two steps over shared bands, and those of a home are dealt to
+    blocks.  Two blocks that share any band meet in one task, which counts shared
+    shingles without making a row for each pair.
     """
     homes = open_rows.groupBy("id").agg(F.max(F.struct("n", "band")).alias("home"))
-    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("home.n") / BLOCK_ROWS))
-    placed = open_rows.join(homes.select("id", F.xxhash64("home.band", part).alias("block")), "id")
-    placed = placed.select("band", "id", "component", "block").checkpoint()
+    wider = open_rows.join(homes, "id").groupBy("band").agg(F.max("home").alias("home"))
+    homes = open_rows.join(wider, "band").groupBy("id").agg(F.max("home").alias("home")).checkpoint()
+    counts = homes.groupBy("home").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("n_blocks"))
+    own = F.xxhash64("home", F.pmod(F.xxhash64("id"), "n_blocks"))
+    dealt = homes.join(counts, "home").select("id", own.alias("block"))
+    placed = open_rows.select("band", "id", "component").join(dealt, "id").checkpoint()
     present = placed.select("band", F.col("block").alias("other")).distinct()
     meeting = (
         placed.join(present, "band")
