@@ -8,21 +8,22 @@ defined.
 
 from __future__ import annotations
 
-from ticklens.operators.crawl import invalid_ranges, request_grid
+from ticklens.operators.crawl import crawl_outcomes, invalid_ranges, request_grid
 from ticklens.operators.diagnostics import autocorrelations as acf
-from ticklens.operators.diagnostics import best_difference, diagnose, noise_band, stationarity_scan
+from ticklens.operators.diagnostics import best_difference, diagnose, noise_band, order_report, stationarity_scan
 from ticklens.operators.diagnostics import partial_autocorrelations as pacf
 from ticklens.operators.forecasting import (
-    ArimaForecaster,
+    DriftForecaster,
     Forecaster,
     apply_forecaster,
     evaluate_holdout,
     forecast_errors,
-    forecast_fits,
+    holdout_forecasts,
 )
 from ticklens.operators.ingest import ingest_snapshots as ingest
-from ticklens.operators.ingest import quarantine_rejects, read_quarantine
+from ticklens.operators.ingest import quarantine_rejects, read_quarantine, refresh_price_table
 from ticklens.operators.quality import backfill_request_plan, coin_quality_report, gap_report, stale_series
+from ticklens.operators.quotes import market_quotes
 from ticklens.operators.registry import backtest, latest_models, registry_forecast, request_status_summary
 from ticklens.operators.registry import forecast_models as forecast
 from ticklens.operators.registry import score_requests as predict_requests

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklens.functions.dates import day_first, parse_iso_day
+from ticklens.operators.snapshots import ACCEPTED, classify_snapshots
 
 # Default request URL; {coin} and {date} are replaced by the coin id and the day-first date.
 DEFAULT_URL_TEMPLATE = "https://market.example/coins/{coin}/history?date={date}"
@@ -47,3 +48,27 @@ def request_grid(ranges: DataFrame, url_template: str = DEFAULT_URL_TEMPLATE) ->
     url_date = day_first("date")
     url = F.replace(F.replace(F.lit(url_template), F.lit("{coin}"), F.col("coin_id")), F.lit("{date}"), url_date)
     return days.select("range_id", "coin_id", "date", url_date.alias("url_date"), url.alias("url"))
+
+
+def crawl_outcomes(ranges: DataFrame, prices: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per crawl command, how many of its days are stored, were rejected or never landed.
+
+    A day is stored if ``prices`` has it or an accepted snapshot brings it, even
+    without a price.  It is rejected if snapshots landed for it but none was
+    accepted.  ``first_open`` is the earliest day that is not stored.  Commands
+    without a day to fetch are absent.
+    """
+    landed = classify_snapshots(snapshots).select(
+        "coin_id", F.col("snap_date").alias("date"), (F.col("reason") == ACCEPTED).alias("stored")
+    )
+    known = prices.select("coin_id", "date", F.lit(True).alias("stored")).unionByName(landed)
+    known = known.groupBy("coin_id", "date").agg(F.max("stored").alias("stored"))
+    days = request_grid(ranges).select("range_id", "coin_id", "date").join(known, ["coin_id", "date"], "left")
+    is_open = F.col("stored").isNull() | ~F.col("stored")
+    return days.groupBy("range_id", "coin_id").agg(
+        F.count("*").alias("n_days"),
+        F.count_if("stored").alias("n_stored"),
+        F.count_if(~F.col("stored")).alias("n_rejected"),
+        F.count_if(F.col("stored").isNull()).alias("n_missing"),
+        F.min(F.when(is_open, F.col("date"))).alias("first_open"),
+    )

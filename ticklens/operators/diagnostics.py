@@ -127,3 +127,28 @@ def partial_autocorrelations(prices: DataFrame, lags: int = 90, alpha: float = 0
     """Yule-Walker PACF of each series' chosen difference with a flat band."""
     rows = diagnose(prices, lags=lags, alpha=alpha, **kw).where(F.col("kind") == "pacf")
     return rows.select("coin_id", "lag", F.col("value").alias("pacf"), "band")
+
+
+def order_report(prices: DataFrame, diffs: int = 7, lags: int = 90, alpha: float = 0.05, **kw) -> DataFrame:
+    """Per series, what helps to choose model orders: one row for each series with a chosen difference.
+
+    ``acf_lags`` and ``pacf_lags`` list the lags from 1 on whose (partial)
+    autocorrelation lies outside its band, in ascending order.
+    """
+    rows = diagnose(prices, diffs, lags, alpha, **kw).where(F.col("kind") != "scan")
+
+    def of(kind: str, column: str):
+        return F.max(F.when(F.col("kind") == kind, F.col(column)))
+
+    def outside(kind: str):
+        stands_out = (F.col("kind") == kind) & (F.col("lag") >= 1) & (F.abs("value") > F.col("band"))
+        return F.array_sort(F.collect_list(F.when(stands_out, F.col("lag"))))
+
+    return rows.groupBy("coin_id").agg(
+        of("best_difference", "k").alias("best_k"),
+        of("best_difference", "p_value").alias("p_value"),
+        of("best_difference", "n_obs").cast("bigint").alias("n_obs"),
+        of("noise_band", "band").alias("noise_band"),
+        outside("acf").alias("acf_lags"),
+        outside("pacf").alias("pacf_lags"),
+    )

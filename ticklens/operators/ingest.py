@@ -17,9 +17,9 @@ from pyspark.sql import types as T
 
 from ticklens.operators.snapshots import parse_snapshots, snapshot_rejects
 from ticklens.session import checkpoint_root
-from ticklens.sources import partitioned
+from ticklens.sources import fs, partitioned
 from ticklens.sources.archive import archive_prices
-from ticklens.sources.price_table import upsert_prices
+from ticklens.sources.price_table import read_price_table, upsert_prices
 
 QUARANTINE = T.StructType(
     [
@@ -72,3 +72,33 @@ def ingest_snapshots(spark: SparkSession, snapshots: DataFrame, *, archive_path:
     if store and table_path is not None:
         months = upsert_prices(spark, accepted, table_path)
     return IngestResult(accepted.count(), months)
+
+
+def refresh_price_table(spark: SparkSession, snapshots: DataFrame, *, table_path: str, archive_path: str,
+                        quarantine_path: str) -> DataFrame:
+    """Ingest a batch into the price table at ``table_path``, in place, and report per coin what changed in it.
+
+    Creates the table if it is absent.  One row for each coin that the table
+    holds or the batch names: days inserted, replaced by a later write and kept,
+    landings rejected, and the newest stored day (NULL without any).
+    """
+    checkpoint_root(spark)
+    before = spark.createDataFrame([], "coin_id string, date date, old_seq bigint")
+    if fs.exists(spark, table_path):
+        stored = read_price_table(spark, table_path)
+        before = stored.select("coin_id", "date", F.col("ingest_seq").alias("old_seq")).checkpoint()
+    ingest_snapshots(spark, snapshots, archive_path=archive_path, quarantine_path=quarantine_path, table_path=table_path)
+    after = snapshots.select("coin_id", F.lit(None).cast("date").alias("date"), F.lit(None).cast("bigint").alias("ingest_seq"))
+    if fs.exists(spark, table_path):
+        after = read_price_table(spark, table_path).select("coin_id", "date", "ingest_seq").unionByName(after.distinct())
+    changed = after.join(before, ["coin_id", "date"], "left").groupBy("coin_id").agg(
+        F.count_if(F.col("date").isNotNull() & F.col("old_seq").isNull()).alias("n_inserted"),
+        F.count_if(F.col("ingest_seq") > F.col("old_seq")).alias("n_replaced"),
+        F.count_if(F.col("ingest_seq") == F.col("old_seq")).alias("n_kept"),
+        F.max("date").alias("last_date"),
+    )
+    rejected = snapshot_rejects(snapshots).groupBy("coin_id").agg(F.count("*").alias("n_rejected"))
+    return changed.join(rejected, "coin_id", "left").select(
+        "coin_id", "n_inserted", "n_replaced", "n_kept",
+        F.coalesce("n_rejected", F.lit(0).cast("bigint")).alias("n_rejected"), "last_date",
+    )

@@ -28,7 +28,7 @@ ACCEPTED = "accepted"
 END_MARK = "end of the landed body"
 
 
-def _parsed(body: str) -> Column:
+def parse_body(body: str) -> Column:
     """A body and a mark as a JSON array, because the parser ignores whatever follows the first value of a text."""
     return F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(f',"{END_MARK}"]')))
 
@@ -60,7 +60,7 @@ def classify_snapshots(snapshots: DataFrame) -> DataFrame:
     parse into every expression that uses it.
     """
     parsed = snapshots.select(
-        "ingest_seq", "coin_id", "snap_date", "landed_at", "body", _parsed("body").alias("_v")
+        "ingest_seq", "coin_id", "snap_date", "landed_at", "body", parse_body("body").alias("_v")
     )
     priced = parsed.select("*", F.try_variant_get("_v", PRICE_PATH.replace("$", "$[0]", 1), "variant").alias("_u"))
     reason = _reason(F.col("body"), F.col("_v"), F.col("_u"))

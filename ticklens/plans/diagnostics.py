@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticklens.operators import diagnostics
 from ticklens.sources import read_prices
+from ticklens.sources.tables import read_table
 
 
 def run_stationarity_scan(spark: SparkSession, data_dir: str, diffs: int = 7) -> DataFrame:
@@ -37,3 +38,9 @@ def run_differencing_diagnostics(spark: SparkSession, data_dir: str, diffs: int
                                  alpha: float = 0.05) -> DataFrame:
     """Scan, chosen difference, ACF and PACF rows for every coin from one grouped pass."""
     return diagnostics.diagnose(read_prices(spark, data_dir), diffs, lags, alpha)
+
+
+def run_model_order_report(spark: SparkSession, data_dir: str, diffs: int = 7, lags: int = 90,
+                           alpha: float = 0.05) -> DataFrame:
+    """Chosen difference, noise band and outstanding lags of every training series in ``ready_prices``."""
+    return diagnostics.order_report(read_table(spark, data_dir, "ready_prices"), diffs, lags, alpha)

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklens.operators import crawl, quality, reports, snapshots
-from ticklens.operators.ingest import ingest_snapshots
+from ticklens.operators import crawl, quality, quotes, reports, snapshots
+from ticklens.operators.ingest import ingest_snapshots, refresh_price_table
 from ticklens.session import new_work_dir
 from ticklens.sources import read_crawl_ranges, read_prices, read_snapshots
 from ticklens.sources.archive import archive_prices, read_archive
@@ -55,6 +55,18 @@ def run_invalid_crawl_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.invalid_ranges(read_crawl_ranges(spark, data_dir))
 
 
+def run_crawl_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crawl command, how many of its days are stored, were rejected or never landed."""
+    return crawl.crawl_outcomes(
+        read_crawl_ranges(spark, data_dir), read_prices(spark, data_dir), read_snapshots(spark, data_dir)
+    )
+
+
+def run_market_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price, market cap and traded volume per coin, day and currency of the stored responses."""
+    return quotes.market_quotes(read_prices(spark, data_dir))
+
+
 def working_price_table(spark: SparkSession, data_dir: str, purpose: str) -> str:
     """A fresh copy of the stored price table, partitioned by month, for a job to update."""
     path = f"{new_work_dir(spark, purpose)}/coin_prices"
@@ -121,3 +133,15 @@ def run_snapshot_batch_ingest(spark: SparkSession, data_dir: str, store: bool =
         quarantine_path=f"{work}/quarantine", table_path=table, store=store,
     )
     return read_price_table(spark, table)
+
+
+def run_price_table_refresh(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge the landed snapshots into the price table at ``table_path`` and report per coin what changed.
+
+    Without a path, a copy of the data folder's own table is refreshed.
+    """
+    work = new_work_dir(spark, "refresh")
+    return refresh_price_table(
+        spark, read_snapshots(spark, data_dir), table_path=table_path or working_price_table(spark, data_dir, "refresh"),
+        archive_path=f"{work}/archive", quarantine_path=f"{work}/quarantine",
+    )
