@@ -20,8 +20,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every group of near duplicates."""
-    dropped = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
+    """One document of every group of near duplicates, which share four fifths of their five-word shingles."""
+    dropped = near_duplicates.near_duplicates(docs, length=5).where("NOT kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -28,3 +28,13 @@ def test_stages_drop_what_they_should(spark, tmp_path):
     assert "hunter2" not in docs.where("doc_id = 24").first().text
     mixed = corpus_pipeline.run(spark, str(tmp_path))
     assert {row.doc_id for row in mixed.collect()} == clean | {24}
+
+
+def test_only_long_shared_runs_make_a_near_duplicate(spark):
+    words = [f"w{i}" for i in range(150)]
+    scattered = [f"new{i}" if i % 25 == 12 else word for i, word in enumerate(words)]  # 0.85 of pairs, 0.67 of five words
+    together = [f"new{i}" if 50 <= i < 56 else word for i, word in enumerate(words)]  # 0.87 of five words
+    texts = [words, scattered, together, ["a", "b", "c"], ["A", "b", "c"], ["a", "b", "d"]]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert {row.doc_id for row in kept.collect()} == {0, 1, 3, 5}

@@ -1,7 +1,8 @@
 """Near-duplicate documents by MinHash banding, verified on the full shingle sets.
 
-A document's set holds its distinct two-word shingles.  Documents whose sets
-have a Jaccard similarity of at least 0.8 are linked, and linked documents form
+A document's set holds its distinct shingles: runs of two words, or of as many as
+the caller chooses.  Longer ones tell edited copies from texts that merely share
+common word pairs.  Documents whose sets have a Jaccard similarity of at least 0.8 are linked, and linked documents form
 components.  The stages:
 
 1. One pass over the texts gives each document the digest of its set, the
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -46,19 +48,21 @@ _LONGS = -(-BANDS * ROWS // 64)
 _BAND_FACTORS = _random.integers(0, 1 << 64, (BANDS, ROWS), np.uint64) | np.uint64(1)
 
 
-def shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
-    """The sorted distinct 64-bit shingle hashes of each text.
+def shingle_sets(texts: list[bytes], length: int = 2) -> Iterator[np.ndarray]:
+    """The sorted distinct 64-bit hashes of each text's shingles of ``length`` words.
 
     Words are separated by ASCII white space and compared with A-Z lower-cased.
-    A text of one word has that word as its only shingle; a text without words
-    has an empty set.
+    A shorter text is its only shingle; a text without words has an empty set.
     """
     for first, last in blocks.blocks(texts):
         hashes, bounds = blocks.words([t.translate(blocks.LOWER) for t in texts[first:last]])
-        pairs = blocks.mix(hashes[:-1] * np.uint64(3) + (hashes[1:] ^ (hashes[1:] >> np.uint64(7))))
+        runs = [hashes]  # of one word, of two, and so on
+        for n in range(1, length):
+            runs.append(blocks.mix(runs[-1][:-1] * np.uint64(3) + (hashes[n:] ^ (hashes[n:] >> np.uint64(7)))))
         for i in range(last - first):
             start, end = bounds[i], bounds[i + 1]
-            yield np.unique(pairs[start : end - 1]) if end - start > 1 else hashes[start:end]
+            n = min(length, end - start)
+            yield np.unique(runs[n - 1][start : end - n + 1]) if n else hashes[:0]
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -76,10 +80,10 @@ def band_keys(least: np.ndarray) -> np.ndarray:
     return blocks.mix(banded + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts, digests, bits, keys = [], [], [], []
-        for shingles in shingle_sets(blocks.text_bytes(batch.column("text"))):
+        for shingles in shingle_sets(blocks.text_bytes(batch.column("text")), length):
             counts.append(len(shingles))
             if not len(shingles):
                 digests.append(None), bits.append(None), keys.append(None)
@@ -101,11 +105,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def sketches(docs: DataFrame) -> DataFrame:
+def sketches(docs: DataFrame, length: int = 2) -> DataFrame:
     """Per document: set size, digest of the set, signature and band keys."""
     ship_package(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(
-        _sketch, "doc_id bigint, n_shingles bigint, set_key binary, bits array<bigint>, bands array<bigint>"
+        partial(_sketch, length=length),
+        "doc_id bigint, n_shingles bigint, set_key binary, bits array<bigint>, bands array<bigint>",
     )
 
 
@@ -116,15 +121,15 @@ def _may_link(threshold: int) -> Column:
     return (differ <= MOST_DIFFERENT) & (100 * least >= threshold * most)
 
 
-def _linked(threshold: int):
+def _linked(threshold: int, length: int):
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: tuple[int | None, np.ndarray] = (None, np.empty(0))
         for batch in batches:
             keep = []
             ids, texts = batch.column("a").to_pylist(), batch.column("text_a")
-            for i, other in enumerate(shingle_sets(blocks.text_bytes(batch.column("text_b")))):
+            for i, other in enumerate(shingle_sets(blocks.text_bytes(batch.column("text_b")), length)):
                 if known[0] != ids[i]:
-                    known = ids[i], next(shingle_sets(blocks.text_bytes(texts.slice(i, 1))))
+                    known = ids[i], next(shingle_sets(blocks.text_bytes(texts.slice(i, 1)), length))
                 shared = len(np.intersect1d(known[1], other, assume_unique=True))
                 keep.append(100 * shared >= threshold * (len(known[1]) + len(other) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -132,13 +137,13 @@ def _linked(threshold: int):
     return check
 
 
-def confirm(pairs: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
+def confirm(pairs: DataFrame, texts: DataFrame, threshold: int, length: int = 2) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     return (
         pairs.join(texts.toDF("b", "text_b"), "b")
         .join(texts.toDF("a", "text_a"), "a")
         .select("a", "b", "text_a", "text_b")
-        .mapInArrow(_linked(threshold), "a bigint, b bigint")
+        .mapInArrow(_linked(threshold, length), "a bigint, b bigint")
     )
 
 
@@ -175,10 +180,10 @@ def _open_bands(shared: DataFrame, joined: DataFrame) -> DataFrame:
     return placed.join(sizes.where("least <> most").drop("most"), "band")
 
 
-def _links_in(threshold: int):
+def _links_in(threshold: int, length: int):
     def find(table: pa.Table) -> pa.Table:
         ids, component, half = (table.column(c).to_numpy() for c in ("id", "component", "half"))
-        sets = list(shingle_sets(blocks.text_bytes(table.column("text").combine_chunks())))
+        sets = list(shingle_sets(blocks.text_bytes(table.column("text").combine_chunks()), length))
         sizes = np.array([len(s) for s in sets])
         names, every = np.unique(np.concatenate(sets), return_inverse=True)
         numbered = np.split(every, np.cumsum(sizes)[:-1])
@@ -203,7 +208,7 @@ def _links_in(threshold: int):
     return find
 
 
-def compare_blocks(open_rows: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
+def compare_blocks(open_rows: DataFrame, texts: DataFrame, threshold: int, length: int = 2) -> DataFrame:
     """Links (a, b) between different components of large bands.
 
     Alike documents share many bands.  Documents therefore have a home, the largest
@@ -230,22 +235,22 @@ def compare_blocks(open_rows: DataFrame, texts: DataFrame, threshold: int) -> Da
     return (
         meeting.join(texts.toDF("id", "text"), "id")
         .groupBy("first", "second")
-        .applyInArrow(_links_in(threshold), "a bigint, b bigint")
+        .applyInArrow(_links_in(threshold, length), "a bigint, b bigint")
     )
 
 
-def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, threshold: int = 80, length: int = 2) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
     Documents are linked when 100 * shared >= threshold * all of their distinct
-    two-word shingles.  ``component_id`` is the smallest doc_id reachable over
+    shingles of ``length`` words.  ``component_id`` is the smallest doc_id reachable over
     links, and ``kept`` marks that document.  A null or empty text has no
     shingles, is linked with nothing and is kept.  Rows that repeat a doc_id
     each get a row; rows without doc_id stay apart, with a null component_id,
     and are kept.  Other columns of ``docs`` are ignored.
     """
     checkpoint_root(docs.sparkSession)
-    sketched = sketches(docs).checkpoint()
+    sketched = sketches(docs, length).checkpoint()
     named = sketched.where("doc_id IS NOT NULL AND set_key IS NOT NULL")
     sets = named.groupBy("set_key").agg(F.min("doc_id").alias("class_id"))
     classes = named.join(
@@ -266,7 +271,7 @@ def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
     def links_of(pairs: DataFrame) -> DataFrame:
         """The links among pairs (a, b), where a is the partner that many share."""
         signed = pairs.distinct().join(known.toDF("b", "y"), "b").join(known.toDF("a", "x"), "a")
-        return confirm(signed.where(_may_link(threshold)).select("a", "b"), texts, threshold)
+        return confirm(signed.where(_may_link(threshold)).select("a", "b"), texts, threshold, length)
 
     joined = components(links_of(shared.where("id <> partner").select(F.col("partner").alias("a"), F.col("id").alias("b"))))
 
@@ -289,8 +294,8 @@ def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
     few = open_rows.where(F.col("n") <= SMALL_BAND).join(known.toDF("id", "x"), "id")
     others = few.select("band", F.col("id").alias("other"), F.col("component").alias("of_other"), F.col("x").alias("y"))
     rest = few.where("component <> least").join(others, "band").where("component > of_other").where(_may_link(threshold))
-    late = confirm(rest.select(F.col("id").alias("a"), F.col("other").alias("b")).distinct(), texts, threshold)
-    late = late.unionByName(compare_blocks(open_rows.where(F.col("n") > SMALL_BAND), texts, threshold))
+    late = confirm(rest.select(F.col("id").alias("a"), F.col("other").alias("b")).distinct(), texts, threshold, length)
+    late = late.unionByName(compare_blocks(open_rows.where(F.col("n") > SMALL_BAND), texts, threshold, length))
     late = late.unionByName(found).checkpoint()
     if not late.isEmpty():
         joined = components(joined.toDF("a", "b").unionByName(late))
