@@ -267,6 +267,28 @@ def test_secret_spans_match_a_full_search(spark):
     assert clean[0] == ("[secret]' token=short [secret]\"",) and clean[3] == ("ſecret=abcdefghijk [secret]",) and clean[5] == (None,)
 
 
+def test_private_keys_are_redacted_with_their_body(spark):
+    # Made-up keys: random base64 between the usual lines.
+    pick = random.Random(3)
+    body = ["".join(pick.choices("ABCxyz019+/", k=64)) for _ in range(5)] + ["abc+12=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    header = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B2C", ""]
+    texts = [
+        "\n".join(["see", begin, *body, end, "Thanks - bye"]),
+        "\r\n".join(["see", begin, *header, *body, end, "Thanks - bye"]),
+        "\n".join(["see", begin, *header, *body, "Thanks - bye"]),
+        "\n".join(["see", begin, *body]),
+        'see\n"' + "\\n".join([begin, *body]) + '"\nThanks - bye',
+        "\n".join(["see", begin, "Thanks - bye"]),
+        "\n".join(["see", begin, *body, begin, *body, end, "Thanks - bye"]),
+    ]
+    clean = [row[0] for row in rows(secret_scan.redact(documents(spark, texts)), "doc_id", "text").values()]
+    assert clean == [
+        "see\n[secret]\nThanks - bye", "see\r\n[secret]\r\nThanks - bye", "see\n[secret]\nThanks - bye", "see\n[secret]",
+        'see\n"[secret]"\nThanks - bye', "see\n[secret]\nThanks - bye", "see\n[secret]\n[secret]\nThanks - bye",
+    ]
+
+
 def test_trigram_queries_hold_for_every_match():
     assert secret_scan.trigram_query("[0-9a-f]{32,}") is True
     assert secret_scan.trigram_query("AKIA[A-Z]+") == ("and", ("aki", "kia"))

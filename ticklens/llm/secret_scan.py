@@ -44,9 +44,18 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", r"[0-9a-f]{32,}", 0, 32),
 )
+#: What stands between the lines of a key, also where it is quoted or its line ends are written as \\n.
+_BREAK = r"""(?:[\s>"']|\\[nr])++"""
+#: A key in PEM form with its body: through the END line, or without one over the header and base64 lines that follow.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_BREAK}(?:Proc-Type|DEK-Info):\x20?[^\s\\]++)*+(?:{_BREAK}[A-Za-z0-9+/]{{16,}}+=*+)*+"
+    rf"(?:(?<=[A-Za-z0-9+/]{{16}}){_BREAK}[A-Za-z0-9+/]++=*+(?=\s*?(?:[\r\n\\\"']|\Z)))?)"
+)
 #: Published token formats of common services.
 SERVICE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    Rule("private_key", _PRIVATE_KEY, 0, 1),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]+", 0, 15),
     Rule("google", r"AIza[A-Za-z0-9_-]+", 0, 39),
