@@ -378,6 +378,18 @@ def test_license_notices_match_a_plain_search(spark):
     assert got[8][5] == ["mit"] and 0.8 <= got[8][6] < 1
 
 
+def test_license_notices_are_found_over_line_ends(spark):
+    texts = [
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
+        "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy of the MPL was not",
+        "Redistribution and use in source\n" + "far away " * 20 + "and binary forms, with or without modification, are permitted",
+        "Licensed under CC\nBY-SA 4.0. Licensed under the Apache\nLicense, Version 2.0",
+    ]
+    docs = documents(spark, texts)
+    got = rows(license_scan.scan(docs, license_scan.ordered_templates(docs)), "doc_id", "labels")
+    assert got == {0: (["bsd"],), 1: (["mpl"],), 2: ([],), 3: (["apache", "cc-by-sa"],)}
+
+
 def test_word_hashes_tell_words_apart():
     texts = [b"a b  a", b"", b"ab\tb", b" \n", b"b"]
     hashes, bounds = blocks.words(texts)

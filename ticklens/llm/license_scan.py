@@ -1,12 +1,13 @@
 """License notices in texts, by an exact set-similarity join with license templates.
 
-A template is the set of words of a notice, a block is a line of a text, and a
-block carries a license when it contains at least the given share of the
-template's words.  Template words are ordered by their frequency over the whole
-corpus, rarest first.  A block that misses more than the allowed number of words
-misses at least one of any longer prefix, so only blocks with one of a template's
-first words are looked at.  Length and position bounds drop most of those before
-the sets are intersected.  The filters never lose a block that meets the threshold.
+A template is the set of words of a notice.  A block is a run of as many words as
+the notice has, wherever lines end, and runs overlap, so a wrapped notice is found
+like one on a single line.  A block carries a license when it contains at least
+the given share of the template's words.  Template words are ordered by their
+frequency over the whole corpus, rarest first.  A block that misses more than the
+allowed number of words misses at least one of any longer prefix, so only blocks
+around one of a template's first words are looked at.  This never loses a block
+that meets the threshold.
 """
 
 from __future__ import annotations
@@ -54,6 +55,7 @@ class Template(NamedTuple):
     words: tuple[bytes, ...]  # rarest in the corpus first
     needed: int  # words that a block must contain
     prefix: frozenset[bytes]  # a block with enough words has one of these
+    length: int  # words of the notice, repeated ones included
 
 
 def _word_counts(wanted: list[bytes]):
@@ -80,30 +82,46 @@ def ordered_templates(docs: DataFrame, templates=TEMPLATES, threshold: float = 0
     comes back to the driver.
     """
     ship_package(docs.sparkSession)
-    sets = [(label, sorted(set(_WORD.findall(text.encode())))) for label, text in templates]
-    wanted = sorted({word for _, words in sets for word in words})
+    notices = [(label, _WORD.findall(text.encode())) for label, text in templates]
+    wanted = sorted({word for _, notice in notices for word in notice})
     counted = docs.select("text").mapInArrow(_word_counts(wanted), "word string, n bigint")
     seen = {row.word.encode(): row.n for row in counted.groupBy("word").agg(F.sum("n").alias("n")).collect()}
     result = []
-    for label, words in sets:
-        words.sort(key=lambda word: (seen.get(word, 0), word))
+    for label, notice in notices:
+        words = sorted(set(notice), key=lambda word: (seen.get(word, 0), word))
         needed = math.ceil(threshold * len(words) - 1e-9)
-        result.append(Template(label, tuple(words), needed, frozenset(words[: len(words) - needed + 1])))
+        result.append(Template(label, tuple(words), needed, frozenset(words[: len(words) - needed + 1]), len(notice)))
     return result
 
 
-def containments(line: bytes, templates: list[Template]) -> Iterator[tuple[float, int, str]]:
-    """Containment, size and label of every template that the line contains well enough."""
-    words = frozenset(_WORD.findall(line))
+def containments(words: list[bytes], templates: list[Template]) -> Iterator[tuple[float, int, str, int, int]]:
+    """Containment, size, label, start and end of every block that contains its template well enough."""
+    marks = frozenset().union(*(template.prefix for template in templates))
+    marked = [(at, word) for at, word in enumerate(words) if word in marks]
     for template in templates:
-        if len(words) < template.needed or template.prefix.isdisjoint(words):
-            continue
-        first = next(i for i, word in enumerate(template.words) if word in words)
-        if len(template.words) - first < template.needed:
-            continue
-        shared = len(words.intersection(template.words))
-        if shared >= template.needed:
-            yield shared / len(template.words), len(template.words), template.label
+        known, following = frozenset(template.words), 0
+        for at, word in marked:
+            if word not in template.prefix:
+                continue
+            for start in range(max(following, at - template.length + 1), at + 1):
+                if words[start] not in known:
+                    continue  # the next block has the same words of the template
+                end = min(start + template.length, len(words))
+                shared = len(known.intersection(words[start:end]))
+                if shared >= template.needed:
+                    while words[end - 1] not in known:
+                        end -= 1
+                    yield shared / len(known), len(known), template.label, start, end
+            following = at + 1
+
+
+def notices(words: list[bytes], templates: list[Template]) -> Iterator[tuple[float, str]]:
+    """Containment and label of the notices in a text: of blocks that overlap the best counts, the larger one in a tie."""
+    covered = bytearray(len(words))
+    for share, _, label, start, end in sorted(containments(words, templates), reverse=True):
+        if not any(covered[start:end]):
+            covered[start:end] = b"\1" * (end - start)
+            yield share, label
 
 
 def _places(words: list[bytes], phrase: list[bytes]) -> list[int]:
@@ -125,11 +143,10 @@ def scan(docs: DataFrame, templates: list[Template], phrases: Mapping[str, str]
 
     Columns: doc_id, n_words, n_base (places of the phrases), first_word and
     last_word (their smallest and largest word position, else null),
-    base_labels (of the phrases), labels (also of each line's best template, the
-    longer one in a tie), both distinct and sorted, and score, the best
-    containment of a template that meets the threshold, else 0.  A null or empty text has no words and no
-    findings.  Rows that repeat a doc_id each give a row; other columns are
-    ignored.
+    base_labels (of the phrases), labels (also of the notices), both distinct
+    and sorted, and score, the best containment of a template that meets the
+    threshold, else 0.  A null or empty text has no words and no findings.
+    Rows that repeat a doc_id each give a row; other columns are ignored.
     """
     ship_package(docs.sparkSession)
     split = [(phrase.encode().split(), label) for phrase, label in phrases.items()]
@@ -142,11 +159,9 @@ def scan(docs: DataFrame, templates: list[Template], phrases: Mapping[str, str]
             if at := _places(words, phrase):
                 places += at
                 base.add(label)
-        for line in text.split(b"\n"):
-            if matching := list(containments(line, templates)):
-                share, _, label = max(matching)
-                found.add(label)
-                score = max(score, share)
+        for share, label in notices(words, templates):
+            found.add(label)
+            score = max(score, share)
         return {
             "n_base": len(places),
             "first_word": min(places, default=None),
