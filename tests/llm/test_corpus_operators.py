@@ -390,6 +390,16 @@ def test_license_notices_are_found_over_line_ends(spark):
     assert got == {0: (["bsd"],), 1: (["mpl"],), 2: ([],), 3: (["apache", "cc-by-sa"],)}
 
 
+def test_license_notices_need_the_name_of_the_license(spark):
+    texts = [
+        "Released under the Apache License.", "Released under the BSD license", "It was released to all under the sea, with a license",
+        "This work is licensed under the Mozilla Public License version 3", "Released under an MIT license", "Licensed under CC BY 3.0",
+    ]
+    docs = documents(spark, texts)
+    got = rows(license_scan.scan(docs, license_scan.ordered_templates(docs)), "doc_id", "labels")
+    assert [got[i][0] for i in range(6)] == [["apache"], [], [], [], ["mit"], ["cc-by"]]
+
+
 def test_word_hashes_tell_words_apart():
     texts = [b"a b  a", b"", b"ab\tb", b" \n", b"b"]
     hashes, bounds = blocks.words(texts)

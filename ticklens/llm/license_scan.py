@@ -3,7 +3,8 @@
 A template is the set of words of a notice.  A block is a run of as many words as
 the notice has, wherever lines end, and runs overlap, so a wrapped notice is found
 like one on a single line.  A block carries a license when it contains at least
-the given share of the template's words.  Template words are ordered by their
+the given share of the template's words, and among them those that name the
+license, without which the wording fits other licenses too.  Template words are ordered by their
 frequency over the whole corpus, rarest first.  A block that misses more than the
 allowed number of words misses at least one of any longer prefix, so only blocks
 around one of a template's first words are looked at.  This never loses a block
@@ -33,20 +34,20 @@ _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 #: Phrases that name a license by themselves: places where their words stand one after the other are counted.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Usual wordings of license notices.
+#: Usual wordings of license notices.  Words in capitals name the license and must occur.
 TEMPLATES = (
-    ("mit", "released under the mit license"),
+    ("mit", "released under the MIT license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("apache", "licensed under the apache license version 2 0"),
-    ("gpl", "this work is licensed under the gnu general public license version 3"),
+    ("apache", "licensed under the APACHE license version 2 0"),
+    ("gpl", "this work is licensed under the gnu GENERAL PUBLIC license version 3"),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu"
-            " general public license"),
+            " GENERAL PUBLIC license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("cc-by", "licensed under cc by 4 0"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("cc-by-sa", "licensed under cc by sa 4 0"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
-    ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("cc-by", "licensed under CC BY 4 0"),
+    ("cc-by-nc", "licensed under CC BY NC 4 0"),
+    ("cc-by-sa", "licensed under CC BY SA 4 0"),
+    ("cc-by", "this work is licensed under a CREATIVE COMMONS ATTRIBUTION 4 0 international license"),
+    ("mpl", "this source code form is subject to the terms of the MOZILLA public license v 2 0"),
 )
 
 
@@ -56,6 +57,7 @@ class Template(NamedTuple):
     needed: int  # words that a block must contain
     prefix: frozenset[bytes]  # a block with enough words has one of these
     length: int  # words of the notice, repeated ones included
+    names: frozenset[bytes]  # words that a block must contain in any case
 
 
 def _word_counts(wanted: list[bytes]):
@@ -79,18 +81,20 @@ def ordered_templates(docs: DataFrame, templates=TEMPLATES, threshold: float = 0
     """The templates with their words in order of frequency over all texts of ``docs``.
 
     Only words of the templates are counted, so one number for each of them
-    comes back to the driver.
+    comes back to the driver.  Words that a template has in capitals must occur in
+    a notice, whatever their case there.
     """
     ship_package(docs.sparkSession)
-    notices = [(label, _WORD.findall(text.encode())) for label, text in templates]
+    notices = [(label, _WORD.findall(text.lower().encode())) for label, text in templates]
+    names = [frozenset(word.lower().encode() for word in text.split() if word.isupper()) for _, text in templates]
     wanted = sorted({word for _, notice in notices for word in notice})
     counted = docs.select("text").mapInArrow(_word_counts(wanted), "word string, n bigint")
     seen = {row.word.encode(): row.n for row in counted.groupBy("word").agg(F.sum("n").alias("n")).collect()}
     result = []
-    for label, notice in notices:
+    for (label, notice), named in zip(notices, names, strict=True):
         words = sorted(set(notice), key=lambda word: (seen.get(word, 0), word))
         needed = math.ceil(threshold * len(words) - 1e-9)
-        result.append(Template(label, tuple(words), needed, frozenset(words[: len(words) - needed + 1]), len(notice)))
+        result.append(Template(label, tuple(words), needed, frozenset(words[: len(words) - needed + 1]), len(notice), named))
     return result
 
 
@@ -107,11 +111,11 @@ def containments(words: list[bytes], templates: list[Template]) -> Iterator[tupl
                 if words[start] not in known:
                     continue  # the next block has the same words of the template
                 end = min(start + template.length, len(words))
-                shared = len(known.intersection(words[start:end]))
-                if shared >= template.needed:
+                shared = known.intersection(words[start:end])
+                if len(shared) >= template.needed and template.names <= shared:
                     while words[end - 1] not in known:
                         end -= 1
-                    yield shared / len(known), len(known), template.label, start, end
+                    yield len(shared) / len(known), len(known), template.label, start, end
             following = at + 1
 
 
