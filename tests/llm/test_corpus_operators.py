@@ -237,6 +237,28 @@ def test_surrogates_keep_entities_apart_and_together(spark):
     assert not re.search("Weber|Smith|Иванова|10.1.2.3|4485-1234", got[1][0] + got[2][0])
 
 
+def test_surrogates_follow_a_name_through_a_text(spark):
+    # Made-up people and numbers.
+    texts = [
+        "Mr John Smith came. Mr Smith sat. John Smith left, and Smith's dog too; Smithson stayed. Smith.J@mail.example.com",
+        "Mrs Smith met Mr James Smith and John.",
+        "Call (212) 555-0123, 212-555-0123, 1 212 555 0199, 0171 5550123 or 01 55 50 12 34.",
+        "On 2024-01-15 (2019) 12 of 100 200 3000 were 0.123 456; 1234-5678-9012-3456",
+    ]
+    got = rows(surrogates.replace_personal_data(documents(spark, texts), "key"), "doc_id", "text", "n_entities")
+    given, family = re.match(r"Mr (\w+) (\w+) came", got[0][0]).groups()
+    assert got[0][0].startswith(
+        f"Mr {given} {family} came. Mr {family} sat. {given} {family} left, and {family}'s dog too; Smithson stayed. user."
+    )
+    assert got[0][1] == 5 and not {given, family} & {"John", "Smith"}
+    other = re.fullmatch(rf"Mrs {family} met Mr (\w+) {family} and John\.", got[1][0])[1]
+    assert other not in (given, "James")
+    first, second = re.match(r"Call (\(\d{3}\) \d{3}-\d{4}), (\d{3}-\d{3}-\d{4}), 1 ", got[2][0]).groups()
+    assert re.sub(r"\D", "", first) == re.sub(r"\D", "", second) != "2125550123"
+    assert got[2][1] == 5 and not re.search("555|55 50", got[2][0])
+    assert got[3][0].startswith(texts[3][:-19]) and got[3][1] == 1
+
+
 def test_surrogates_never_coincide(spark):
     # Seven-digit numbers with one first digit: many first choices coincide.
     entities = spark.range(3000).select(F.lit("phone").alias("kind"), (F.col("id") * 7 + 1000000).cast("string").alias("entity"))
