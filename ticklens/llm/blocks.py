@@ -79,6 +79,17 @@ def words(texts: list[bytes], is_word: np.ndarray = NOT_SPACE) -> tuple[np.ndarr
     return hashes, np.searchsorted(starts, offsets)
 
 
+def sums(data: np.ndarray) -> np.ndarray:
+    """Running sums from which ``run_hashes`` hashes any run of ``data``."""
+    _grow(len(data))
+    return np.r_[np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers[: len(data)])]
+
+
+def run_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the byte runs between ``starts`` and ``ends``; equal runs have equal hashes wherever they stand."""
+    return mix((sums[ends] - sums[starts]) * _inverse_powers[starts])
+
+
 def places_in(values: np.ndarray, among: np.ndarray) -> np.ndarray:
     """The position of each value in the sorted, non-empty array ``among``, or -1."""
     place = np.searchsorted(among, values).clip(max=len(among) - 1)
