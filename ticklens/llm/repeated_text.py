@@ -8,11 +8,11 @@ Suffixes are sorted only where texts can repeat, and only in small pieces:
    anchor occurs nowhere else can't hold a repeated window.
 2. The other stretches meet by anchor.  A group of them is cut into shards.  Each
    shard's suffixes are sorted and give its Burrows-Wheeler transform, with runs of
-   20 bytes as symbols.
+   25 bytes as symbols.
 3. The transforms are merged.  The interleave of the shards starts with one shard
    after the other.  Each round deals it out by the symbols before the suffixes and
    so sorts it by one symbol more, without comparing suffixes again.  Places where
-   neighbours stop agreeing split it into intervals.  After five rounds an interval
+   neighbours stop agreeing split it into intervals.  After four rounds an interval
    holds equal 100-byte strings, and all but the first of them are repeats.
 4. The repeats return to their documents, whose bytes under them are removed.
 """
@@ -31,13 +31,15 @@ from pyspark.sql import functions as F
 from ticklens.llm import blocks
 from ticklens.session import ship_package
 
-LENGTH, SYMBOL = 100, 20
-#: Bytes of a shard, whose suffixes are sorted at once.
-SHARD_BYTES = 1 << 18
+LENGTH, ANCHOR, SYMBOL = 100, 20, 25
+#: Bytes of texts searched for anchors at once, and of a shard, whose suffixes are sorted at once; both fit a core's cache.
+BLOCK_BYTES, SHARD_BYTES = 1 << 18, 1 << 16
+#: Runs in a window that can be its anchor.
+ANCHORS = LENGTH - ANCHOR + 1
 #: Windows of a stretch at most, however long a text repeats one anchor.
 MOST_WINDOWS = 4096
 #: Bytes of the documents, and of the stretches, that one task handles at once, on average.
-DOCUMENT_BYTES, STRETCH_BYTES = 16 << 20, 3 << 20
+DOCUMENT_BYTES, STRETCH_BYTES = 8 << 20, 1 << 20
 #: Occurrences from which an anchor's windows are dealt out one by one instead of all together.
 COMMON = 20_000
 _PLACE = ["doc_id", "copy", "start", "windows"]
@@ -65,8 +67,7 @@ def ranks(values: np.ndarray) -> np.ndarray:
 
 def stretches(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
     """For each stretch of windows with one anchor: anchor, number of its text, first window, windows, hash of its bytes."""
-    width = LENGTH - SYMBOL + 1
-    for first, last in blocks.blocks(texts):
+    for first, last in blocks.blocks(texts, BLOCK_BYTES):
         data = np.frombuffer(b"".join(texts[first:last]), np.uint8)
         n = len(data) - LENGTH + 1
         if n < 1:
@@ -74,13 +75,13 @@ def stretches(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
         sizes = np.array([len(text) for text in texts[first:last]])
         begins = np.cumsum(sizes) - sizes
         sums = blocks.sums(data)
-        starts = np.arange(len(data) - SYMBOL + 1)
-        least = blocks.run_hashes(sums, starts, starts + SYMBOL)
+        starts = np.arange(len(data) - ANCHOR + 1)
+        least = blocks.run_hashes(sums, starts, starts + ANCHOR)
         span = 1
-        while span * 2 <= width:
+        while span * 2 <= ANCHORS:
             least = np.minimum(least[:-span], least[span:])
             span *= 2
-        least = np.minimum(least[:n], least[width - span :][:n])
+        least = np.minimum(least[:n], least[ANCHORS - span :][:n])
         text = np.repeat(np.arange(last - first), sizes)[:n]
         within = np.arange(n) - begins[text]
         edge = np.r_[True, (least[1:] != least[:-1]) | (within[1:] % MOST_WINDOWS == 0)]
@@ -121,6 +122,8 @@ def repeats(strings: list[bytes], shard_bytes: int = SHARD_BYTES) -> tuple[np.nd
 
     The strings are joined with one byte after each, which belongs to none.
     """
+    if not strings:
+        return np.zeros(0, bool), np.zeros(0, np.int64)
     data = np.frombuffer(b"\0".join([*strings, b""]), np.uint8)
     sizes = np.array([len(s) + 1 for s in strings])
     begins = np.cumsum(sizes) - sizes
@@ -187,7 +190,7 @@ def _shared_stretches(docs: pa.Table, shared: pa.Table) -> pa.Table:
 
     Later ones of equal bytes repeat the first as a whole and carry no text.
     """
-    empty = _rows([np.zeros(0, np.int64)] * 5 + [pa.array([], pa.binary())], ["bucket", *_PLACE, "bytes"])
+    empty = _rows([np.zeros(0, np.int64)] * 5 + [pa.array([], pa.binary())], ["anchor", *_PLACE, "bytes"])
     if not docs.num_rows or not shared.num_rows:
         return empty
     ids, copies, texts, _ = _documents(docs)
@@ -237,7 +240,10 @@ def _repeats_of(group: pa.Table) -> pa.Table:
         copy[distinct] = False
         later.append([c[copy] for c in place])
 
-        again, begins = repeats(list(firsts))
+        # A string without a partner shares no window, unless it holds its anchor twice.
+        _, kind, alike = np.unique(group.column("anchor").to_numpy()[has_text][distinct], return_inverse=True, return_counts=True)
+        distinct = distinct[(alike[kind] > 1) | (place[3][distinct] > ANCHORS)]
+        again, begins = repeats(strings[distinct].tolist())
         edges = np.flatnonzero(np.diff(np.r_[False, again].astype(np.int8)))
         runs, ends = edges[::2], edges[1::2]
         string = np.searchsorted(begins, runs, side="right") - 1
@@ -306,11 +312,10 @@ def remove_repeats(docs: DataFrame, common: int = COMMON) -> DataFrame:
     found = (
         dealt.groupBy("part")
         .cogroup(shared.groupBy("part"))
-        .applyInArrow(_shared_stretches, f"bucket bigint, {places}, bytes binary")
+        .applyInArrow(_shared_stretches, f"anchor bigint, {places}, bytes binary")
     )
     again = (
-        found.withColumn("bucket", F.pmod("bucket", F.lit(buckets)))
-        .groupBy("bucket")
+        found.groupBy(F.pmod("anchor", F.lit(buckets)))
         .applyInArrow(_repeats_of, places)
         .select("*", part)
     )
