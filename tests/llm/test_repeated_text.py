@@ -30,7 +30,9 @@ def made_up_texts() -> list[str | None]:
     pick = random.Random(5)
     word = lambda: "".join(pick.choices("abcdeé", k=pick.randint(1, 9)))
     passages = [" ".join(word() for _ in range(pick.randint(5, 120))) for _ in range(12)]
-    texts = [None, "", "x" * 99, "x" * 100, "x" * 101, "ab" * 9000, "x" * 5000, "é" * 50, "é" * 51]
+    texts = [None, "", "x" * 99, "x" * 100, "x" * 101, "ab" * 9000, "x" * 5000, "é" * 50, "é" * 51, "only here, " * 20]
+    texts += ["".join(pick.choices("klmno", k=period)) * 9 for period in range(13, 100, 3)]
+    texts += ["pq".join(pick.choices("rstu", k=9)) + text[: 100 + len(text) // 9] for text in texts[-29:]]
     for _ in range(120):
         parts = [pick.choice(passages) if pick.random() < 0.6 else word() for _ in range(pick.randint(1, 9))]
         text = " ".join(parts)

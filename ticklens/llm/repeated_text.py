@@ -5,7 +5,7 @@ Suffixes are sorted only where texts can repeat, and only in small pieces:
 1. Each 100-byte window of a text is named by its anchor, the 20-byte run with the
    least hash in it.  Equal windows have equal anchors, and neighbouring windows mostly
    share one, so a text falls into stretches of about 40 windows.  A stretch whose
-   anchor occurs nowhere else can't hold a repeated window.
+   anchor occurs only once can't hold a repeated window.
 2. The other stretches meet by anchor.  A group of them is cut into shards.  Each
    shard's suffixes are sorted and give its Burrows-Wheeler transform, with runs of
    25 bytes as symbols.
@@ -66,7 +66,9 @@ def ranks(values: np.ndarray) -> np.ndarray:
 
 
 def stretches(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each stretch of windows with one anchor: anchor, number of its text, first window, windows, hash of its bytes."""
+    """For each stretch of windows with one anchor: anchor, number of its text, first window, windows, hash of
+    its bytes, and whether it holds its anchor at several places.
+    """
     for first, last in blocks.blocks(texts, BLOCK_BYTES):
         data = np.frombuffer(b"".join(texts[first:last]), np.uint8)
         n = len(data) - LENGTH + 1
@@ -76,7 +78,7 @@ def stretches(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
         begins = np.cumsum(sizes) - sizes
         sums = blocks.sums(data)
         starts = np.arange(len(data) - ANCHOR + 1)
-        least = blocks.run_hashes(sums, starts, starts + ANCHOR)
+        runs = least = blocks.run_hashes(sums, starts, starts + ANCHOR)
         span = 1
         while span * 2 <= ANCHORS:
             least = np.minimum(least[:-span], least[span:])
@@ -92,7 +94,10 @@ def stretches(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
         kept = inside[at]
         at, windows = at[kept], windows[kept]
         whole = blocks.run_hashes(sums, at, at + windows + LENGTH - 1)
-        yield least[at].view(np.int64), text[at] + first, within[at], windows, whole
+        anchor, in_window = least[at], np.lib.stride_tricks.sliding_window_view(runs, ANCHORS)
+        leftmost = (in_window[at] == anchor[:, None]).argmax(1)
+        rightmost = windows + ANCHORS - 2 - (in_window[at + windows - 1, ::-1] == anchor[:, None]).argmax(1)
+        yield anchor.view(np.int64), text[at] + first, within[at], windows, whole, leftmost != rightmost
 
 
 def _sorted_shard(symbols: np.ndarray, more: np.ndarray) -> np.ndarray:
@@ -166,8 +171,10 @@ def repeats(strings: list[bytes], shard_bytes: int = SHARD_BYTES) -> tuple[np.nd
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         parts = batch.column("part").to_numpy()
-        for anchor, text, *_ in stretches(blocks.text_bytes(batch.column("text"))):
-            yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(parts[text])], names=["anchor", "part"])
+        for anchor, text, *_, several in stretches(blocks.text_bytes(batch.column("text"))):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(anchor), pa.array(parts[text]), pa.array(1 + several)], names=["anchor", "part", "n"]
+            )
 
 
 def _documents(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[bytes], pa.Array]:
@@ -190,7 +197,8 @@ def _shared_stretches(docs: pa.Table, shared: pa.Table) -> pa.Table:
 
     Later ones of equal bytes repeat the first as a whole and carry no text.
     """
-    empty = _rows([np.zeros(0, np.int64)] * 5 + [pa.array([], pa.binary())], ["anchor", *_PLACE, "bytes"])
+    names = ["anchor", *_PLACE, "several", "bytes"]
+    empty = _rows([np.zeros(0, np.int64)] * 5 + [np.zeros(0, bool), pa.array([], pa.binary())], names)
     if not docs.num_rows or not shared.num_rows:
         return empty
     ids, copies, texts, _ = _documents(docs)
@@ -198,25 +206,26 @@ def _shared_stretches(docs: pa.Table, shared: pa.Table) -> pa.Table:
     order = np.argsort(anchors)
     anchors, common = anchors[order], common[order]
     found = []
-    for anchor, text, start, windows, whole in stretches(texts):
+    for anchor, text, start, windows, whole, several in stretches(texts):
         place = blocks.places_in(anchor, anchors)
         apart = (place >= 0) & common[place]
         together = (place >= 0) & ~apart
-        found.append([c[together] for c in (anchor, text, start, windows, whole)])
+        found.append([c[together] for c in (anchor, text, start, windows, whole, several)])
         if apart.any():  # one string for each window
             times = windows[apart]
             text, start = np.repeat(text[apart], times), np.repeat(start[apart], times)
             start += np.arange(len(start)) - np.repeat(np.cumsum(times) - times, times)
             whole = np.array([hash_of(texts[t][s : s + LENGTH]) for t, s in zip(text, start)], np.uint64)
-            found.append([whole.view(np.int64), text, start, np.ones(len(start), np.int64), whole])
+            once = np.ones(len(start), np.int64)
+            found.append([whole.view(np.int64), text, start, once, whole, once == 0])
     if not found:
         return empty
-    anchor, text, start, windows, whole = (np.concatenate(c) for c in zip(*found))
+    anchor, text, start, windows, whole, several = (np.concatenate(c) for c in zip(*found))
     order = np.lexsort((start, text, whole))
     first = np.zeros(len(order), bool)
     first[order] = np.r_[True, whole[order][1:] != whole[order][:-1]][: len(order)]
     sent = [texts[t][s : s + w + LENGTH - 1] if f else None for t, s, w, f in zip(text, start, windows, first)]
-    return _rows([anchor, ids[text], copies[text], start, windows, pa.array(sent, pa.binary())], empty.column_names)
+    return _rows([anchor, ids[text], copies[text], start, windows, several, pa.array(sent, pa.binary())], names)
 
 
 def hash_of(text: bytes) -> int:
@@ -240,9 +249,10 @@ def _repeats_of(group: pa.Table) -> pa.Table:
         copy[distinct] = False
         later.append([c[copy] for c in place])
 
-        # A string without a partner shares no window, unless it holds its anchor twice.
-        _, kind, alike = np.unique(group.column("anchor").to_numpy()[has_text][distinct], return_inverse=True, return_counts=True)
-        distinct = distinct[(alike[kind] > 1) | (place[3][distinct] > ANCHORS)]
+        # A string without a partner repeats no window, unless it holds its anchor at several places.
+        anchor, several = (group.column(name).to_numpy()[has_text][distinct] for name in ("anchor", "several"))
+        _, kind, alike = np.unique(anchor, return_inverse=True, return_counts=True)
+        distinct = distinct[(alike[kind] > 1) | several]
         again, begins = repeats(strings[distinct].tolist())
         edges = np.flatnonzero(np.diff(np.r_[False, again].astype(np.int8)))
         runs, ends = edges[::2], edges[1::2]
@@ -303,16 +313,16 @@ def remove_repeats(docs: DataFrame, common: int = COMMON) -> DataFrame:
     dealt = docs.select("doc_id", "text", part)
 
     places = "doc_id bigint, copy bigint, start bigint, windows bigint"
-    occurrences = dealt.select("text", "part").mapInArrow(_occurrences, "anchor bigint, part bigint")
+    occurrences = dealt.select("text", "part").mapInArrow(_occurrences, "anchor bigint, part bigint, n bigint")
     # One row for each part that holds an anchor: copies within a part are counted before they move.
-    counted = occurrences.groupBy("anchor", "part").agg(F.count("*").alias("n"))
+    counted = occurrences.groupBy("anchor", "part").agg(F.sum("n").alias("n"))
     total = F.expr("sum(n) OVER (PARTITION BY anchor)")
     shared = counted.select("anchor", "part", total.alias("n")).where("n > 1")
     shared = shared.select("part", "anchor", (F.col("n") >= common).alias("common"))
     found = (
         dealt.groupBy("part")
         .cogroup(shared.groupBy("part"))
-        .applyInArrow(_shared_stretches, f"anchor bigint, {places}, bytes binary")
+        .applyInArrow(_shared_stretches, f"anchor bigint, {places}, several boolean, bytes binary")
     )
     again = (
         found.groupBy(F.pmod("anchor", F.lit(buckets)))
