@@ -105,21 +105,74 @@ def test_upsert_is_independent_of_split_and_order(spark, tmp_path):
     assert len(keys) == len(set(keys))
 
 
-def test_interrupted_upsert_is_completed_by_the_next_run(spark, tmp_path):
-    from ticklens.sources import fs, partitioned
-    from ticklens.sources.price_table import STORED, _with_month
+STEPS = ["save", "list_names", "write_bytes", "rename"]
+
+
+@pytest.mark.parametrize("step", STEPS)
+def test_a_merge_that_stops_leaves_every_stored_day_readable(spark, tmp_path, monkeypatch, step):
+    from pyspark.sql import DataFrameWriter
+
+    from ticklens.sources import fs
+    from ticklens.sources.price_table import TABLE
 
     path = str(tmp_path / "table")
     upsert_prices(spark, spark.createDataFrame(price_rows((10.0, 1)), schemas.PRICES), path)
-    # Stage a merge as a run would just before overwriting, then stop.
-    staged = _with_month(spark.createDataFrame(price_rows((15.0, 5)), schemas.PRICES))
-    staging = f"{path}/_staging/interrupted"
-    staged.write.partitionBy("month").parquet(staging)
-    fs.write_marker(spark, f"{path}/_journal/interrupted.staged", staging)
+    batch = spark.createDataFrame(price_rows((15.0, 5)), schemas.PRICES)
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt(step)
+
+    with monkeypatch.context() as patched:
+        if step == "save":
+            patched.setattr(DataFrameWriter, "save", stop)
+        elif step == "list_names":
+            names = fs.list_names
+            patched.setattr(fs, "list_names", lambda s, p: stop() if "run=" in p else names(s, p))
+        elif step == "write_bytes":
+            patched.setattr(fs, "write_bytes", stop)
+        else:
+            write = fs.write_bytes
+            patched.setattr(fs, "write_bytes", lambda *args: [write(*args), stop()])
+        with pytest.raises(KeyboardInterrupt):
+            upsert_prices(spark, batch, path)
     assert table_rows(spark, path) == [("c", dt.date(2024, 3, 1), 10.0, 1)]
-    assert partitioned.recover(spark, path, "parquet", STORED, "month") == ["interrupted"]
+    left = TABLE.unused_folders(spark, path)
+    upsert_prices(spark, batch, path)
     assert table_rows(spark, path) == [("c", dt.date(2024, 3, 1), 15.0, 5)]
-    assert partitioned.recover(spark, path, "parquet", STORED, "month") == []
+    assert len(left) == (step != "save") and len(TABLE.unused_folders(spark, path)) == len(left) + 1
+
+
+def test_a_version_is_written_once(spark, tmp_path):
+    from ticklens.sources import fs
+
+    path = f"{tmp_path}/_versions/1.json"
+    fs.write_once(spark, path, "one")
+    with pytest.raises(FileExistsError):
+        fs.write_once(spark, path, "two")
+    assert fs.read_marker(spark, path) == "one"
+
+
+def test_a_table_can_start_from_files_that_stay_where_they_are(spark, tmp_path):
+    from ticklens.sources.price_table import start_price_table
+
+    origin, path = str(tmp_path / "origin"), str(tmp_path / "table")
+    rows = [("c", dt.date(2024, month, 1), float(month), None, month) for month in range(1, 7)]
+    spark.createDataFrame(rows, schemas.PRICES).write.parquet(origin)
+    start_price_table(spark, path, origin)
+    assert table_rows(spark, path) == [(c, d, p, s) for c, d, p, _, s in rows]
+    months = upsert_prices(spark, spark.createDataFrame(price_rows((30.0, 9)), schemas.PRICES), path)
+    assert months == ["2024-03"]
+    assert [r[2] for r in table_rows(spark, path)] == [1.0, 2.0, 30.0, 4.0, 5.0, 6.0]
+    assert spark.read.schema(schemas.PRICES).parquet(origin).count() == 6
+
+
+def test_date_bounded_reads_open_only_later_months(spark, tmp_path):
+    path = str(tmp_path / "table")
+    rows = [("c", dt.date(2024, month, day), 1.0, None, month) for month in range(1, 7) for day in (1, 20)]
+    upsert_prices(spark, spark.createDataFrame(rows, schemas.PRICES), path)
+    late = read_price_table(spark, path, since="2024-04-15")
+    assert late.count() == 5
+    assert {name.split("month=")[1].split("/")[0] for name in late.inputFiles()} == {"2024-04", "2024-05", "2024-06"}
 
 
 def test_archive_round_trip_keeps_nested_bodies_and_nulls(spark, tmp_path):
@@ -132,10 +185,10 @@ def test_archive_round_trip_keeps_nested_bodies_and_nulls(spark, tmp_path):
     assert json.loads(back["d"].full_response) == {"a": {"b": [1, 2.5e11]}}
     import glob
 
-    line = open(glob.glob(f"{path}/day=2024-03-02/*.json")[0]).read().strip()
+    line = open(glob.glob(f"{path}/*/day=2024-03-02/*.json")[0]).read().strip()
     record = json.loads(line)
     assert isinstance(record["full_response"], dict) and record["date"] == "2024-03-02"
-    assert "usd_price" in json.loads(open(glob.glob(f"{path}/day=2024-03-01/*.json")[0]).read().strip())
+    assert "usd_price" in json.loads(open(glob.glob(f"{path}/*/day=2024-03-01/*.json")[0]).read().strip())
 
 
 def test_table_loader_bound_is_exclusive_and_reads_catalog_tables(spark, tmp_path):

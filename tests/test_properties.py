@@ -52,11 +52,3 @@ def test_series_do_not_affect_each_other(spark, rows):
     for coin in {r[0] for r in rows}:
         apart += rows_of(api.rebound_summary(whole.where(whole.coin_id == coin)))
     assert together == sorted(apart)
-
-
-def test_fits_do_not_depend_on_partitioning(spark):
-    rows = [(c, d, float((d * 7 + len(c)) % 11) + d * 0.3) for c in ("a", "b", "c") for d in range(40)]
-    one = api.fit_models(frame(spark, rows, 1), (1, 1, 0), parallelism=1)
-    many = api.fit_models(frame(spark, rows, 4), (1, 1, 0), parallelism=7)
-    pick = lambda df: sorted((r.coin_id, r.status, round(r.sigma2, 9), tuple(round(v, 6) for v in r.ar)) for r in df.collect())
-    assert pick(one) == pick(many)

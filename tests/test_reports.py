@@ -178,3 +178,13 @@ def test_random_walk_holdout_by_hand(spark):
     assert found[1].upper == pytest.approx(7 + 1.959963984540054 * (8 / 6 * 2) ** 0.5)
     with pytest.raises(ValueError):
         evaluate_holdout(spark.createDataFrame(rows, "coin_id string, date date, usd_price double"), (1, 1, 0))
+
+
+def test_newest_rows_do_not_depend_on_the_size_of_their_filter(spark, monkeypatch):
+    rows = [(f"c{i}", dt.date(2024, 1, 1) + dt.timedelta(days=day), i * day) for i in range(300) for day in range(i % 5 + 1)]
+    prices = spark.createDataFrame(rows + rows[:1], "coin_id string, date date, usd_price int")
+    expected = sorted((f"c{i}", i * (i % 5)) for i in range(300)) + [("c0", 0)]
+    for words in (1, 1 << 20):  # one word lets most older rows through
+        monkeypatch.setattr(reports, "FILTER_WORDS", words)
+        got = reports.newest_rows(prices, "usd_price").collect()
+        assert sorted((r.coin_id, r.usd_price) for r in got) == sorted(expected)

@@ -136,11 +136,11 @@ def test_live_reports_equal_batch_reports(spark, stored, tmp_path):
     upsert_prices(spark, stored, table)
     monthly, rebounds = f"{work}/monthly", f"{work}/rebounds"
     live.refresh_monthly_report(spark, table, monthly, None)
-    live.refresh_rebound_report(spark, table, rebounds, None)
+    live.refresh_rebound_report(spark, stored, rebounds)
 
-    def after(batch, epoch, months):
-        live.refresh_monthly_report(batch.sparkSession, table, monthly, months)
-        live.refresh_rebound_report(batch.sparkSession, table, rebounds, batch.select("coin_id"))
+    def after(accepted, epoch, months):
+        live.refresh_monthly_report(accepted.sparkSession, table, monthly, months)
+        live.refresh_rebound_report(accepted.sparkSession, accepted, rebounds)
 
     live.stream_ingest(spark, landing, table_path=table, archive_path=f"{work}/a", quarantine_path=f"{work}/q",
                        checkpoint=f"{work}/c", max_files_per_trigger=1, after_batch=after)
@@ -151,3 +151,17 @@ def test_live_reports_equal_batch_reports(spark, stored, tmp_path):
         reports.rebound_report(final), "coin_id", "avg_uptake_price")
     assert rows_of(live.read_rebound_report(spark, rebounds), "coin_id", "avg_uptake_price", "current_market_cap") == [
         ("a", pytest.approx(2.5), 100.0)]
+
+
+def test_rebound_refresh_reads_only_the_shards_of_changed_coins(spark, tmp_path):
+    report = str(tmp_path / "report")
+    price = lambda coin, day, value, seq: (coin, D + dt.timedelta(days=day), value, body(value), seq)
+    first = [price(c, day, float(9 - day), day) for c in "abcdefgh" for day in range(4)]
+    live.refresh_rebound_report(spark, spark.createDataFrame(first, schemas.PRICES), report)
+    before = live.SERIES_BY_COIN.version(spark, live.series_path(report))
+    live.refresh_rebound_report(spark, spark.createDataFrame([price("c", 4, 9.0, 9)], schemas.PRICES), report)
+    after = live.SERIES_BY_COIN.version(spark, live.series_path(report))
+    changed = [shard for shard, folder in after.folders.items() if before.folders[shard] != folder]
+    read = live.SERIES_BY_COIN.read(spark, live.series_path(report), set(changed).__contains__)
+    assert len(changed) == 1 and {f.split("shard=")[1].split("/")[0] for f in read.inputFiles()} == set(changed)
+    assert rows_of(live.read_rebound_report(spark, report), "coin_id", "avg_uptake_price") == [("c", 3.0)]

@@ -65,21 +65,27 @@ def average_rebound(prices: DataFrame, drops: int = 3, key: str = KEY, date: str
     )
 
 
-#: Series whose newest days are sent to all tasks; beyond it the rows are shuffled by series instead.
-MOST_BROADCAST_SERIES = 1_000_000
+#: Words of 64 bits in the filter that keeps newest rows: at most so many rows are sent to all tasks.
+FILTER_WORDS = 1 << 20
 
 
 def newest_rows(prices: DataFrame, *columns: str, key: str = KEY, date: str = DATE) -> DataFrame:
     """Each series' row of its newest day (all of them when several share it).
 
-    The newest days come from two narrow columns.  Their number is checked, and
-    then they filter the scan where it runs, so bodies of older rows are neither
-    sorted nor shuffled.
+    The newest days come from two narrow columns.  Each sets a bit of a filter whose
+    size doesn't depend on the number of series, and the scan keeps only rows whose bit
+    is set: all newest rows, and few others up to some ten million series.  So bodies of
+    older rows are neither sorted nor shuffled.
     """
+    place = F.xxhash64(key, date)
+    word = F.pmod(F.shiftright(place, 6), F.lit(FILTER_WORDS)).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(F.lit(63)).cast("int"))
     newest = prices.groupBy(key).agg(F.max(date).alias(date))
-    if newest.count() <= MOST_BROADCAST_SERIES:
-        newest = F.broadcast(newest)
-    return prices.select(key, date, *columns).join(newest, [key, date])
+    marks = newest.groupBy(word).agg(F.bit_or(bit).alias("_marks"))
+    marked = prices.select(key, date, *columns, word).join(F.broadcast(marks), "_word")
+    marked = marked.where(F.col("_marks").bitwiseAND(bit) != 0)
+    by_day = F.rank().over(Window.partitionBy(key).orderBy(F.desc(date)))
+    return marked.withColumn("_rank", by_day).where(F.col("_rank") == 1).select(key, date, *columns)
 
 
 def latest_market_cap(prices: DataFrame, key: str = KEY, date: str = DATE, body: str = "full_response") -> DataFrame:
@@ -107,12 +113,17 @@ def _current_caps(prices: DataFrame, key: str, date: str, body: str) -> DataFram
     return caps.groupBy(key).agg(F.max("cap").alias("current_market_cap"))
 
 
+def rebound_counts(prices: DataFrame, drops: int = 3, key: str = KEY, date: str = DATE, value: str = VALUE) -> DataFrame:
+    """Every series with its number of rebound events and their mean rise, NULL without events."""
+    lagged = price_lags(prices, drops + 1, key, date, value)
+    rise = F.when(_rebound_condition(drops, value), F.col(value) - F.col("lag1"))
+    return lagged.groupBy(key).agg(F.count(rise).alias("n_events"), F.avg(rise).alias("avg_uptake_price"))
+
+
 def rebound_summary(prices: DataFrame, drops: int = 3, key: str = KEY, date: str = DATE, value: str = VALUE,
                     body: str = "full_response") -> DataFrame:
     """Every series with its number of rebound events, mean rise (NULL without events) and current cap."""
-    lagged = price_lags(prices, drops + 1, key, date, value)
-    rise = F.when(_rebound_condition(drops, value), F.col(value) - F.col("lag1"))
-    rebounds = lagged.groupBy(key).agg(F.count(rise).alias("n_events"), F.avg(rise).alias("avg_uptake_price"))
+    rebounds = rebound_counts(prices, drops, key, date, value)
     caps = _current_caps(prices, key, date, body)
     return rebounds.join(caps, key, "inner").select(key, "n_events", "avg_uptake_price", "current_market_cap")
 

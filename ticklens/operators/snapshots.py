@@ -72,6 +72,18 @@ def classify_snapshots(snapshots: DataFrame) -> DataFrame:
     return priced.select("ingest_seq", "coin_id", "snap_date", "landed_at", "body", outcome)
 
 
+def accepted_rows(classified: DataFrame) -> DataFrame:
+    """The accepted rows of :func:`classify_snapshots` as price rows; a landing read twice gives two."""
+    return classified.where(F.col("reason") == ACCEPTED).select(
+        "ingest_seq", "coin_id", F.col("snap_date").alias("date"), "usd_price", F.col("body").alias("full_response")
+    )
+
+
+def rejected_rows(classified: DataFrame) -> DataFrame:
+    """The rejected rows of :func:`classify_snapshots` with reason and body; a landing read twice gives two."""
+    return classified.where(F.col("reason") != ACCEPTED).select("ingest_seq", "coin_id", "snap_date", "reason", "body")
+
+
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     """Accepted snapshots as price rows, one per distinct landing (ingest_seq).
 
@@ -79,17 +91,12 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     ``full_response``.  Repeated keys with different ``ingest_seq`` all appear;
     choosing between them is the upsert's job.
     """
-    parsed = classify_snapshots(snapshots).where(F.col("reason") == ACCEPTED)
-    return parsed.select(
-        "ingest_seq", "coin_id", F.col("snap_date").alias("date"), "usd_price",
-        F.col("body").alias("full_response"),
-    ).dropDuplicates(["ingest_seq"])
+    return accepted_rows(classify_snapshots(snapshots)).dropDuplicates(["ingest_seq"])
 
 
 def snapshot_rejects(snapshots: DataFrame) -> DataFrame:
     """Landings whose body yields no price row, one per ingest_seq, with the reason and the body as landed."""
-    classified = classify_snapshots(snapshots).where(F.col("reason") != ACCEPTED)
-    return classified.select("ingest_seq", "coin_id", "snap_date", "reason", "body").dropDuplicates(["ingest_seq"])
+    return rejected_rows(classify_snapshots(snapshots)).dropDuplicates(["ingest_seq"])
 
 
 def _distinct_landings(snapshots: DataFrame, *cols: str) -> DataFrame:

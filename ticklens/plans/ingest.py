@@ -1,8 +1,8 @@
 """Ingest jobs: parsing landed snapshots, merging them into the price table, archiving.
 
-Jobs that maintain a table work on a fresh working copy under the session's
-checkpoint folder: the stored table given in the data folder is loaded into
-it first (the upsert creates it), then the landed snapshots are merged in.
+Jobs that maintain a table work on a new table under the session's checkpoint
+folder.  It starts from the files of the stored table in the data folder, which
+are read where they are, and then the landed snapshots are merged in.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ticklens.operators import crawl, quality, quotes, reports, snapshots
 from ticklens.operators.ingest import ingest_snapshots, refresh_price_table
 from ticklens.session import new_work_dir
-from ticklens.sources import read_crawl_ranges, read_prices, read_snapshots
+from ticklens.sources import read_crawl_ranges, read_prices, read_snapshots, table_path as path_of
 from ticklens.sources.archive import archive_prices, read_archive
-from ticklens.sources.price_table import read_price_table, upsert_prices
+from ticklens.sources.price_table import read_price_table, start_price_table, upsert_prices
 
 
 def run_snapshot_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,16 +68,16 @@ def run_market_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def working_price_table(spark: SparkSession, data_dir: str, purpose: str) -> str:
-    """A fresh copy of the stored price table, partitioned by month, for a job to update."""
+    """A new price table that starts from the stored one, for a job to update."""
     path = f"{new_work_dir(spark, purpose)}/coin_prices"
-    upsert_prices(spark, read_prices(spark, data_dir), path)
+    start_price_table(spark, path, path_of(data_dir, "coin_prices"))
     return path
 
 
 def upserted_prices(spark: SparkSession, data_dir: str, purpose: str) -> DataFrame:
     """The price table after merging every accepted landed snapshot, read back from storage."""
     path = working_price_table(spark, data_dir, purpose)
-    accepted = snapshots.parse_snapshots(read_snapshots(spark, data_dir))
+    accepted = snapshots.accepted_rows(snapshots.classify_snapshots(read_snapshots(spark, data_dir)))
     upsert_prices(spark, accepted, path)
     return read_price_table(spark, path)
 
@@ -111,7 +111,8 @@ def run_ingest_then_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_price_archive_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted snapshots written as a day-partitioned JSON record archive, then read back."""
     path = f"{new_work_dir(spark, 'archive')}/archive"
-    archive_prices(spark, snapshots.parse_snapshots(read_snapshots(spark, data_dir)), path)
+    accepted = snapshots.accepted_rows(snapshots.classify_snapshots(read_snapshots(spark, data_dir)))
+    archive_prices(spark, accepted, path)
     return read_archive(spark, path)
 
 
@@ -138,7 +139,7 @@ def run_snapshot_batch_ingest(spark: SparkSession, data_dir: str, store: bool =
 def run_price_table_refresh(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge the landed snapshots into the price table at ``table_path`` and report per coin what changed.
 
-    Without a path, a copy of the data folder's own table is refreshed.
+    Without a path, a new table that starts from the data folder's own is refreshed.
     """
     work = new_work_dir(spark, "refresh")
     return refresh_price_table(

@@ -56,7 +56,7 @@ def run_streaming_monthly_average(spark: SparkSession, data_dir: str) -> DataFra
     live.stream_ingest(
         spark, _landing(data_dir), table_path=table, archive_path=f"{work}/archive",
         quarantine_path=f"{work}/quarantine", checkpoint=f"{work}/checkpoint",
-        after_batch=lambda batch, epoch, months: live.refresh_monthly_report(batch.sparkSession, table, report, months),
+        after_batch=lambda accepted, epoch, months: live.refresh_monthly_report(accepted.sparkSession, table, report, months),
     )
     return live.read_monthly_report(spark, report)
 
@@ -66,11 +66,10 @@ def run_streaming_rebound_report(spark: SparkSession, data_dir: str) -> DataFram
     work = new_work_dir(spark, "rebounds")
     table = working_price_table(spark, data_dir, "rebounds")
     report = f"{work}/rebound_report"
-    live.refresh_rebound_report(spark, table, report, None)
+    live.refresh_rebound_report(spark, read_price_table(spark, table), report)
     live.stream_ingest(
         spark, _landing(data_dir), table_path=table, archive_path=f"{work}/archive",
         quarantine_path=f"{work}/quarantine", checkpoint=f"{work}/checkpoint",
-        after_batch=lambda batch, epoch, months: live.refresh_rebound_report(
-            batch.sparkSession, table, report, batch.select("coin_id")),
+        after_batch=lambda accepted, epoch, months: live.refresh_rebound_report(accepted.sparkSession, accepted, report),
     )
     return live.read_rebound_report(spark, report)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticklens import schemas
-from ticklens.sources import partitioned
+from ticklens.sources.partitioned import KeyedTable
 
 PARTITION = "day"
 _JSON_OPTIONS = {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}
@@ -36,6 +36,8 @@ _WRITE = T.StructType(
     [f if f.name != "full_response" else T.StructField("full_response", T.VariantType(), True) for f in RECORD.fields]
 )
 
+ARCHIVE = KeyedTable(_WRITE, PARTITION, ("coin_id", "date"), "ingest_seq", "json", _JSON_OPTIONS)
+
 
 def _records(prices: DataFrame) -> DataFrame:
     return prices.select(
@@ -46,14 +48,14 @@ def _records(prices: DataFrame) -> DataFrame:
     )
 
 
-def archive_prices(spark: SparkSession, prices: DataFrame, path: str) -> list[str]:
-    """Merge price rows into the archive at ``path``; returns the day partitions rewritten."""
-    return partitioned.merge_into(
-        spark, _records(prices), path, fmt="json", schema=_WRITE, partition_col=PARTITION,
-        keys=("coin_id", "date"), order_col="ingest_seq", options=_JSON_OPTIONS,
-    )
+def archive_prices(spark: SparkSession, prices: DataFrame, path: str, stored: bool = False) -> list[str]:
+    """Merge price rows into the archive at ``path``; returns the day partitions rewritten.
+
+    ``stored`` says that the rows are read from storage and need no checkpoint.
+    """
+    return ARCHIVE.merge(spark, path, _records(prices), stored)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Every archive record with the declared schema; the body comes back as JSON text."""
-    return spark.read.schema(RECORD).options(**_JSON_OPTIONS).json(path).select(*schemas.PRICE_COLUMNS)
+    return ARCHIVE.read(spark, path, schema=RECORD).select(*schemas.PRICE_COLUMNS)

@@ -6,6 +6,9 @@ Spark already uses resolves each scheme.
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -34,21 +37,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(hpath))
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Recursively delete a folder that the calling job created in this run."""
-    fs, hpath = _fs_and_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
+def unescaped(name: str) -> str:
+    """The partition value that Spark wrote as the folder name ``name``."""
+    return unquote(name)
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small marker file (overwriting one of the same name)."""
+def write_once(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file in one step; fails if there is one of that name."""
     fs, hpath = _fs_and_path(spark, path)
-    stream = fs.create(hpath, True)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
+    name = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{hpath.getParent()}/.{uuid.uuid4().hex}")
+    write_bytes(spark, name.toString(), text.encode())
+    if fs.exists(hpath) or not fs.rename(name, hpath):
+        raise FileExistsError(f"{path} was written by another job; run this one again")
 
 
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:

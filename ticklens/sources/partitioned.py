@@ -1,27 +1,29 @@
-"""Keyed merge into a partitioned file table (Parquet or JSON records).
-
-Plain Parquet has no ``MERGE INTO``, so a merge rewrites only the partitions a
-batch touches:
-
-1. keep the newest row per key within the batch (partial aggregation first,
-   so a hot key is collapsed on the map side before the shuffle);
-2. read only the touched partitions of the table (partition pruning), union
-   them with the batch and keep the newest row per key again;
-3. write the merged partitions to a staging folder and record the staging in
-   a journal;
-4. overwrite the touched partitions from staging with dynamic partition
-   overwrite, then mark the journal entry done.
-
-If a job stops after step 3, the next merge into the same table first
-re-applies every staged but unfinished entry, so a rerun completes the
-interrupted one; re-applying a staging is idempotent.  Partitions the batch
-does not touch are never read or written.  The table is single-writer.
+"""Keyed tables of plain files whose content changes in one step.
+
+A table is a folder.  Each write puts whole partitions into a new subfolder, and then
+one small manifest that names the current subfolder of every partition:
+
+    <table>/_versions/00000007.json
+    <table>/run=r3f9.../month=2025-01/part-...
+
+Readers take the manifest with the highest number.  Until it appears, they see the
+version before, so a write that stops at any moment leaves every stored row readable
+and is simply run again.  Two writers can't both add the same version: the second one
+fails and may be run again.
+
+A table can also start as a view of files that already exist elsewhere.  Their
+partitions are read from there until a merge replaces them, so nothing is copied.
+
+Old subfolders stay, for readers that still use them.  ``unused_folders`` names those
+that can be deleted once no such reader is left.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +32,7 @@ from pyspark.sql import types as T
 from ticklens.session import checkpoint_root
 from ticklens.sources import fs
 
-JOURNAL = "_journal"
-STAGING = "_staging"
+VERSIONS = "_versions"
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order_col: str | Sequence[str]) -> DataFrame:
@@ -48,89 +49,107 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], order_col: str | Sequen
     return agg.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*rows.columns)
 
 
-def _reader(spark: SparkSession, fmt: str, schema: T.StructType, options: dict):
-    return spark.read.schema(schema).format(fmt).options(**options)
-
-
-def _apply_staging(spark, staging: str, path: str, fmt: str, schema: T.StructType, partition_col: str,
-                   options: dict) -> None:
-    staged = _reader(spark, fmt, schema, options).load(staging)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .format(fmt)
-        .options(**options)
-        .save(path)
-    )
-
-
-def recover(spark: SparkSession, path: str, fmt: str, schema: T.StructType, partition_col: str,
-            options: dict | None = None) -> list[str]:
-    """Finish merges that were staged but not applied; returns their run ids."""
-    options = options or {}
-    names = fs.list_names(spark, f"{path}/{JOURNAL}")
-    done = {n[: -len(".done")] for n in names if n.endswith(".done")}
-    finished = []
-    for name in names:
-        if not name.endswith(".staged"):
-            continue
-        run = name[: -len(".staged")]
-        if run in done:
-            continue
-        staging = fs.read_marker(spark, f"{path}/{JOURNAL}/{name}").strip()
-        if fs.exists(spark, f"{staging}/_SUCCESS"):
-            _apply_staging(spark, staging, path, fmt, schema, partition_col, options)
-        fs.write_marker(spark, f"{path}/{JOURNAL}/{run}.done", "")
-        finished.append(run)
-    return finished
-
-
-def merge_into(spark: SparkSession, updates: DataFrame, path: str, *, fmt: str, schema: T.StructType,
-               partition_col: str, keys: Sequence[str], order_col: str | Sequence[str], options: dict | None = None,
-               shards_per_partition: int | None = None) -> list[str]:
-    """Merge ``updates`` (rows of ``schema``, partition column included) into the table at ``path``.
-
-    Creates the table when it does not exist.  Returns the touched partitions.
+@dataclass(frozen=True)
+class Version:
+    """What a table consists of: a folder for each partition written so far, and the files it started from."""
+
+    number: int = 0
+    folders: dict[str, str | None] = field(default_factory=dict)  # None: replaced by nothing
+    origin: str | None = None
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """One row per key in files of ``fmt``, partitioned by ``partition_col``, the last column of ``schema``.
+
+    ``order_col`` tells which row of a key is the newest.  ``origin_rows`` reads the
+    files that the table may have started from, as rows of ``schema``.
     """
-    options = options or {}
-    recover(spark, path, fmt, schema, partition_col, options)
-    # The de-duplicated batch is checkpointed to shared storage once: finding
-    # the touched partitions and the merge both read it without recomputing
-    # the batch's lineage (JSON parsing, for landed snapshots).
-    checkpoint_root(spark)
-    batch = newest_per_key(updates.select(*schema.fieldNames()), keys, order_col).checkpoint(eager=True)
-    # One value per calendar partition touched: bounded by the calendar, not by the data.
-    touched = sorted(r[0] for r in batch.select(partition_col).distinct().collect())
-    if not touched:
-        return []
-    if shards_per_partition is None:
-        total = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        shards_per_partition = max(1, total // len(touched))
-    existing = fs.exists(spark, path) and any(not n.startswith(("_", ".")) for n in fs.list_names(spark, path))
-    if existing:
-        current = _reader(spark, fmt, schema, options).load(path).where(F.col(partition_col).isin(touched))
-        rows = current.unionByName(batch)
-    else:
+
+    schema: T.StructType
+    partition_col: str
+    keys: tuple[str, ...]
+    order_col: str | tuple[str, ...]
+    fmt: str = "parquet"
+    options: dict[str, str] = field(default_factory=dict)
+    origin_rows: Callable[[SparkSession, str], DataFrame] | None = None
+
+    def version(self, spark: SparkSession, path: str) -> Version | None:
+        """The current version of the table at ``path``; None if there is no table."""
+        names = [name for name in fs.list_names(spark, f"{path}/{VERSIONS}") if name.endswith(".json")]
+        if not names:
+            return None
+        content = json.loads(fs.read_marker(spark, f"{path}/{VERSIONS}/{max(names)}"))
+        return Version(int(max(names)[: -len(".json")]), content["folders"], content["origin"])
+
+    def read(self, spark: SparkSession, path: str, wanted: Callable[[str], bool] = lambda _: True,
+             schema: T.StructType | None = None) -> DataFrame:
+        """The current rows of the partitions whose value is ``wanted``; other folders aren't even listed."""
+        version, schema = self.version(spark, path), schema or self.schema
+        if version is None:
+            raise FileNotFoundError(f"no table at {path}")
+        folders = [f"{path}/{folder}" for value, folder in version.folders.items() if folder and wanted(value)]
+        rows = spark.createDataFrame([], schema)
+        if folders:
+            reader = spark.read.schema(schema).format(self.fmt).options(**self.options).option("basePath", path)
+            rows = reader.load(folders).select(*schema.fieldNames())
+        if version.origin and self.origin_rows:
+            kept = self.origin_rows(spark, version.origin)
+            if version.folders:
+                kept = kept.where(~F.col(self.partition_col).cast("string").isin(list(version.folders)))
+            rows = kept if not folders else rows.unionByName(kept)
+        return rows
+
+    def start_from(self, spark: SparkSession, path: str, origin: str) -> None:
+        """Create the table at ``path`` as a view of the files at ``origin``, which must hold one row per key and stay."""
+        self._switch(spark, path, Version(1, {}, origin))
+
+    def replace(self, spark: SparkSession, path: str, rows: DataFrame, partitions: Sequence[str] | None = None) -> list[str]:
+        """Put ``rows`` in place of whole partitions: those given, or those that ``rows`` has; returns them.
+
+        Adaptive execution sizes the files: a large partition is written by several tasks
+        and small ones share a task.
+        """
+        version = self.version(spark, path) or Version()
+        run = f"run=r{uuid.uuid4().hex}"
+        sized = rows.hint("rebalance", self.partition_col)
+        sized.write.partitionBy(self.partition_col).format(self.fmt).options(**self.options).save(f"{path}/{run}")
+        written = {
+            fs.unescaped(name.split("=", 1)[1]): f"{run}/{name}"
+            for name in fs.list_names(spark, f"{path}/{run}")
+            if name.startswith(f"{self.partition_col}=")
+        }
+        replaced = dict.fromkeys(written if partitions is None else map(str, partitions)) | written
+        self._switch(spark, path, Version(version.number + 1, version.folders | replaced, version.origin))
+        return sorted(replaced)
+
+    def merge(self, spark: SparkSession, path: str, updates: DataFrame, stored: bool = False) -> list[str]:
+        """Insert or replace rows by key, the newest row of each key winning whole; returns the partitions written.
+
+        Only partitions that ``updates`` touches are read and written.  Creates the table if absent.
+        ``updates`` is read twice, so it is checkpointed first unless it is ``stored`` already.
+        """
+        batch = updates.select(*self.schema.fieldNames())
+        if not stored:
+            checkpoint_root(spark)
+            batch = batch.checkpoint()
+        touched = [str(row[0]) for row in batch.select(self.partition_col).distinct().collect()]
+        if not touched:
+            return []
         rows = batch
-    # Cluster by (partition, shard) so each output partition is written by at
-    # most ``shards_per_partition`` tasks: a bounded number of files per
-    # partition, and no partition funnelled through a single task.  The shard
-    # is a function of the first key, so keeping it in the grouping keys lets
-    # the aggregate reuse this shuffle.
-    shard = F.pmod(F.xxhash64(F.col(keys[0])), F.lit(shards_per_partition)).alias("_shard")
-    clustered = rows.select("*", shard).repartition(F.col(partition_col), F.col("_shard"))
-    merged = newest_per_key(clustered, [partition_col, "_shard", *keys], order_col).drop("_shard")
-    if not existing:
-        # A new table holds nothing that a failed write could lose: write it in
-        # place.  A rerun finds the partial table and merges the batch again.
-        merged.write.mode("append").partitionBy(partition_col).format(fmt).options(**options).save(path)
-        return touched
-    run = uuid.uuid4().hex
-    staging = f"{path}/{STAGING}/{run}"
-    merged.write.mode("errorifexists").partitionBy(partition_col).format(fmt).options(**options).save(staging)
-    fs.write_marker(spark, f"{path}/{JOURNAL}/{run}.staged", staging)
-    _apply_staging(spark, staging, path, fmt, schema, partition_col, options)
-    fs.write_marker(spark, f"{path}/{JOURNAL}/{run}.done", "")
-    fs.delete_own(spark, staging)
-    return touched
+        if self.version(spark, path):
+            current = self.read(spark, path, set(touched).__contains__)
+            rows = current.where(F.col(self.partition_col).cast("string").isin(touched)).unionByName(batch)
+        order = self.order_col if isinstance(self.order_col, str) else list(self.order_col)
+        return self.replace(spark, path, newest_per_key(rows, [self.partition_col, *self.keys], order), touched)
+
+    def unused_folders(self, spark: SparkSession, path: str) -> list[str]:
+        """Subfolders that the current version no longer reads, or that a stopped write left behind."""
+        version = self.version(spark, path) or Version()
+        used = {folder.split("/")[0] for folder in version.folders.values() if folder}
+        return [f"{path}/{name}" for name in fs.list_names(spark, path) if name.startswith("run=") and name not in used]
+
+    def _switch(self, spark: SparkSession, path: str, version: Version) -> None:
+        """Make ``version`` the current one; a reader sees the whole change or nothing of it."""
+        text = json.dumps({"folders": version.folders, "origin": version.origin})
+        fs.write_once(spark, f"{path}/{VERSIONS}/{version.number:08d}.json", text)

@@ -20,12 +20,14 @@ from pyspark.sql import types as T
 from ticklens import schemas
 from ticklens.operators import reports
 from ticklens.operators.ingest import ingest_snapshots, quarantine_rejects
-from ticklens.operators.snapshots import classify_snapshots, snapshot_rejects, ACCEPTED
-from ticklens.sources import fs, partitioned
-from ticklens.sources import price_table
-from ticklens.sources.price_table import read_price_table
-
-# Shards of the per-coin live report: a micro-batch rewrites only the shards of the coins it touched.
+from ticklens.functions.json import market_cap_usd
+from ticklens.functions.values import clean_price
+from ticklens.operators.snapshots import classify_snapshots, rejected_rows, ACCEPTED
+from ticklens.sources import fs
+from ticklens.sources.partitioned import KeyedTable
+from ticklens.sources.price_table import read_months, read_price_table
+
+# Shards of the per-coin tables: a micro-batch reads and rewrites only the shards of the coins it touched.
 REPORT_SHARDS = 64
 
 
@@ -63,15 +65,15 @@ def stream_ingest(spark: SparkSession, landing: str, *, table_path: str, archive
                   after_batch: Callable[[DataFrame, int, list[str]], None] | None = None) -> None:
     """Fold every landed file into the price table, archive and quarantine, then stop.
 
-    ``after_batch(batch, epoch, months)`` runs after each micro-batch's upsert
-    with the months it rewrote, to keep derived reports current.
+    ``after_batch(accepted, epoch, months)`` runs after each micro-batch's upsert
+    with its price rows and the months it rewrote, to keep derived reports current.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
         result = ingest_snapshots(batch.sparkSession, batch, archive_path=archive_path,
                                   quarantine_path=quarantine_path, table_path=table_path)
         if after_batch is not None:
-            after_batch(batch, epoch, result.months_upserted)
+            after_batch(result.accepted, epoch, result.months_upserted)
 
     _run(snapshot_stream(spark, landing, max_files_per_trigger), handle, checkpoint)
 
@@ -81,7 +83,7 @@ def stream_quarantine(spark: SparkSession, landing: str, *, quarantine_path: str
     """Quarantine unusable landings with their reason as they arrive; the stream never stops on a bad body."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        quarantine_rejects(batch.sparkSession, snapshot_rejects(batch), quarantine_path)
+        quarantine_rejects(batch.sparkSession, rejected_rows(classify_snapshots(batch)), quarantine_path)
 
     _run(snapshot_stream(spark, landing, max_files_per_trigger), handle, checkpoint)
 
@@ -95,6 +97,7 @@ LATEST = T.StructType(
         T.StructField("shard", T.IntegerType()),
     ]
 )
+NEWEST_PRICES = KeyedTable(LATEST, "shard", ("coin_id",), ("date", "ingest_seq"))
 
 
 def _shard(col: str = "coin_id"):
@@ -121,15 +124,16 @@ def stream_latest_price(spark: SparkSession, landing: str, *, latest_path: str,
             "coin_id", F.col("_newest.snap_date").alias("date"), F.col("_newest.usd_price").alias("usd_price"),
             F.col("_newest.ingest_seq").alias("ingest_seq"), _shard().alias("shard"),
         )
-        partitioned.merge_into(batch.sparkSession, rows, latest_path, fmt="parquet", schema=LATEST,
-                               partition_col="shard", keys=("coin_id",), order_col=("date", "ingest_seq"),
-                               shards_per_partition=1)
+        NEWEST_PRICES.merge(batch.sparkSession, latest_path, rows)
 
     _run(newest, handle, checkpoint, output_mode="update")
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(LATEST).parquet(path).drop("shard")
+    """The newest price of each coin; none before the first accepted snapshot."""
+    if NEWEST_PRICES.version(spark, path) is None:
+        return spark.createDataFrame([], LATEST).drop("shard")
+    return NEWEST_PRICES.read(spark, path).drop("shard")
 
 
 MONTHLY = T.StructType(
@@ -150,12 +154,21 @@ REBOUNDS = T.StructType(
     ]
 )
 
+#: What the live rebound report needs of the price table, kept by coin instead of by month.
+SERIES = T.StructType(
+    [
+        T.StructField("coin_id", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("usd_price", T.DoubleType()),
+        T.StructField("market_cap", T.DoubleType()),
+        T.StructField("ingest_seq", T.LongType()),
+        T.StructField("shard", T.IntegerType()),
+    ]
+)
 
-def _overwrite_partitions(frame: DataFrame, path: str, partition_col: str) -> None:
-    (
-        frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col).parquet(path)
-    )
+MONTHLY_REPORT = KeyedTable(MONTHLY, "month", ("coin_id", "year_month"), "year_month")
+REBOUND_REPORT = KeyedTable(REBOUNDS, "shard", ("coin_id",), "coin_id")
+SERIES_BY_COIN = KeyedTable(SERIES, "shard", ("coin_id", "date"), "ingest_seq")
 
 
 def refresh_monthly_report(spark: SparkSession, table_path: str, report_path: str, months: list[str] | None) -> None:
@@ -164,39 +177,42 @@ def refresh_monthly_report(spark: SparkSession, table_path: str, report_path: st
     The table is partitioned by month, so only those months are read, and
     only their report partitions are rewritten.
     """
-    table = spark.read.schema(price_table.STORED).parquet(table_path)
-    if months is not None:
-        if not months:
-            return
-        table = table.where(F.col("month").isin(months))
-    report = reports.monthly_average(table).withColumn("month", F.date_format(F.to_date(F.col("year_month"), "yyyy-M"), "yyyy-MM"))
-    _overwrite_partitions(report, report_path, "month")
+    if months == []:
+        return
+    report = reports.monthly_average(read_months(spark, table_path, months))
+    month = F.date_format(F.to_date(F.col("year_month"), "yyyy-M"), "yyyy-MM")
+    MONTHLY_REPORT.replace(spark, report_path, report.withColumn("month", month), months)
 
 
-def refresh_rebound_report(spark: SparkSession, table_path: str, report_path: str, coins: DataFrame | None) -> None:
-    """Recompute the rebound report for the shards of the given coins (all when None).
+def series_path(report_path: str) -> str:
+    """Where the live rebound report at ``report_path`` keeps the prices by coin."""
+    return f"{report_path}_series"
 
-    Rebounds depend on a coin's whole series, so every coin of a touched shard
-    is recomputed and the shard rewritten; a coin whose last rebound
-    disappeared drops out with its shard's rewrite.
+
+def refresh_rebound_report(spark: SparkSession, prices: DataFrame, report_path: str) -> None:
+    """Bring the rebound report up to date with new or corrected price rows (with all rows, to create it).
+
+    Rebounds depend on a coin's whole series.  The report therefore keeps dates, prices and
+    market caps by shards of coins: the rows are merged into their shards, and only these
+    are read and reported anew.  A coin whose last rebound disappeared drops out with that.
     """
-    table = read_price_table(spark, table_path).withColumn("shard", _shard())
-    if coins is not None:
-        shards = [r[0] for r in coins.select(_shard().alias("s")).distinct().collect()]
-        if not shards:
-            return
-        table = table.where(F.col("shard").isin(shards))
-    # Every coin of a touched shard gets a row (events or not), so each touched
-    # shard is replaced even when none of its coins has a rebound left.
-    report = reports.rebound_summary(table.drop("shard")).withColumn("shard", _shard())
-    _overwrite_partitions(report.drop("n_events"), report_path, "shard")
+    rows = prices.select(
+        "coin_id", "date", clean_price("usd_price").alias("usd_price"), market_cap_usd("full_response").alias("market_cap"),
+        "ingest_seq", _shard().alias("shard"),
+    )
+    shards = SERIES_BY_COIN.merge(spark, series_path(report_path), rows)
+    if not shards:
+        return
+    series = SERIES_BY_COIN.read(spark, series_path(report_path), set(shards).__contains__)
+    caps = series.groupBy("coin_id").agg(F.max_by("market_cap", "date").alias("current_market_cap"))
+    report = reports.rebound_counts(series).where("n_events > 0").drop("n_events").join(caps, "coin_id")
+    REBOUND_REPORT.replace(spark, report_path, report.withColumn("shard", _shard()), shards)
 
 
 def read_monthly_report(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(MONTHLY).parquet(path).drop("month")
+    return MONTHLY_REPORT.read(spark, path).drop("month")
 
 
 def read_rebound_report(spark: SparkSession, path: str) -> DataFrame:
-    """Coins with at least one rebound (coins without one are kept as placeholders and skipped)."""
-    rows = spark.read.schema(REBOUNDS).parquet(path)
-    return rows.where(F.col("avg_uptake_price").isNotNull()).drop("shard")
+    """Coins with at least one rebound: the mean rise and the current market cap."""
+    return REBOUND_REPORT.read(spark, path).drop("shard")
