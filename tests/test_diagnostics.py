@@ -85,3 +85,8 @@ def test_jobs_over_a_small_frame(spark):
     assert [r.acf for r in acf] == pytest.approx(list(stattests.acf(x, 90)), abs=1e-12)
     pacf = diagnostics.partial_autocorrelations(prices).where("coin_id = 'walk'").collect()
     assert len(pacf) == 91 and all(r.band == (0.0 if r.lag == 0 else pytest.approx(1.959964 / math.sqrt(len(x)), abs=1e-6)) for r in pacf)
+
+
+@pytest.mark.parametrize("step", [1.0, 0.1, 1e-7])
+def test_a_straight_line_counts_as_constant(step):
+    assert stattests.adf_test(np.arange(60) * step) == ("constant", 60, None, None, None)

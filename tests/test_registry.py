@@ -122,3 +122,59 @@ def test_stale_model_report_statuses(spark):
     got = {r.coin_id: (r.status, r.run_id) for r in registry.stale_model_report(prices, fits).collect()}
     assert got == {"current": ("current", 1), "behind": ("behind", 2), "nomodel": ("no_model", None),
                    "onlyfailed": ("no_model", None), "nodate": ("behind", 5)}
+
+
+def test_a_request_beyond_a_short_history_gets_days_without_prices(spark, fits):
+    rows = [(1, "short", dt.date(2024, 1, 12), dt.datetime(2024, 1, 11))]
+    requests = spark.createDataFrame(rows, schemas.FORECAST_REQUESTS)
+    [row] = registry.score_requests(requests, fits, (2, 1, 0)).collect()
+    assert (row.status, row.forecasts) == ("ok", {dt.date(2024, 1, 11): None, dt.date(2024, 1, 12): None})
+
+
+def test_forecasts_with_regressors(spark):
+    def fit(run_id, coin, order, beta, volumes, **more):
+        row = fit_row(run_id, coin, order, **more).asDict() | {"beta": beta, "recent_volumes": volumes}
+        return [row[name] for name in schemas.VOLUME_FITS.names]
+
+    nan = float("nan")
+    rows = [
+        fit(1, "walk", (0, 1, 0), 2.0, [3.0]),
+        fit(2, "walk", (0, 1, 0), 9.0, [3.0], fit_ts=dt.datetime(2023, 1, 1)),
+        fit(3, "ar", (1, 0, 0), 1.0, [1.0, 4.0, 6.0], ar=[0.5], values=[0.0, 7.0]),
+        fit(4, "no beta", (0, 1, 0), None, [3.0]),
+        fit(5, "few volumes", (0, 2, 0), 1.0, [3.0]),
+    ]
+    fits = spark.createDataFrame(rows, schemas.VOLUME_FITS)
+    day = lambda n: dt.date(2024, 1, 10 + n)
+    plans = [("walk", day(1), 4.0), ("walk", day(1), 4.0), ("walk", day(2), None), ("walk", day(3), nan), ("walk", day(5), 0.0),
+             ("ar", day(1), 10.0), ("ar", day(2), 20.0), ("Walk", day(4), 1.0)]
+    plans = spark.createDataFrame(plans, schemas.VOLUME_PLANS)
+    got = {(r.coin_id, r.step): r.forecast for r in registry.forecast_with_regressors(fits, plans, day(5)).collect()}
+    # The walk's last error is 16 - 2 * 3; the other's 7 - 6 halves every day.
+    assert got == {("walk", 1): 18.0, ("walk", 2): None, ("walk", 3): None, ("walk", 4): None, ("walk", 5): 10.0,
+                   ("ar", 1): 10.5, ("ar", 2): 20.25, ("ar", 3): None, ("ar", 4): None, ("ar", 5): None}
+
+
+def test_the_closest_model_is_served(spark):
+    later = dict(last_date=dt.date(2024, 1, 12), values=[20.0, 30.0])
+    rows = [
+        fit_row(1, "c", (0, 1, 0)),                     # goes on with 16
+        fit_row(2, "c", (0, 2, 0), **later),            # 40, 50, ...
+        fit_row(3, "c", (3, 1, 0), **later),            # can't forecast
+        fit_row(4, "tie", (0, 1, 0)), fit_row(5, "tie", (0, 1, 1), ma=[0.0]),
+        fit_row(6, "unseen", (0, 1, 0)),
+    ]
+    actuals = [("c", dt.date(2024, 1, 12), 16.0), ("c", dt.date(2024, 1, 13), 41.0), ("c", dt.date(2024, 1, 14), None),
+               ("c", dt.date(2024, 1, 15), 60.0), ("c", dt.date(2024, 3, 15), 0.0), ("tie", dt.date(2024, 1, 11), 17.0)]
+    actuals = spark.createDataFrame(actuals, "coin_id string, date date, usd_price double")
+    got = sorted(map(tuple, registry.choose_models(spark.createDataFrame(rows, schemas.MODEL_FITS), actuals).collect()))
+    assert got == [("c", "c_ARIMA_0.2.0_0.0.0.0", 2, pytest.approx(0.5**0.5), 2, 2),
+                   ("tie", "tie_ARIMA_0.1.0_0.0.0.0", 4, 1.0, 2, 1)]
+
+
+def test_backtest_by_hand(spark, fits):
+    days = [("zig", dt.date(2024, 1, 10 + n), price) for n, price in enumerate([99.0, 17.0, None, 13.0])]
+    actuals = spark.createDataFrame([*days, ("zig", dt.date(2024, 3, 1), 0.0)], "coin_id string, date date, usd_price double")
+    [row] = registry.backtest(fits, actuals).collect()
+    assert (row.coin_id, row.n_scored) == ("zig", 2)
+    assert (row.rmse, row.relative_rmse) == (pytest.approx(5**0.5), pytest.approx(5**0.5 / 15))

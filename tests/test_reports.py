@@ -166,12 +166,14 @@ def test_all_invalid_crawl_ranges_are_reported(spark, tmp_path):
 def test_random_walk_holdout_by_hand(spark):
     from ticklens.operators.forecasting import evaluate_holdout
 
-    series = {"zig": [10, 12, 11, 13, 12, 14, 13, 15, 14, 16], "gap": [1, 2, 3, 5, 5, 6, 7, None, 9, 9], "flat": [4] * 10, "one": [3]}
+    series = {"zig": [10, 12, 11, 13, 12, 14, 13, 15, 14, 16], "gap": [1, 2, 3, 5, 5, 6, 7, None, 9, 9], "flat": [4] * 10, "one": [3],
+              "odd days": [1, None, 2, None, 3, None, 5, None, 5, 5]}
     rows = [(c, d(1, i + 1), None if v is None else float(v)) for c, vs in series.items() for i, v in enumerate(vs)]
     scores, tests = evaluate_holdout(spark.createDataFrame(rows, "coin_id string, date date, usd_price double"))
     got = {r.coin_id: r for r in scores.collect()}
     assert (got["zig"].rmse, got["zig"].relative_rmse, got["zig"].status) == (1.0, pytest.approx(1 / 15), "ok")
     assert (got["flat"].rmse, got["one"].status, got["one"].n_test) == (0.0, "no_test_rows", 0)
+    assert (got["odd days"].status, got["odd days"].rmse) == ("ok", 0.0)
     # The last price before the gap is 7; five changes of 1, 1, 2, 0, 1, 1 have a mean square of 8 / 6.
     found = {r.step: r for r in tests.where("coin_id = 'gap'").collect()}
     assert [found[i].forecast for i in (1, 2)] == [7.0, 7.0]

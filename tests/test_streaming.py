@@ -165,3 +165,25 @@ def test_rebound_refresh_reads_only_the_shards_of_changed_coins(spark, tmp_path)
     read = live.SERIES_BY_COIN.read(spark, live.series_path(report), set(changed).__contains__)
     assert len(changed) == 1 and {f.split("shard=")[1].split("/")[0] for f in read.inputFiles()} == set(changed)
     assert rows_of(live.read_rebound_report(spark, report), "coin_id", "avg_uptake_price") == [("c", 3.0)]
+
+
+def test_price_alerts_do_not_depend_on_batches(spark, tmp_path):
+    from ticklens.streaming import alerts
+    from tests.test_registry import fit_row
+
+    last = dict(last_date=D, values=[10.0], sigma2=1.0)
+    fits = [fit_row(1, "a", (0, 1, 0), **last), fit_row(2, "b", (0, 1, 0), **last),
+            fit_row(3, "b", (0, 1, 0), **{**last, "sigma2": None}, fit_ts=dt.datetime(2025, 1, 1))]
+    fits = spark.createDataFrame(fits, schemas.MODEL_FITS)
+    landing = str(tmp_path / "landing")
+    write_landing(landing, [*FILES, [(30, "a", D + dt.timedelta(days=4), LANDED, body(14.0)), (31, "b", D + dt.timedelta(days=1), LANDED, body(99.0))]])
+    results = []
+    for files in (1, None):
+        work = str(tmp_path / f"work{files}")
+        for _ in range(2):  # the second run finds nothing new
+            alerts.stream_price_alerts(spark, landing, fits, alerts_path=f"{work}/alerts", checkpoint=f"{work}/c", max_files_per_trigger=files)
+        results.append(rows_of(alerts.read_alerts(spark, f"{work}/alerts"), "ingest_seq", "run_id", "forecast", "upper"))
+    # Days 1 to 4 after training may differ from 10 by 1.96 times the root of their number.
+    assert results[0] == results[1] == [
+        (5, 1, 10.0, pytest.approx(10 + 1.959964 * 2**0.5)), (30, 1, 10.0, pytest.approx(10 + 1.959964 * 2))
+    ]

@@ -77,8 +77,9 @@ def adf_test(y: np.ndarray, max_lag: int | None = None):
     target, X = design(best, best)
     beta, ssr, rank = _ols(target, X)
     dof = len(target) - X.shape[1]
-    if dof <= 0 or rank < X.shape[1] or ssr <= 0:
-        return "constant", n, best, None, None
+    # A line or a perfect cycle leaves nothing but rounding errors, whose size follows that of the values.
+    if dof <= 0 or rank < X.shape[1] or ssr <= len(target) * (1e-12 * np.abs(y).max()) ** 2:
+        return "constant", n, None, None, None
     cov = np.linalg.inv(X.T @ X) * (ssr / dof)
     tau = float(beta[1] / math.sqrt(cov[1, 1]))
     return "ok", n, best, tau, adf_pvalue(tau)

@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ticklens import schemas
 from ticklens.functions.values import clean_price
 from ticklens.operators.grouping import by_series
+from ticklens.operators.registry import model_name_suffix
 from ticklens.session import ship_package
 
 KEY, DATE, VALUE = "coin_id", "date", "usd_price"
 RANDOM_WALK = (0, 1, 0)
 NO_SEASON = (0, 0, 0, 0)
+#: A random walk is fitted to at least so many prices.
+LEAST_PRICES = 3
 
 
 def holdout_forecasts(prices: DataFrame, test_fraction: float = 0.2, alpha: float = 0.05, key: str = KEY,
@@ -29,8 +33,7 @@ def holdout_forecasts(prices: DataFrame, test_fraction: float = 0.2, alpha: floa
     as the last observed train price.  The variance of one step is the mean
     squared change between observed train prices, a change over g rows counting
     as g steps; bounds widen with the steps since the last observed price.  A
-    series with fewer than three train prices or two changes between neighbouring
-    rows has no forecast.  All of it shares one window over the series.
+    series with fewer than three train prices has no forecast.  All of it shares one window over the series.
     """
     series = Window.partitionBy("coin_id")
     ordered = series.orderBy("date")
@@ -49,7 +52,7 @@ def holdout_forecasts(prices: DataFrame, test_fraction: float = 0.2, alpha: floa
         "pos",
         F.max("_seen").over(series).alias("_last"),
         F.avg(F.pow(F.col("_seen.actual") - F.col("_before.actual"), 2) / steps).over(series).alias("_variance"),
-        ((F.count("_seen").over(series) >= 3) & (F.count_if(steps == 1).over(series) >= 2)).alias("_fitted"),
+        (F.count("_seen").over(series) >= LEAST_PRICES).alias("_fitted"),
     )
     forecast = F.when(F.col("_fitted") & (F.col("step") > 0), F.col("_last.actual"))
     half = NormalDist().inv_cdf(1 - alpha / 2) * F.sqrt(F.col("_variance") * (F.col("pos") - F.col("_last.pos")))
@@ -60,6 +63,42 @@ def holdout_forecasts(prices: DataFrame, test_fraction: float = 0.2, alpha: floa
     )
 
 
+def _require_random_walk(order: Sequence[int], seasonal_order: Sequence[int]) -> None:
+    if tuple(order) != RANDOM_WALK or tuple(seasonal_order) != NO_SEASON:
+        raise ValueError(f"only the random walk {RANDOM_WALK} without a season can be fitted; use apply_forecaster for other models")
+
+
+def fit_random_walk(prices: DataFrame, fit_ts: dt.datetime, order: Sequence[int] = RANDOM_WALK,
+                    seasonal_order: Sequence[int] = NO_SEASON) -> DataFrame:
+    """One registry row per coin: a random walk fitted to its whole history, NULL prices being missing observations.
+
+    The variance of one step is that of :func:`holdout_forecasts`.  Coins with fewer than
+    three prices get status ``too_short``.  ``run_id`` follows from coin, orders and
+    ``fit_ts``, so the same fit always has the same id.
+    """
+    _require_random_walk(order, seasonal_order)
+    ordered = Window.partitionBy("coin_id").orderBy("date")
+    rows = prices.select("coin_id", "date", clean_price("usd_price").alias("price")).withColumn("pos", F.row_number().over(ordered))
+    seen = F.when(F.col("price").isNotNull(), F.struct("pos", "price"))
+    before = F.last(seen, ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    change = F.pow(F.col("price") - F.col("before.price"), 2) / (F.col("pos") - F.col("before.pos"))
+    fits = rows.withColumn("before", before).groupBy("coin_id").agg(
+        F.count(F.lit(1)).alias("n_obs"), F.max("date").alias("last_date"), F.count("price").alias("n_prices"),
+        F.avg(change).alias("sigma2"), F.max(F.when(F.col("price").isNotNull(), F.struct("date", "price"))).alias("newest"),
+    )
+    fitted = F.col("n_prices") >= LEAST_PRICES
+    name = F.concat("coin_id", F.lit(model_name_suffix(order, seasonal_order)))
+    run_id = F.xxhash64(name, F.lit(fit_ts)).bitwiseAND(F.lit((1 << 63) - 1))
+    nothing, orders = F.array().cast("array<double>"), [F.array(*map(F.lit, o)) for o in (order, seasonal_order)]
+    values = {
+        "run_id": run_id, "model_name": name, "fit_ts": F.lit(fit_ts), "arima_order": orders[0], "seasonal_order": orders[1],
+        "method": F.when(fitted, "moments"), "status": F.when(fitted, "ok").otherwise("too_short"), "intercept": F.lit(None),
+        "sigma2": F.when(fitted, F.col("sigma2")), "recent_values": F.when(fitted, F.array("newest.price")),
+        **{column: F.when(fitted, nothing) for column in ("ar", "ma", "seasonal_ar", "seasonal_ma", "recent_errors")},
+    }
+    return fits.select(*[values.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in schemas.MODEL_FITS.fields])
+
+
 def forecast_errors(scored: DataFrame) -> DataFrame:
     """Per series: ``rmse`` over rows with an actual, and ``relative_rmse = rmse / mean(actual)``."""
     has_actual = (F.col("step") > 0) & F.col("actual").isNotNull() & F.col("forecast").isNotNull()
@@ -86,8 +125,7 @@ def forecast_errors(scored: DataFrame) -> DataFrame:
 def evaluate_holdout(prices: DataFrame, order: Sequence[int] = RANDOM_WALK, seasonal_order: Sequence[int] = NO_SEASON,
                      test_fraction: float = 0.2, alpha: float = 0.05, **names) -> tuple[DataFrame, DataFrame]:
     """(scores per series, forecast rows per test row) of a one-origin holdout evaluation of the random walk."""
-    if tuple(order) != RANDOM_WALK or tuple(seasonal_order) != NO_SEASON:
-        raise ValueError(f"only the random walk {RANDOM_WALK} without a season can be evaluated; use apply_forecaster for other models")
+    _require_random_walk(order, seasonal_order)
     rows = holdout_forecasts(prices, test_fraction, alpha, **names)
     return forecast_errors(rows), rows.where(F.col("step") > 0).select(
         "coin_id", "date", "step", F.lit("test").alias("split"), "actual", "forecast", "lower", "upper"

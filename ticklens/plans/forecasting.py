@@ -13,10 +13,15 @@ from ticklens.session import new_work_dir
 from ticklens.sources import read_model_fits, read_prices
 from ticklens.sources.registry import append_fits, fit_labels, read_registry
 
+
 def run_holdout_evaluation(spark: SparkSession, data_dir: str, order=(0, 1, 0), seasonal_order=(0, 0, 0, 0),
                            test_fraction: float = 0.2, alpha: float = 0.05) -> DataFrame:
-    """Fit all but the last fifth of each coin, forecast the tail from one origin, and score it."""
-    scores, _ = forecasting.evaluate_holdout(read_prices(spark, data_dir), order, seasonal_order, test_fraction, alpha)
+    """Fit all but the last fifth of each coin, forecast the tail from one origin, and score it.
+
+    The test rows are written to a table beside it; :func:`run_holdout_forecast_rows` returns them.
+    """
+    scores, rows = forecasting.evaluate_holdout(read_prices(spark, data_dir), order, seasonal_order, test_fraction, alpha)
+    rows.write.parquet(f"{new_work_dir(spark, 'holdout')}/forecast_rows")
     return scores
 
 

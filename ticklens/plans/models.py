@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticklens.operators import registry
 from ticklens.plans.ingest import upserted_prices
-from ticklens.sources import read_forecast_requests, read_model_fits, read_prices
+from ticklens.sources import read_forecast_requests, read_model_fits, read_prices, read_table
 
 # Day through which the registry forecast jobs run when no target is given.
 DEFAULT_TARGET = dt.date(2027, 1, 31)
@@ -37,6 +37,13 @@ def run_registry_forecast_intervals(spark: SparkSession, data_dir: str, target_d
     return registry.registry_forecast_intervals(read_model_fits(spark, data_dir), target_date, alpha)
 
 
+def run_registry_forecast_with_regressors(spark: SparkSession, data_dir: str, target_date=DEFAULT_TARGET) -> DataFrame:
+    """Forecasts of the models fitted with traded volume, given the volumes planned for the days ahead."""
+    return registry.forecast_with_regressors(
+        read_table(spark, data_dir, "volume_fits"), read_table(spark, data_dir, "volume_plans"), target_date
+    )
+
+
 def run_forecast_request_scoring(spark: SparkSession, data_dir: str, order=(1, 1, 1),
                                  seasonal_order=(0, 0, 0, 0)) -> DataFrame:
     """Every forecast request answered from the coin's newest model of the served orders."""
@@ -57,3 +64,8 @@ def run_model_backtest(spark: SparkSession, data_dir: str, horizon: int = 30) ->
     """Newest models scored against the prices that arrived after their training data."""
     actuals = upserted_prices(spark, data_dir, "backtest")
     return registry.backtest(read_model_fits(spark, data_dir), actuals, horizon)
+
+
+def run_serving_model_choice(spark: SparkSession, data_dir: str, horizon: int = 30) -> DataFrame:
+    """Per coin, the registered model that came closest to the prices that arrived since its training."""
+    return registry.choose_models(read_model_fits(spark, data_dir), upserted_prices(spark, data_dir, "choice"), horizon)

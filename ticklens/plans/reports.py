@@ -146,8 +146,14 @@ def load_training_data(prices: DataFrame, start_date=None, as_of=None) -> tuple[
 
 
 def run_training_data_load(spark: SparkSession, data_dir: str, start_date=None) -> DataFrame:
-    """Training history from the stored table after an exclusive start day; its warnings are a job of their own."""
-    return load_training_data(read_prices(spark, data_dir), start_date)[0]
+    """Training history from the stored table after an exclusive start day, sorted.
+
+    Its gap and staleness warnings are written to a report table beside it;
+    :func:`run_training_load_warnings` returns them.
+    """
+    history, warnings = load_training_data(read_prices(spark, data_dir), start_date)
+    warnings.write.parquet(f"{new_work_dir(spark, 'warnings')}/training_load_warnings")
+    return history
 
 
 def run_training_load_warnings(spark: SparkSession, data_dir: str, start_date=None, as_of=None) -> DataFrame:

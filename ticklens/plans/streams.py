@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ticklens.operators.ingest import read_quarantine
 from ticklens.plans.ingest import working_price_table
 from ticklens.session import new_work_dir
-from ticklens.sources import table_path
+from ticklens.sources import read_model_fits, table_path
 from ticklens.sources.price_table import read_price_table
+from ticklens.streaming import alerts
 from ticklens.streaming import ingest as live
 
 
@@ -73,3 +74,12 @@ def run_streaming_rebound_report(spark: SparkSession, data_dir: str) -> DataFram
         after_batch=lambda accepted, epoch, months: live.refresh_rebound_report(accepted.sparkSession, accepted, report),
     )
     return live.read_rebound_report(spark, report)
+
+
+def run_streaming_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing prices outside the bounds of their coin's newest registered model."""
+    work = new_work_dir(spark, "alerts")
+    alerts.stream_price_alerts(
+        spark, _landing(data_dir), read_model_fits(spark, data_dir), alerts_path=f"{work}/alerts", checkpoint=f"{work}/checkpoint"
+    )
+    return alerts.read_alerts(spark, f"{work}/alerts")

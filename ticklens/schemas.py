@@ -68,12 +68,30 @@ MODEL_FITS = T.StructType(
     ]
 )
 
+VOLUME_FITS = T.StructType(
+    [f for f in MODEL_FITS.fields if f.name not in ("method", "intercept")]
+    + [T.StructField("beta", T.DoubleType(), True), T.StructField("recent_volumes", _DOUBLES, True)]
+)
+
+VOLUME_PLANS = T.StructType(
+    [
+        T.StructField("coin_id", T.StringType(), False),
+        T.StructField("date", T.DateType(), False),
+        T.StructField("volume_usd", T.DoubleType(), True),
+    ]
+)
+
+READY_PRICES = T.StructType(PRICES.fields[:3])
+
 TABLES = {
     "coin_prices": PRICES,
     "coin_snapshots": SNAPSHOTS,
     "crawl_ranges": CRAWL_RANGES,
     "forecast_requests": FORECAST_REQUESTS,
     "model_fits": MODEL_FITS,
+    "volume_fits": VOLUME_FITS,
+    "volume_plans": VOLUME_PLANS,
+    "ready_prices": READY_PRICES,
 }
 
 PRICE_COLUMNS = ["coin_id", "date", "usd_price", "full_response", "ingest_seq"]

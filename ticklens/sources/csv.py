@@ -18,6 +18,8 @@ def read_prices_csv(spark: SparkSession, path: str, start_date=None) -> DataFram
     """
     raw = (
         spark.read.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
         .csv(path)
@@ -42,4 +44,6 @@ def write_prices_csv(prices: DataFrame, path: str, columns=("coin_id", "date", "
             for c in columns
         ]
     )
-    out.write.mode("errorifexists").option("header", True).option("nullValue", "").csv(path)
+    # Spaces around a coin's name belong to it.
+    exact = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    out.write.mode("errorifexists").options(header=True, nullValue="", **exact).csv(path)

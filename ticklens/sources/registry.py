@@ -17,6 +17,11 @@ def append_fits(fits: DataFrame, path: str) -> None:
     fits.select(*[F.col(f.name).cast(f.dataType) for f in schemas.MODEL_FITS.fields]).write.mode("append").parquet(path)
 
 
+def publish_fits(spark: SparkSession, fits: DataFrame, path: str) -> None:
+    """Append the fits whose ``run_id`` the registry doesn't hold yet, so publishing twice changes nothing."""
+    append_fits(fits.join(read_registry(spark, path).select("run_id"), "run_id", "left_anti"), path)
+
+
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
     """Every fit in the registry, with the registry schema."""
     if not fs.exists(spark, path):

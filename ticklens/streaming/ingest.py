@@ -46,7 +46,8 @@ def snapshot_stream(spark: SparkSession, landing: str, max_files_per_trigger: in
     return reader.parquet(landing)
 
 
-def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append"):
+def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append"):
+    """Hand every available micro-batch of ``stream`` to ``handler``, then stop; a failure is raised."""
     query = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(handler)
@@ -75,7 +76,7 @@ def stream_ingest(spark: SparkSession, landing: str, *, table_path: str, archive
         if after_batch is not None:
             after_batch(result.accepted, epoch, result.months_upserted)
 
-    _run(snapshot_stream(spark, landing, max_files_per_trigger), handle, checkpoint)
+    run_batches(snapshot_stream(spark, landing, max_files_per_trigger), handle, checkpoint)
 
 
 def stream_quarantine(spark: SparkSession, landing: str, *, quarantine_path: str, checkpoint: str,
@@ -85,7 +86,7 @@ def stream_quarantine(spark: SparkSession, landing: str, *, quarantine_path: str
     def handle(batch: DataFrame, epoch: int) -> None:
         quarantine_rejects(batch.sparkSession, rejected_rows(classify_snapshots(batch)), quarantine_path)
 
-    _run(snapshot_stream(spark, landing, max_files_per_trigger), handle, checkpoint)
+    run_batches(snapshot_stream(spark, landing, max_files_per_trigger), handle, checkpoint)
 
 
 LATEST = T.StructType(
@@ -126,7 +127,7 @@ def stream_latest_price(spark: SparkSession, landing: str, *, latest_path: str,
         )
         NEWEST_PRICES.merge(batch.sparkSession, latest_path, rows)
 
-    _run(newest, handle, checkpoint, output_mode="update")
+    run_batches(newest, handle, checkpoint, output_mode="update")
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
