@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -97,6 +98,21 @@ def test_divergence_rejects_what_no_language_looks_like(spark):
     assert set(kept) == set(range(12))
 
 
+def test_other_languages_are_judged_by_themselves_or_not_at_all(spark):
+    pick = random.Random(8)
+    common = "the of and to in a is that for it".split()
+    english = [" ".join(w for pair in zip(sentence(200, i).split(), itertools.cycle(common)) for w in pair) for i in range(12)]
+    word = lambda letters: "".join(pick.choices(letters, k=pick.randint(2, 9)))
+    text = lambda letters: " ".join(word(letters) for _ in range(400))
+    # Made-up words in the letters of Russian, Japanese and Polish; only Russian has enough texts for a reference.
+    russian = [text("абвгдежзиклмнопрст") for _ in range(60)] + [" ".join("7#" * 3 for _ in range(40)) + text("0123456789|") ]
+    others = [("ja", text("あいうえおかきくけこ")), ("pl", text("abcdefghijklmnoprstuwyząęłó")), (None, russian[0])]
+    rows_ = [("en", t) for t in english] + [("ru", t) for t in russian] + others
+    frame = spark.createDataFrame([(i, t, lang, "s", 0) for i, (lang, t) in enumerate(rows_)], DOCS)
+    kept = rows(divergence.good_documents(frame), "doc_id")
+    assert set(range(len(rows_))) - set(kept) == {12 + 60}
+
+
 def test_jensen_shannon_distance(spark):
     p, q = [0.5, 0.5, 0.0], [0.1, 0.4, 0.5]
     middle = [(a + b) / 2 for a, b in zip(p, q)]
@@ -182,6 +198,44 @@ def test_decontamination_finds_copies_within_the_edit_budget(spark):
     assert decontamination.contaminated(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_passages_count_word_by_word(spark):
+    texts = ["He said: Bake a big cake!", "Rebake a big cake", "bake a bigcake", "bake a big pie"]
+    benchmark = spark.createDataFrame([(1, "bake a big cake")], "item_id bigint, text string")
+    found = decontamination.contaminated(documents(spark, texts), benchmark).collect()
+    assert [(r.doc_id, r.edits) for r in found] == [(0, 0)]
+
+
+@pytest.mark.parametrize("diagonals", [1, 40, 1 << 16])
+def test_passages_in_repetitive_texts_match_a_plain_search(monkeypatch, diagonals):
+    monkeypatch.setattr(decontamination, "MOST_DIAGONALS", diagonals)
+    monkeypatch.setattr(decontamination, "SLICE_PAIRS", 500)
+    pick = random.Random(6)
+    passages = ["0" * 60 + "end" + "0" * 20, "ab" * 40, "ab" * 20 + "c" + "ab" * 20, sentence(20, 3)]
+    index = decontamination.index_passages(list(enumerate(passages)))
+    for _ in range(40):
+        text = "".join(pick.choice(["0" * 30, "ab" * 15, "c", "end", passages[pick.randrange(4)]]) for _ in range(6))
+        at = pick.randrange(len(text))
+        text = decontamination.normalised(text[:at] + "x" + text[at + 1 :])
+        grams = decontamination._grams(text)
+        found = blocks.places_in(grams, index.grams)
+        expected = {}
+        for i, passage in enumerate(index.texts):
+            best = decontamination.edit_distance(passage, b"\xff" * len(passage) + text, len(passage) + len(text) + 1)
+            if best <= index.edits[i]:
+                expected[i] = best
+        at = np.flatnonzero(found >= 0)
+        assert (decontamination.matches(text, index, at, found[at]) if len(at) else {}) == expected
+
+
+def test_a_megabyte_of_one_character_takes_seconds():
+    index = decontamination.index_passages([(1, "0" * 200 + " and a few words")])
+    text = b"0" * 1_000_000
+    found = blocks.places_in(decontamination._grams(text), index.grams)
+    start = time.monotonic()
+    assert decontamination.matches(text, index, np.arange(len(found)), found) == {}
+    assert time.monotonic() - start < 30
+
+
 def test_banded_alignment_is_the_edit_distance():
     pick = random.Random(4)
     for _ in range(200):

@@ -9,6 +9,7 @@ reach the bound are kept, and a banded alignment confirms the edit distance.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,11 +25,16 @@ from ticklens.session import ship_package
 Q = 12
 #: Edits allowed for each byte of a passage.
 EDIT_RATE = 0.05
-#: Passages with fewer letters and digits are too common to prove copying and are never reported.
-LEAST_PASSAGE = 24
+#: Passages with fewer letters and digits, a word or two, are too common to prove copying and are never reported.
+LEAST_PASSAGE = 12
+#: Passages with fewer letters and digits must be found word by word, without any edit.
+SHORT_PASSAGE = 24
+#: Pairs of places of shared grams that are counted at once, and diagonals that are aligned at once.
+SLICE_PAIRS, MOST_DIAGONALS = 1 << 21, 1 << 16
 #: Passages are compared in groups of about so many bytes, each of which is sent to all tasks.
 GROUP_BYTES = 16 << 20
 
+_WORD = re.compile(r"[^\W_]+")
 _DROPPED = bytes(b for b in range(128) if not chr(b).isalnum())
 
 
@@ -51,6 +57,7 @@ class Passages(NamedTuple):
     """Passages and an index of their grams."""
 
     ids: list[int]
+    words: list[str | None]  # of short passages
     texts: list[bytes]
     edits: np.ndarray  # allowed for each passage
     bounds: np.ndarray  # shared grams that a band needs
@@ -62,7 +69,10 @@ class Passages(NamedTuple):
 
 
 def index_passages(items: list[tuple[int, str]]) -> Passages:
-    kept = [(i, text) for i, text in ((i, normalised(t)) for i, t in items) if len(text) >= LEAST_PASSAGE]
+    kept = [(i, normalised(text)) for i, text in items]
+    words = [word_line(text) if len(short) < SHORT_PASSAGE else None for (_, short), (_, text) in zip(kept, items)]
+    words = [line for line, (_, text) in zip(words, kept) if len(text) >= LEAST_PASSAGE]
+    kept = [(i, text) for i, text in kept if len(text) >= LEAST_PASSAGE]
     lengths = np.array([len(text) for _, text in kept], np.int64)
     edits = np.minimum((lengths * EDIT_RATE).astype(np.int64), (lengths - Q) // Q)
     hashes = [_grams(text) for _, text in kept]
@@ -73,6 +83,7 @@ def index_passages(items: list[tuple[int, str]]) -> Passages:
     seen[every >> np.uint64(42)] = True
     return Passages(
         [i for i, _ in kept],
+        words,
         [text for _, text in kept],
         edits,
         lengths - Q + 1 - edits * Q,
@@ -90,37 +101,69 @@ def edit_distance(passage: bytes, region: bytes, width: int) -> int:
     Only the first ``width`` diagonals are followed, so the region starts where
     the passage may start at the earliest.
     """
-    far = len(passage) + 1
-    steps = np.arange(width)
+    far = np.int32(len(passage) + 1)
+    steps = np.arange(width, dtype=np.int32)
     target = np.full(len(passage) + width, -1, np.int16)
     target[: len(region)] = np.frombuffer(region, np.uint8)[: len(target)]
-    row = np.zeros(width, np.int64)
+    row = np.zeros(width, np.int32)
     for i, byte in enumerate(passage):
         row = np.minimum(row + (target[i : i + width] != byte), np.r_[row[1:], far] + 1)
         row = np.minimum.accumulate(row - steps) + steps
     return int(row.min())
 
 
+def shared_grams(passages: Passages, places: np.ndarray, found: np.ndarray, shift: int) -> tuple[np.ndarray, ...]:
+    """Passage, band and number of shared grams for every band of diagonals that shares any.
+
+    Bands are two strides wide and start at every stride, so that k + 1 neighbouring
+    diagonals fit into one.  A text that repeats a gram which a passage repeats too has very
+    many pairs of places, so these are counted slice by slice.
+    """
+    counts = passages.first[found + 1] - passages.first[found]
+    ends = np.cumsum(counts)
+    cuts = np.unique(np.r_[0, np.searchsorted(ends, np.arange(SLICE_PAIRS, ends[-1], SLICE_PAIRS)), len(found)])
+    n_bands = int(places[-1]) + shift + 2
+    keys, shared = [], []
+    for first, last in zip(cuts[:-1], cuts[1:]):
+        n = counts[first:last]
+        rows = np.repeat(passages.first[found[first:last]] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        item = passages.items[rows]
+        diagonal = np.repeat(places[first:last], n) - passages.offsets[rows] + shift
+        key = item * n_bands + diagonal // (passages.edits[item] + 1)
+        key = np.concatenate([key, key - 1])
+        low = key.min()
+        if key.max() - low < 8 * len(key):
+            times = np.bincount(key - low)
+            keys.append(np.flatnonzero(times) + low)
+            shared.append(times[times > 0])
+        else:
+            some, times = np.unique(key, return_counts=True)
+            keys.append(some), shared.append(times)
+    keys, place = np.unique(np.concatenate(keys), return_inverse=True)
+    shared = np.bincount(place, np.concatenate(shared)).astype(np.int64)
+    return keys // n_bands, keys % n_bands, shared
+
+
 def matches(text: bytes, passages: Passages, places: np.ndarray, found: np.ndarray) -> dict[int, int]:
     """Fewest edits of every passage in ``text``; ``places`` holds known grams, ``found`` which ones."""
-    counts = passages.first[found + 1] - passages.first[found]
-    rows = np.repeat(passages.first[found] - np.r_[0, np.cumsum(counts)[:-1]], counts) + np.arange(counts.sum())
-    item = passages.items[rows]
-    diagonal = np.repeat(places, counts) - passages.offsets[rows] + len(text) + max(map(len, passages.texts))
-    stride = passages.edits[item] + 1
-    band = diagonal // stride
     shift = len(text) + max(map(len, passages.texts))
-    # Bands are two strides wide and start at every stride, so that k + 1 neighbouring diagonals fit into one.
-    keys, shared = np.unique(
-        np.concatenate([np.stack([item, band], 1), np.stack([item, band - 1], 1)]), axis=0, return_counts=True
-    )
+    item, band, shared = shared_grams(passages, places, found, shift)
+    enough = shared >= passages.bounds[item]
+    item, band = item[enough], band[enough]
+    # Neighbouring bands of a passage are aligned together, up to a bounded number of diagonals.
+    most = np.maximum(MOST_DIAGONALS // (passages.edits[item] + 1), 1)
+    new = np.r_[True, (item[1:] != item[:-1]) | (band[1:] != band[:-1] + 1)]
+    starts = np.flatnonzero(new)
+    within = np.arange(len(item)) - np.repeat(starts, np.diff(np.r_[starts, len(item)])) if len(item) else item
+    starts = np.flatnonzero(within % most == 0)
     best: dict[int, int] = {}
-    for (i, b), n in zip(keys.tolist(), shared.tolist(), strict=True):
-        if n < passages.bounds[i] or best.get(i) == 0:
+    for first, last in zip(starts, np.r_[starts[1:], len(item)] - 1):
+        i = int(item[first])
+        if best.get(i) == 0:
             continue
         passage, edits = passages.texts[i], int(passages.edits[i])
-        width = 2 * (edits + 1)
-        start = b * (edits + 1) - shift
+        width = int(band[last] - band[first] + 2) * (edits + 1)
+        start = int(band[first]) * (edits + 1) - shift
         region = text[max(0, start) : start + width + len(passage)]
         if passage in region:
             best[i] = 0
@@ -132,6 +175,11 @@ def matches(text: bytes, passages: Passages, places: np.ndarray, found: np.ndarr
     return best
 
 
+def word_line(text: str) -> str:
+    """The words of a text in lower case, one space around each."""
+    return f" {' '.join(_WORD.findall(text.lower()))} "
+
+
 def _search(shared):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passages: Passages = shared.value
@@ -150,6 +198,8 @@ def _search(shared):
                 for i in np.flatnonzero(np.diff(cuts) >= passages.bounds.min()):
                     part = slice(cuts[i], cuts[i + 1])
                     for item, distance in matches(cleaned[i], passages, at[part] - starts[i], found[part]).items():
+                        if passages.words[item] and passages.words[item] not in word_line(texts[first + i]):
+                            continue
                         ids.append(doc_ids[first + i]), items.append(passages.ids[item]), edits.append(distance)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(items, pa.int64()), pa.array(edits, pa.int64())],
@@ -164,7 +214,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``edits`` is the distance between the passage and its closest copy in the
     document, at most a twentieth of the passage's letters and digits.  Null and
-    empty texts match nothing, nor do passages below ``LEAST_PASSAGE``.  Equal
+    empty texts match nothing, nor do passages below ``LEAST_PASSAGE`` letters and digits.
+    Those below ``SHORT_PASSAGE`` must occur word by word.  Equal
     rows are given once; other columns are ignored.  The benchmark is sent to
     the tasks in groups of bounded size, with one pass over the documents each.
     """

@@ -6,6 +6,10 @@ over the corpus, language by language, so up to half of the documents may be jun
 without moving them far.  A document is kept when its Jensen-Shannon distance to
 the nearest reference is small in both.  Short texts have uneven histograms, so
 each is judged from a least length only.
+
+Common words are known for a few languages.  Texts in others are judged by the character
+classes of their own language, once the corpus holds enough of it, and never against
+another language; until then, only the rules without references apply to them.
 """
 
 from __future__ import annotations
@@ -27,6 +31,10 @@ COMMON_WORDS = {
 }
 _WORDS = sorted({word for listed in COMMON_WORDS.values() for word in listed.split()})
 
+#: Another language has a reference from so many long documents on, and from this share of all of them, which
+#: bounds the number of references.
+LEAST_DOCUMENTS, LEAST_SHARE = 50, 0.001
+
 #: Texts with fewer characters or words are not judged by the histogram concerned.
 LEAST_CHARS, LEAST_WORDS = 400, 150
 #: Largest distances, from 0 (equal) to 1 (nothing in common), of kept documents.
@@ -137,38 +145,57 @@ References = dict[str, tuple[list[float], list[float]]]
 
 
 def learn_references(measured: DataFrame) -> References:
-    """The median shares of each language in ``COMMON_WORDS``, over all its documents that are long enough.
+    """The median shares of each language, over all its documents that are long enough.
 
-    One row for each of these languages comes back to the driver, so four at most.
+    One row for each language in ``COMMON_WORDS`` and for each other that is frequent enough
+    comes back to the driver, at most a thousand.
     """
     shares = measured.where(
-        F.col("lang").isin(list(COMMON_WORDS))
+        F.col("lang").isNotNull()
         & (F.col("word_chars") >= LEAST_CHARS)
         & (F.col("n_words") >= LEAST_WORDS)
         & (F.col("row_number_") >= 0)
     ).select("lang", _class_shares().alias("classes"), _word_shares().alias("words"))
     medians = lambda name, n: F.array(*(F.percentile_approx(F.col(name)[i], 0.5, 1000) for i in range(n)))
-    rows = shares.groupBy("lang").agg(medians("classes", 6).alias("classes"), medians("words", len(_WORDS) + 1).alias("words"))
+    by_lang = shares.groupBy("lang").agg(
+        F.count("*").alias("n"), medians("classes", 6).alias("classes"), medians("words", len(_WORDS) + 1).alias("words")
+    )
+    frequent = (F.col("n") >= LEAST_DOCUMENTS) & (F.col("n") >= LEAST_SHARE * F.col("total"))
+    rows = by_lang.withColumn("total", F.expr("sum(n) OVER ()")).where(F.col("lang").isin(list(COMMON_WORDS)) | frequent)
     even = lambda values: [value / (sum(values) or 1) for value in values]
     return {row.lang: (even(row.classes), even(row.words)) for row in rows.collect()}
 
 
-def distance(shares: Column, reference: Sequence[float]) -> Column:
+def distance(shares: Column, reference: Sequence[float] | Column) -> Column:
     """Jensen-Shannon distance (base 2) of two histograms of shares."""
     part = lambda p, q: F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
-    terms = F.zip_with(shares, F.lit(list(reference)), lambda p, q: part(p, q) + part(q, p))
+    reference = reference if isinstance(reference, Column) else F.lit(list(reference))
+    terms = F.zip_with(shares, reference, lambda p, q: part(p, q) + part(q, p))
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) / 2))
 
 
 def _nearest(shares: Column, references: References, k: int, most: float) -> Column:
-    """The distance to the document's own language if it is small enough, else to the nearest one."""
+    """The distance to the document's own language if it is small enough, else to the nearest one with common words.
 
-    def measured(shares: Column) -> Column:
-        own = F.coalesce(*(F.when(F.col("lang") == lang, distance(shares, r[k])) for lang, r in references.items()))
-        every = F.least(F.lit(1.0), *(distance(shares, r[k]) for r in references.values()))
-        return bind(own, lambda own: F.when(own <= most, own).otherwise(every))
+    For a language without common words, only its own character classes count.
+    """
+    known = {lang: r[k] for lang, r in references.items() if lang in COMMON_WORDS}
+    others = {lang: r[k] for lang, r in references.items() if lang not in COMMON_WORDS}
 
-    return bind(shares, measured) if references else F.lit(None).cast("double")
+    def measured(shares: Column) -> Column:
+        result = F.lit(None).cast("double")
+        if known:
+            own = F.coalesce(*(F.when(F.col("lang") == lang, distance(shares, r)) for lang, r in known.items()))
+            every = F.least(F.lit(1.0), *(distance(shares, r) for r in known.values()))
+            nearest = bind(own, lambda own: F.when(own <= most, own).otherwise(every))
+            result = F.when(F.col("lang").isin(list(COMMON_WORDS)), nearest)
+        if others and k == 0:
+            listed = F.create_map(*(F.lit(x) for pair in others.items() for x in pair))
+            reference = F.try_element_at(listed, F.col("lang"))
+            result = F.coalesce(result, F.when(F.col("lang").isin(list(others)), distance(shares, reference)))
+        return result
+
+    return bind(shares, measured)
 
 
 def judge(measured: DataFrame, references: References) -> DataFrame:
