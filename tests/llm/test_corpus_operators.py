@@ -313,6 +313,23 @@ def test_surrogates_follow_a_name_through_a_text(spark):
     assert got[3][0].startswith(texts[3][:-19]) and got[3][1] == 1
 
 
+def test_a_given_name_keeps_its_gender_when_used_alone(spark):
+    texts = ["Mrs Emma Stone came.", "Mrs Emma came."]  # made-up people
+    got = rows(surrogates.replace_personal_data(documents(spark, texts), "key"), "doc_id", "text")
+    first = got[0][0].split()[1]
+    assert first == got[1][0].split()[1] and first.startswith(surrogates.GIVEN_NAMES["f", "latin"])
+
+
+def test_surrogates_grow_and_then_run_out(spark, monkeypatch):
+    names = spark.createDataFrame([("family latin", f"Name{i}") for i in range(40)], "kind string, entity string")
+    monkeypatch.setattr(surrogates, "SYLLABLES", {"latin": "ba " * 15 + "be", "cyrillic": "ба " * 16})
+    found = [r.surrogate for r in surrogates.assign_surrogates(names, "key").collect()]
+    assert len(set(found)) == 40 and max(map(len, found)) > 12
+    monkeypatch.setattr(surrogates, "MOST_ATTEMPTS", 2)
+    with pytest.raises(ValueError, match="family latin"):
+        surrogates.assign_surrogates(names, "key")
+
+
 def test_surrogates_never_coincide(spark):
     # Seven-digit numbers with one first digit: many first choices coincide.
     entities = spark.range(3000).select(F.lit("phone").alias("kind"), (F.col("id") * 7 + 1000000).cast("string").alias("entity"))
@@ -421,6 +438,18 @@ def test_budget_is_met_exactly_where_possible():
     assert (np.array([3, 5]) * mixture.fit_budget(np.array([3, 5]), np.array([4, 4]), 16)).sum() == 16
 
 
+def test_budgets_are_met_as_closely_as_possible():
+    pick = np.random.default_rng(2)
+    for _ in range(300):
+        sizes = np.unique(pick.integers(1, 60, 6))
+        counts = pick.integers(1, 5, len(sizes))
+        budget = int(pick.integers(0, (sizes * counts).sum()))
+        sums = {0}
+        for size, count in zip(sizes.tolist(), counts.tolist()):
+            sums = {s + size * n for s in sums for n in range(count + 1)}
+        assert (sizes * mixture.fit_budget(sizes, counts, budget)).sum() == max(s for s in sums if s <= budget)
+
+
 def test_targets_are_capped_and_shared_again(spark):
     totals = spark.createDataFrame([("a", 1), ("b", 100), ("c", 200), (None, 300), ("0", 0)], "source string, source_size bigint")
     got = {r.source: r.target for r in mixture.source_targets(totals).collect()}

@@ -51,9 +51,11 @@ def source_targets(totals: DataFrame, weights: Sequence[int] = (1, 2, 3)) -> Dat
 def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each size to take so that their sizes sum to ``budget``, or to the closest sum below it.
 
-    ``budget`` is below the sum of all sizes.
+    ``budget`` is below the sum of all sizes.  Its last ``EXACT_WORDS`` are free for any
+    choice of documents; what lies before them is taken from all sizes alike.
     """
-    taken = (counts * (budget / max(1, int((sizes * counts).sum())))).astype(np.int64)
+    alike = max(0, budget - EXACT_WORDS)
+    taken = (counts * (alike / max(1, int((sizes * counts).sum())))).astype(np.int64)
     left = budget - int((sizes * taken).sum())
     order = [i for i in np.argsort(-sizes) if sizes[i]]
     for i in order:

@@ -39,6 +39,9 @@ SYLLABLES = {
     "cyrillic": "ба бе бо да де до ка ке ко ла ле ло ма ме мо на",
 }
 
+#: Attempts after which surrogates get longer, and after which none is expected any more.
+USUAL_ATTEMPTS, MOST_ATTEMPTS = 8, 50
+
 _EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 _IP = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
 _PHONE = r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{1,5}\)[ -]?)?\d{2,5}(?:[ -]?\d{2,5}){1,4}(?!\d)"
@@ -90,24 +93,26 @@ def _is_name(kind: Column) -> Column:
     return kind.rlike("^(?:given|family) ")
 
 
-def _surrogate(kind: Column, entity: Column, key: str, attempt: Column) -> Column:
+def _surrogate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
     """A replacement for an entity; each attempt gives another one."""
-    digest = F.sha2(F.concat_ws("\n", F.lit(key), kind, entity, attempt.cast("string")), 256)
-    # After many attempts a number's own length has no free value left, and digits are added.
-    longer = F.length(entity) + F.greatest(F.lit(0), attempt - 8)
+    digest = F.sha2(F.concat_ws("\n", F.lit(key), kind, entity, F.lit(str(attempt))), 256)
+    # After many attempts the free values of a kind are scarce, so digits, syllables or networks are added.
+    more = max(0, attempt - USUAL_ATTEMPTS)
+    longer = F.length(entity) + more
     number = F.concat(F.substring(entity, 1, 1), F.substring(F.translate(digest, "abcdef", "012345"), F.lit(2), longer - 1))
     byte = lambda i: F.conv(F.substring(digest, i, 2), 16, 10)
+    network = (F.lit(240) + F.conv(F.substring(digest, 7, 1), 16, 10).cast("int")).cast("string") if more else F.lit("10")
     result = F.when(kind == "email", F.concat(F.lit("user."), F.substring(digest, 1, 16), F.lit("@example.org")))
-    result = result.when(kind == "ip", F.concat_ws(".", F.lit("10"), byte(1), byte(3), byte(5)))
+    result = result.when(kind == "ip", F.concat_ws(".", network, byte(1), byte(3), byte(5)))
     pick = lambda i: F.conv(F.substring(digest, i, 1), 16, 10).cast("int")
     spoken = lambda script, first, last: F.concat(
         *(F.get(F.lit(SYLLABLES[script].split()), pick(i)) for i in range(first, last))
     )
     for script in SYLLABLES:
-        result = result.when(kind == f"family {script}", F.initcap(spoken(script, 2, 8)))
+        result = result.when(kind == f"family {script}", F.initcap(spoken(script, 2, 8 + more)))
     for (gender, script), names in GIVEN_NAMES.items():
         given = F.get(F.lit(list(names)), pick(1) % len(names))
-        result = result.when(kind == f"given {gender} {script}", F.concat(given, spoken(script, 2, 6)))
+        result = result.when(kind == f"given {gender} {script}", F.concat(given, spoken(script, 2, 6 + more)))
     return result.otherwise(number)
 
 
@@ -115,13 +120,14 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """(kind, entity, surrogate) for distinct (kind, entity) rows, all surrogates of a kind being different.
 
     Where several entities claim one surrogate the smallest keeps it, and the
-    others try again; no surrogate is a real entity.
+    others try again; no surrogate is a real entity.  Addresses of networks are
+    the only kind that can run out, and then this fails.
     """
     entities = entities.select("kind", "entity").distinct().checkpoint()
     real = entities.withColumnRenamed("entity", "surrogate")
     waiting, settled, attempt = entities, [], 0
     while True:
-        claims = waiting.withColumn("surrogate", _surrogate(F.col("kind"), F.col("entity"), key, F.lit(attempt)))
+        claims = waiting.withColumn("surrogate", _surrogate(F.col("kind"), F.col("entity"), key, attempt))
         free = claims
         for taken in (real, *(done.select("kind", "surrogate") for done in settled)):
             free = free.join(taken, ["kind", "surrogate"], "left_anti")
@@ -131,6 +137,9 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         if waiting.isEmpty():
             return reduce(DataFrame.unionByName, settled)
         attempt += 1
+        if attempt == MOST_ATTEMPTS:
+            kinds = ", ".join(row.kind for row in waiting.select("kind").distinct().collect())
+            raise ValueError(f"too many distinct entities: no surrogates are left for {kinds}")
 
 
 def _interleave(pieces: Column, between: Column) -> Column:
@@ -176,8 +185,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .withColumn("group", F.when(_is_name(F.col("kind")), "name").otherwise(F.col("kind")))
         .checkpoint()
     )
-    # A name may be a given name here and a family name there; it has one surrogate all the same.
-    entities = parts.groupBy("group", "entity").agg(F.min("kind").alias("kind"))
+    # A name may be a given name here and, used alone, a family name there.  It has one surrogate all the same,
+    # that of a given name, which keeps the gender.
+    entities = parts.groupBy("group", "entity").agg(F.max("kind").alias("kind"))
     surrogates = assign_surrogates(entities, key).withColumn(
         "group", F.when(_is_name(F.col("kind")), "name").otherwise(F.col("kind"))
     )
