@@ -38,14 +38,14 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents of the mix, with ``copies``, the number of times that each is taken."""
+    """Documents of the mix, with ``copies``, the number of times that each is taken; a column of that name is replaced."""
     taken = (
         mixture.mix(docs)
         .where("taken > 0")
         .groupBy("doc_id")
         .agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("copies"))
     )
-    return docs.join(taken, "doc_id")
+    return docs.drop("copies").join(taken, "doc_id")
 
 
 STAGES = [
