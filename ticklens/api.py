@@ -17,6 +17,7 @@ from ticklens.operators.forecasting import (
     Forecaster,
     apply_forecaster,
     evaluate_holdout,
+    fit_random_walk,
     forecast_errors,
     holdout_forecasts,
 )
@@ -24,7 +25,7 @@ from ticklens.operators.ingest import ingest_snapshots as ingest
 from ticklens.operators.ingest import quarantine_rejects, read_quarantine, refresh_price_table
 from ticklens.operators.quality import backfill_request_plan, coin_quality_report, gap_report, stale_series
 from ticklens.operators.quotes import market_quotes
-from ticklens.operators.registry import backtest, latest_models, registry_forecast, request_status_summary
+from ticklens.operators.registry import backtest, choose_models, forecast_with_regressors, latest_models, registry_forecast, request_status_summary
 from ticklens.operators.registry import forecast_models as forecast
 from ticklens.operators.registry import score_requests as predict_requests
 from ticklens.operators.registry import stale_model_report
@@ -58,14 +59,16 @@ from ticklens.operators.snapshots import (
     parse_snapshots,
     snapshot_rejects,
 )
+from ticklens.operators.training_set import season_lengths, training_set
 from ticklens.sources.archive import archive_prices as archive_json
 from ticklens.sources.archive import read_archive
 from ticklens.sources.csv import read_prices_csv, write_prices_csv
-from ticklens.sources.price_table import merge_prices, read_price_table, upsert_prices
+from ticklens.sources.price_table import merge_prices, read_price_table, start_price_table, upsert_prices
 from ticklens.sources.registry import append_fits as save_models
-from ticklens.sources.registry import fit_labels, read_registry
+from ticklens.sources.registry import fit_labels, publish_fits, read_registry
 from ticklens.sources.sql import sql_query
-from ticklens.sources.tables import read_prices, read_prices_table, read_snapshots
+from ticklens.sources.tables import day_ranges, read_prices, read_prices_table, read_snapshots
+from ticklens.streaming.alerts import price_alerts, stream_price_alerts
 from ticklens.streaming.ingest import stream_ingest as ingest_incremental
 from ticklens.streaming.ingest import stream_latest_price, stream_quarantine
 
