@@ -25,7 +25,7 @@ from ticklens.functions.values import clean_price
 from ticklens.operators.snapshots import classify_snapshots, rejected_rows, ACCEPTED
 from ticklens.sources import fs
 from ticklens.sources.partitioned import KeyedTable
-from ticklens.sources.price_table import read_months, read_price_table
+from ticklens.sources.price_table import read_months
 
 # Shards of the per-coin tables: a micro-batch reads and rewrites only the shards of the coins it touched.
 REPORT_SHARDS = 64
