@@ -19,6 +19,7 @@ JOBS = {
     "invalid_crawl_ranges": ingest.run_invalid_crawl_ranges,
     "holdout_forecast_rows": forecasting.run_holdout_forecast_rows,
     "monthly_average_report": reports.run_monthly_average_report,
+    "market_follow_report": reports.run_market_follow_report,
     "year_overlay": reports.run_year_overlay,
     "user_sql_query": reports.run_user_sql_query,
     "stale_series": partial(reports.run_stale_series, as_of="2025-01-01"),

@@ -23,6 +23,7 @@ from ticklens.operators.forecasting import (
 )
 from ticklens.operators.ingest import ingest_snapshots as ingest
 from ticklens.operators.ingest import quarantine_rejects, read_quarantine, refresh_price_table
+from ticklens.operators.market import market_changes, market_follow
 from ticklens.operators.quality import backfill_request_plan, coin_quality_report, gap_report, stale_series
 from ticklens.operators.quotes import market_quotes
 from ticklens.operators.registry import backtest, choose_models, forecast_with_regressors, latest_models, registry_forecast, request_status_summary
@@ -51,6 +52,8 @@ from ticklens.operators.series import (
     since,
     year_overlay,
 )
+from ticklens.operators.shared_forecaster import forecast_next_day, with_earlier_changes
+from ticklens.operators.shared_forecaster import train as train_shared_forecaster
 from ticklens.operators.snapshots import (
     classify_snapshots,
     correction_audit,

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklens.operators import forecasting
+from ticklens.operators import forecasting, shared_forecaster
 from ticklens.plans.reports import newest_date
 from ticklens.session import new_work_dir
-from ticklens.sources import read_model_fits, read_prices
+from ticklens.sources import read_model_fits, read_prices, read_table
 from ticklens.sources.registry import append_fits, fit_labels, read_registry
 
 
@@ -60,3 +61,12 @@ def run_model_registry_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_labels(batch).join(copies, "run_id", "left").select(
         "run_id", "model_name", "fit_label", "file_name", "copies"
     )
+
+
+def run_shared_forecaster_training(spark: SparkSession, data_dir: str, path: str | None = None,
+                                   test_fraction: float = 0.2) -> DataFrame:
+    """Train one forecaster on all training series, save it at ``path``, and forecast each held-out day with the saved model."""
+    path = path or f"{new_work_dir(spark, 'forecaster')}/shared_forecaster"
+    rows = shared_forecaster.with_earlier_changes(read_table(spark, data_dir, "ready_prices"), test_fraction)
+    shared_forecaster.train(rows).save(path)
+    return shared_forecaster.forecast_next_day(PipelineModel.load(path), rows.where("split = 'test'"))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklens.operators import quality, reports, series
+from ticklens.operators import market, quality, reports, series
 from ticklens.session import new_work_dir
 from ticklens.sources import read_prices, sql_query
 
@@ -56,6 +56,11 @@ def run_rebound_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rebound_summary(read_prices(spark, data_dir))
 
 
+def run_market_follow_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each coin's daily price changes follow the whole market, weighted by market cap."""
+    return market.market_follow(read_prices(spark, data_dir))
+
+
 def run_monthly_average_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average price of every coin in every calendar month it has rows."""
     return reports.monthly_average(read_prices(spark, data_dir))
