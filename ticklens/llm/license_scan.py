@@ -7,15 +7,18 @@ the given share of the template's words, and among them those that name the
 license, without which the wording fits other licenses too.  Template words are ordered by their
 frequency over the whole corpus, rarest first.  A block that misses more than the
 allowed number of words misses at least one of any longer prefix, so only blocks
-around one of a template's first words are looked at.  This never loses a block
-that meets the threshold.
+around one of a template's first words are looked at.  In the common order, words
+of no template come before all others.  So a block shares at most as many words as
+it has from its first template word on, and is left out where these are too few, as
+is a text with fewer words than needed.  None of this loses a block that meets the
+threshold.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -99,24 +102,33 @@ def ordered_templates(docs: DataFrame, templates=TEMPLATES, threshold: float = 0
 
 
 def containments(words: list[bytes], templates: list[Template]) -> Iterator[tuple[float, int, str, int, int]]:
-    """Containment, size, label, start and end of every block that contains its template well enough."""
+    """Containment, size, label, start and end of every block that contains its template well enough.
+
+    Blocks start and end with a word of the template; others have the same words as one of these.
+    """
     marks = frozenset().union(*(template.prefix for template in templates))
     marked = [(at, word) for at, word in enumerate(words) if word in marks]
     for template in templates:
+        if len(words) < template.needed:
+            continue  # length filter
         known, following = frozenset(template.words), 0
         for at, word in marked:
             if word not in template.prefix:
                 continue
-            for start in range(max(following, at - template.length + 1), at + 1):
-                if words[start] not in known:
-                    continue  # the next block has the same words of the template
-                end = min(start + template.length, len(words))
+            first = max(following, at - template.length + 1)
+            places = [i for i in range(first, min(at + template.length, len(words))) if words[i] in known]
+            following = at + 1
+            for n, start in enumerate(places):
+                # Positional filter: what follows the start bounds the words that can be shared.
+                if start > at or len(places) - n < template.needed:
+                    break
+                after = bisect_left(places, start + template.length)
+                if after - n < template.needed:
+                    continue
+                end = places[after - 1] + 1
                 shared = known.intersection(words[start:end])
                 if len(shared) >= template.needed and template.names <= shared:
-                    while words[end - 1] not in known:
-                        end -= 1
                     yield len(shared) / len(known), len(known), template.label, start, end
-            following = at + 1
 
 
 def notices(words: list[bytes], templates: list[Template]) -> Iterator[tuple[float, str]]:
