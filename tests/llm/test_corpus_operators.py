@@ -164,13 +164,43 @@ def test_large_bands_are_compared_in_blocks(spark, monkeypatch):
     texts = [sentence(60, i // 2) + (" end" if i % 2 else "") for i in range(40)]
     frame = documents(spark, texts).select("doc_id", "text")
     # Alike texts share most of their bands; each pair is to be found once, whatever its blocks.
-    band = near_duplicates.sketches(frame).select(F.explode("bands").alias("band"), "doc_id").selectExpr(
+    sketched = near_duplicates.sketches(frame)
+    known = sketched.select("doc_id", F.struct("n_shingles", "bits").alias("known"))
+    band = sketched.select(F.explode("bands").alias("band"), "doc_id").selectExpr(
         "band", "doc_id AS id", "doc_id AS component", "40L AS n"
     )
-    found = sorted(tuple(row) for row in near_duplicates.compare_blocks(band, frame, 80).collect())
+    found = sorted(tuple(row) for row in near_duplicates.compare_blocks(band, frame, known, 80).collect())
     assert found == [(i, i + 1) for i in range(0, 40, 2)]
 
 
+def test_unlike_documents_of_a_large_band_are_told_apart_by_signature(spark, monkeypatch):
+    """Only texts that may have a partner are sent to the blocks that they meet."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 100_000)
+    opening = "all of these documents open with the same few words " * 2
+    texts = [opening + sentence(60, i) for i in range(3000)]
+    texts += [texts[5] + " end", texts[2999] + " end"]
+    frame = documents(spark, texts).select("doc_id", "text").checkpoint()
+    sketched = near_duplicates.sketches(frame).checkpoint()
+    known = sketched.select("doc_id", F.struct("n_shingles", "bits").alias("known"))
+    band = sketched.selectExpr("1L AS band", "doc_id AS id", "doc_id AS component", "3002L AS n")
+    counted = spark.sparkContext.accumulator(0)
+    links_in = near_duplicates._links_in
+
+    def counting(threshold, length):
+        find = links_in(threshold, length)
+
+        def count(table):
+            counted.add(table.num_rows)
+            return find(table)
+
+        return count
+
+    monkeypatch.setattr(near_duplicates, "_links_in", counting)
+    found = sorted(tuple(row) for row in near_duplicates.compare_blocks(band, frame, known, 80).collect())
+    assert found == [(5, 3000), (2999, 3001)]
+    assert 4 <= counted.value < 100
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a bigint, b bigint")
     got = rows(near_duplicates.components(links), "doc_id", "component_id")

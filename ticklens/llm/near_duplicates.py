@@ -36,8 +36,8 @@ BANDS, ROWS = 48, 6
 #: more than this many bits about three times in a million.
 MOST_DIFFERENT = 54
 
-#: Documents of a band up to which pairs are compared one by one, and documents of a block in larger bands.
-SMALL_BAND, BLOCK_ROWS = 50, 1000
+#: Documents of a band up to which pairs are compared one by one; documents and text bytes of a block in larger bands.
+SMALL_BAND, BLOCK_ROWS, BLOCK_BYTES = 50, 1000, 16 << 20
 #: Another partner is tried as long as the last one gave a link for so many rows of open bands.
 ROWS_PER_LINK = 100
 
@@ -180,23 +180,42 @@ def _open_bands(shared: DataFrame, joined: DataFrame) -> DataFrame:
     return placed.join(sizes.where("least <> most").drop("most"), "band")
 
 
+def _partners(table: pa.Table, sizes: np.ndarray, threshold: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row of two blocks that meet, with the later ones of other components that are close enough in size."""
+    ids, component, half = (table.column(c).to_numpy() for c in ("id", "component", "half"))
+    # Two blocks meet once with each other, and each once with itself.
+    alone = half.all()
+    for k in range(len(ids)):
+        open_to = (component != component[k]) & (ids > ids[k]) & (alone | (half != half[k]))
+        open_to &= 100 * np.minimum(sizes, sizes[k]) >= threshold * np.maximum(sizes, sizes[k])
+        others = np.flatnonzero(open_to)
+        if len(others):
+            yield k, others
+
+
+def _with_partner(threshold: int):
+    def find(table: pa.Table) -> pa.Table:
+        bits = table.column("bits").combine_chunks().flatten().to_numpy().reshape(-1, _LONGS)
+        wanted = np.zeros(len(bits), bool)
+        for k, others in _partners(table, table.column("n_shingles").to_numpy(), threshold):
+            near = others[np.bitwise_count(bits[others] ^ bits[k]).sum(axis=1) <= MOST_DIFFERENT]
+            wanted[near] = True
+            wanted[k] |= len(near) > 0
+        return table.select(["id", "component", "first", "second", "half"]).filter(pa.array(wanted))
+
+    return find
+
+
 def _links_in(threshold: int, length: int):
     def find(table: pa.Table) -> pa.Table:
-        ids, component, half = (table.column(c).to_numpy() for c in ("id", "component", "half"))
+        ids = table.column("id").to_numpy()
         sets = list(shingle_sets(blocks.text_bytes(table.column("text").combine_chunks()), length))
         sizes = np.array([len(s) for s in sets])
         names, every = np.unique(np.concatenate(sets), return_inverse=True)
         numbered = np.split(every, np.cumsum(sizes)[:-1])
         marked = np.zeros(len(names), bool)
-        # Two blocks meet once with each other, and each once with itself.
-        alone = half.all()
         links = []
-        for k in range(len(sets)):
-            open_to = (component != component[k]) & (ids > ids[k]) & (alone | (half != half[k]))
-            open_to &= 100 * np.minimum(sizes, sizes[k]) >= threshold * np.maximum(sizes, sizes[k])
-            others = np.flatnonzero(open_to)
-            if not len(others):
-                continue
+        for k, others in _partners(table, sizes, threshold):
             marked[numbered[k]] = True
             starts = np.r_[0, np.cumsum(sizes[others])[:-1]]
             shared = np.add.reduceat(marked[np.concatenate([numbered[i] for i in others])], starts, dtype=np.int64)
@@ -208,18 +227,22 @@ def _links_in(threshold: int, length: int):
     return find
 
 
-def compare_blocks(open_rows: DataFrame, texts: DataFrame, threshold: int, length: int = 2) -> DataFrame:
+def compare_blocks(open_rows: DataFrame, texts: DataFrame, known: DataFrame, threshold: int, length: int = 2) -> DataFrame:
     """Links (a, b) between different components of large bands.
 
     Alike documents share many bands.  Documents therefore have a home, the largest
     band within two steps over shared bands, and those of a home are dealt to
-    blocks.  Two blocks that share any band meet in one task, which counts shared
-    shingles without making a row for each pair.
+    blocks of a limited size.  Two blocks that share any band meet in one task, at first
+    with their signatures only.  The texts that may have a partner there then meet
+    likewise, in a task that counts shared shingles without making a row for each pair.
     """
     homes = open_rows.groupBy("id").agg(F.max(F.struct("n", "band")).alias("home"))
     wider = open_rows.join(homes, "id").groupBy("band").agg(F.max("home").alias("home"))
     homes = open_rows.join(wider, "band").groupBy("id").agg(F.max("home").alias("home")).checkpoint()
-    counts = homes.groupBy("home").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("n_blocks"))
+    sized = homes.join(texts.select(F.col("doc_id").alias("id"), F.octet_length("text").alias("bytes")), "id")
+    counts = sized.groupBy("home").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("bytes") / BLOCK_BYTES)).alias("n_blocks")
+    )
     own = F.xxhash64("home", F.pmod(F.xxhash64("id"), "n_blocks"))
     dealt = homes.join(counts, "home").select("id", own.alias("block"))
     placed = open_rows.select("band", "id", "component").join(dealt, "id").checkpoint()
@@ -232,8 +255,13 @@ def compare_blocks(open_rows: DataFrame, texts: DataFrame, threshold: int, lengt
         )
         .distinct()
     )
+    hopeful = (
+        meeting.join(known.select(F.col("doc_id").alias("id"), "known.*"), "id")
+        .groupBy("first", "second")
+        .applyInArrow(_with_partner(threshold), "id bigint, component bigint, first bigint, second bigint, half int")
+    )
     return (
-        meeting.join(texts.toDF("id", "text"), "id")
+        hopeful.join(texts.toDF("id", "text"), "id")
         .groupBy("first", "second")
         .applyInArrow(_links_in(threshold, length), "a bigint, b bigint")
     )
@@ -295,7 +323,7 @@ def near_duplicates(docs: DataFrame, threshold: int = 80, length: int = 2) -> Da
     others = few.select("band", F.col("id").alias("other"), F.col("component").alias("of_other"), F.col("x").alias("y"))
     rest = few.where("component <> least").join(others, "band").where("component > of_other").where(_may_link(threshold))
     late = confirm(rest.select(F.col("id").alias("a"), F.col("other").alias("b")).distinct(), texts, threshold, length)
-    late = late.unionByName(compare_blocks(open_rows.where(F.col("n") > SMALL_BAND), texts, threshold, length))
+    late = late.unionByName(compare_blocks(open_rows.where(F.col("n") > SMALL_BAND), texts, known, threshold, length))
     late = late.unionByName(found).checkpoint()
     if not late.isEmpty():
         joined = components(joined.toDF("a", "b").unionByName(late))
