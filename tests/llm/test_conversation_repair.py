@@ -74,3 +74,23 @@ def test_faults_repairs_and_turns(spark):
     assert digests[2] == hashlib.sha256(b"user:One.\nassistant:Three! \n").hexdigest()
     assert digests[9] == hashlib.sha256(b"").hexdigest()
     assert repair.repair(frame.limit(0)).count() == 0
+
+
+def test_each_conversation_is_reported_once_however_many_tasks_hold_the_turns(spark):
+    # Made-up turns for several tasks, while the list of conversations fits one.
+    turns = spark.range(2000).selectExpr(
+        "id div 2 AS conv_id", "id % 2 AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role",
+        "concat(sha2(string(id), 512), sha2(string(-id), 512), '.') AS text",
+    )
+    sizes = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "20k",
+    }
+    for name, size in sizes.items():
+        spark.conf.set(name, size)
+    try:
+        report = repair.repair_report(turns, turns).select("conv_id", "audit").collect()
+    finally:
+        for name in sizes:
+            spark.conf.unset(name)
+    assert sorted(map(tuple, report)) == [(conv_id, "KK") for conv_id in range(1000)]

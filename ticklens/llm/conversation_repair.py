@@ -193,21 +193,20 @@ def repair(turns: DataFrame, conversations: DataFrame | None = None) -> DataFram
     ship_package(turns.sparkSession)
     space = F.lit(" ")
     rows = turns.select("conv_id", "turn", F.coalesce("role", space).alias("role"), F.coalesce("text", space).alias("text"))
+    if conversations is not None:
+        nothing = F.lit(None)
+        ids = conversations.select("conv_id").distinct()
+        rows = rows.unionByName(ids.select("conv_id", *[nothing.alias(c) for c in ("turn", "role", "text")]))
     visible = F.regexp_replace("text", f"^{SPACE}|{SPACE}$", "")
-    seen = F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy("turn")) > 1
+    copy = F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy("turn"))
     fault = (
         F.when(visible == "", "blank")
-        .when(seen, "duplicate")
+        .when(F.col("copy") > 1, "duplicate")
         .when(~F.substring(visible, -1, 1).isin(".", "!", "?"), "truncated")
     )
-    # Dealt by conversation once; the search for duplicates and the final order both use it.
-    rows = rows.repartition("conv_id").select("*", fault.alias("fault"))
-    if conversations is not None:
-        nothing = F.lit(None)
-        ids = conversations.select("conv_id").distinct()
-        rows = rows.unionByName(ids.select("conv_id", *[nothing.alias(c) for c in ("turn", "role", "text", "fault")]))
-        rows = rows.repartition("conv_id")
-    return rows.sortWithinPartitions("conv_id", "turn", "role", "text").mapInArrow(
+    # Dealt by conversation once, with all rows that a conversation has: no later step may bring rows of it from elsewhere.
+    rows = rows.repartition("conv_id").withColumn("copy", copy).withColumn("fault", fault)
+    return rows.sortWithinPartitions("conv_id", "turn", "role", "text", "copy").drop("copy").mapInArrow(
         _repair,
         "conv_id bigint, gaps bigint, blank bigint, duplicate bigint, truncated bigint, illegal bigint, cost bigint, "
         "audit string, repaired array<struct<role:string,text:string>>",
