@@ -9,6 +9,7 @@ import pytest
 from ticklens import schemas
 from ticklens.operators import crawl, snapshots
 from ticklens.sources.archive import archive_prices, read_archive
+from ticklens.sources.partitioned import KeyedTable
 from ticklens.sources.price_table import read_price_table, upsert_prices
 
 LANDED = dt.datetime(2024, 3, 2)
@@ -291,3 +292,22 @@ def test_text_after_the_json_object_is_bad_json(spark):
     frame = spark.createDataFrame(rows, "ingest_seq bigint, coin_id string, snap_date date, landed_at timestamp, body string")
     got = {r.ingest_seq: r.reason for r in classify_snapshots(frame).collect()}
     assert [got[i] for i in range(len(bodies))] == ["accepted"] * 2 + ["bad_json"] * 7 + ["no_price", "bad_json", "empty"]
+
+
+def test_a_merge_shuffles_its_rows_once(spark, tmp_path, monkeypatch):
+    path, written = f"{tmp_path}/prices", []
+    day = dt.date(2024, 3, 1)
+    first = spark.createDataFrame([("a", day, 1.0, "{}", 1), ("b", day, 2.0, "{}", 2)], schemas.PRICES)
+    later = spark.createDataFrame([("a", day, 3.0, "{}", 4), ("a", day, 9.0, "{}", 3)], schemas.PRICES)
+    upsert_prices(spark, first, path)
+    write = KeyedTable._write
+
+    def watched(self, spark, path, rows, partitions):
+        written.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(self, spark, path, rows, partitions)
+
+    monkeypatch.setattr(KeyedTable, "_write", watched)
+    upsert_prices(spark, later, path)
+    assert [plan.count(" Exchange ") for plan in written] == [1]
+    stored = read_price_table(spark, path).collect()
+    assert sorted((row.coin_id, row.usd_price) for row in stored) == [("a", 3.0), ("b", 2.0)]

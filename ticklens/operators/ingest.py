@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticklens.operators.snapshots import accepted_rows, classify_snapshots, rejected_rows
-from ticklens.session import checkpoint_root
 from ticklens.sources.archive import archive_prices
-from ticklens.sources.partitioned import KeyedTable
+from ticklens.sources.partitioned import KeyedTable, stored_copy
 from ticklens.sources.price_table import is_price_table, read_price_table, upsert_prices
 
 QUARANTINE = T.StructType(
@@ -63,12 +62,11 @@ def ingest_snapshots(spark: SparkSession, snapshots: DataFrame, *, archive_path:
                      table_path: str | None = None, store: bool = True) -> IngestResult:
     """Parse a batch of landed snapshots, quarantine rejects, archive and (optionally) upsert.
 
-    Every body is parsed once: the judged batch is checkpointed into the session's
-    checkpoint folder, and all three tables read it from there.  Landings that were
+    Every body is parsed once: the judged batch is stored in the session's checkpoint
+    folder, and all three tables read it from there.  Landings that were
     read twice need no step of their own, because each table keeps one row per key.
     """
-    checkpoint_root(spark)
-    judged = classify_snapshots(snapshots).checkpoint()
+    judged = stored_copy(classify_snapshots(snapshots))
     accepted, rejected = accepted_rows(judged), rejected_rows(judged)
     quarantine_rejects(spark, rejected, quarantine_path, stored=True)
     archive_prices(spark, accepted, archive_path, stored=True)

@@ -51,7 +51,7 @@ def _records(prices: DataFrame) -> DataFrame:
 def archive_prices(spark: SparkSession, prices: DataFrame, path: str, stored: bool = False) -> list[str]:
     """Merge price rows into the archive at ``path``; returns the day partitions rewritten.
 
-    ``stored`` says that the rows are read from storage and need no checkpoint.
+    ``stored`` says that the rows are read from storage and need no copy.
     """
     return ARCHIVE.merge(spark, path, _records(prices), stored)
 

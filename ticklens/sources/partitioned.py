@@ -21,6 +21,7 @@ that can be deleted once no such reader is left.
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticklens.session import checkpoint_root
+from ticklens.session import new_work_dir
 from ticklens.sources import fs
 
 VERSIONS = "_versions"
@@ -49,6 +50,14 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], order_col: str | Sequen
     return agg.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*rows.columns)
 
 
+def stored_copy(rows: DataFrame) -> DataFrame:
+    """The rows, computed once and read from compressed files in the session's checkpoint folder."""
+    spark = rows.sparkSession
+    path = new_work_dir(spark, "batch")
+    rows.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Version:
     """What a table consists of: a folder for each partition written so far, and the files it started from."""
@@ -110,10 +119,12 @@ class KeyedTable:
         Adaptive execution sizes the files: a large partition is written by several tasks
         and small ones share a task.
         """
+        return self._write(spark, path, rows.hint("rebalance", self.partition_col), partitions)
+
+    def _write(self, spark: SparkSession, path: str, rows: DataFrame, partitions: Sequence[str] | None) -> list[str]:
         version = self.version(spark, path) or Version()
         run = f"run=r{uuid.uuid4().hex}"
-        sized = rows.hint("rebalance", self.partition_col)
-        sized.write.partitionBy(self.partition_col).format(self.fmt).options(**self.options).save(f"{path}/{run}")
+        rows.write.partitionBy(self.partition_col).format(self.fmt).options(**self.options).save(f"{path}/{run}")
         written = {
             fs.unescaped(name.split("=", 1)[1]): f"{run}/{name}"
             for name in fs.list_names(spark, f"{path}/{run}")
@@ -127,21 +138,32 @@ class KeyedTable:
         """Insert or replace rows by key, the newest row of each key winning whole; returns the partitions written.
 
         Only partitions that ``updates`` touches are read and written.  Creates the table if absent.
-        ``updates`` is read twice, so it is checkpointed first unless it is ``stored`` already.
+        ``updates`` is read twice, so it is stored first unless it is ``stored`` already.
         """
         batch = updates.select(*self.schema.fieldNames())
         if not stored:
-            checkpoint_root(spark)
-            batch = batch.checkpoint()
-        touched = [str(row[0]) for row in batch.select(self.partition_col).distinct().collect()]
+            batch = stored_copy(batch)
+        touched = {str(value): count for value, count in batch.groupBy(self.partition_col).count().collect()}
         if not touched:
             return []
         rows = batch
         if self.version(spark, path):
-            current = self.read(spark, path, set(touched).__contains__)
-            rows = current.where(F.col(self.partition_col).cast("string").isin(touched)).unionByName(batch)
+            current = self.read(spark, path, touched.__contains__)
+            rows = current.where(F.col(self.partition_col).cast("string").isin(list(touched))).unionByName(batch)
+        # One shuffle serves the search for the newest rows and the files: it deals pieces of partitions to the tasks.
+        dealt = self._in_pieces(spark, rows, touched).repartition(self.partition_col, "_piece")
         order = self.order_col if isinstance(self.order_col, str) else list(self.order_col)
-        return self.replace(spark, path, newest_per_key(rows, [self.partition_col, *self.keys], order), touched)
+        newest = newest_per_key(dealt, [self.partition_col, "_piece", *self.keys], order)
+        return self._write(spark, path, newest.drop("_piece"), list(touched))
+
+    def _in_pieces(self, spark: SparkSession, rows: DataFrame, counts: dict[str, int]) -> DataFrame:
+        """The rows with ``_piece``, which cuts partitions by key: the more rows ``counts`` gives one, the more pieces."""
+        wanted, total = 2 * int(spark.conf.get("spark.sql.shuffle.partitions")), sum(counts.values())
+        pieces = [(value, math.ceil(wanted * max(n / total, 1 / len(counts)))) for value, n in counts.items()]
+        sizes = F.broadcast(spark.createDataFrame(pieces, "_value string, _pieces int"))
+        piece = F.pmod(F.xxhash64(*self.keys), F.coalesce("_pieces", F.lit(1)))
+        cut = rows.join(sizes, F.col(self.partition_col).cast("string") == F.col("_value"), "left")
+        return cut.select(*rows.columns, piece.alias("_piece"))
 
     def unused_folders(self, spark: SparkSession, path: str) -> list[str]:
         """Subfolders that the current version no longer reads, or that a stopped write left behind."""

@@ -73,7 +73,7 @@ def upsert_prices(spark: SparkSession, batch: DataFrame, path: str, stored: bool
     ``batch`` has the price columns.  Creates the table when absent and
     rewrites only the months present in the batch.  Applying the same batch
     again, in any split or order, leaves the same table.  Returns the months
-    rewritten.  ``stored`` says that the batch is read from storage and needs no checkpoint.
+    rewritten.  ``stored`` says that the batch is read from storage and needs no copy.
     """
     return TABLE.merge(spark, path, _with_month(batch), stored)
 
