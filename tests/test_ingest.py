@@ -311,3 +311,17 @@ def test_a_merge_shuffles_its_rows_once(spark, tmp_path, monkeypatch):
     assert [plan.count(" Exchange ") for plan in written] == [1]
     stored = read_price_table(spark, path).collect()
     assert sorted((row.coin_id, row.usd_price) for row in stored) == [("a", 3.0), ("b", 2.0)]
+
+
+def test_a_batch_is_stored_with_the_days_of_a_coin_side_by_side(spark, tmp_path):
+    from ticklens.operators.ingest import ingest_snapshots
+
+    # Bodies made up for the test.
+    body = '{"market_data": {"current_price": {"usd": 1.5}}}'
+    days = [dt.date(2024, 3, day) for day in (9, 2, 5)]
+    rows = [(i, coin, day, LANDED, body) for i, (day, coin) in enumerate((day, coin) for day in days for coin in "bca")]
+    landed = spark.createDataFrame(rows, schemas.SNAPSHOTS).coalesce(1)
+    paths = {name: f"{tmp_path}/{name}" for name in ("archive_path", "quarantine_path", "table_path")}
+    stored = ingest_snapshots(spark, landed, **paths).accepted.select("coin_id", "date").collect()
+    assert [tuple(row) for row in stored] == [(coin, day) for coin in "abc" for day in sorted(days)]
+    assert all(".zstd." in name for name in read_price_table(spark, paths["table_path"]).inputFiles())

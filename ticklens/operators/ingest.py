@@ -66,7 +66,7 @@ def ingest_snapshots(spark: SparkSession, snapshots: DataFrame, *, archive_path:
     folder, and all three tables read it from there.  Landings that were
     read twice need no step of their own, because each table keeps one row per key.
     """
-    judged = stored_copy(classify_snapshots(snapshots))
+    judged = stored_copy(classify_snapshots(snapshots), ["coin_id", "snap_date"])
     accepted, rejected = accepted_rows(judged), rejected_rows(judged)
     quarantine_rejects(spark, rejected, quarantine_path, stored=True)
     archive_prices(spark, accepted, archive_path, stored=True)

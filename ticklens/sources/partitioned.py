@@ -50,11 +50,15 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], order_col: str | Sequen
     return agg.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*rows.columns)
 
 
-def stored_copy(rows: DataFrame) -> DataFrame:
-    """The rows, computed once and read from compressed files in the session's checkpoint folder."""
+def stored_copy(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows, computed once and read from compressed files in the session's checkpoint folder.
+
+    Rows with near ``keys`` are alike, such as the bodies of one coin.  Each task sorts its
+    rows by them, so that these files and every later shuffle compress better.
+    """
     spark = rows.sparkSession
     path = new_work_dir(spark, "batch")
-    rows.write.option("compression", "zstd").parquet(path)
+    rows.sortWithinPartitions(*keys).write.option("compression", "zstd").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -80,7 +84,7 @@ class KeyedTable:
     keys: tuple[str, ...]
     order_col: str | tuple[str, ...]
     fmt: str = "parquet"
-    options: dict[str, str] = field(default_factory=dict)
+    options: dict[str, str] = field(default_factory=lambda: {"compression": "zstd"})
     origin_rows: Callable[[SparkSession, str], DataFrame] | None = None
 
     def version(self, spark: SparkSession, path: str) -> Version | None:
@@ -142,7 +146,7 @@ class KeyedTable:
         """
         batch = updates.select(*self.schema.fieldNames())
         if not stored:
-            batch = stored_copy(batch)
+            batch = stored_copy(batch, self.keys)
         touched = {str(value): count for value, count in batch.groupBy(self.partition_col).count().collect()}
         if not touched:
             return []
